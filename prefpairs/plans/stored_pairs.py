@@ -37,7 +37,7 @@ def clean_days(spark: SparkSession, root: str, days: list[str] | None = None) ->
 
 # Queries ---------------------------------------------------------------------------------------
 
-def parse_pair_lines_query(spark: SparkSession, root: str) -> DataFrame:
+def parse_stored_pair_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every stored line as (uid, pos_item, neg_item, show_ts, dt), placeholder rows included."""
     return stored_pairs(spark, root)
 
