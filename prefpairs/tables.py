@@ -88,3 +88,23 @@ __all__ = [
     "RAW_LOG_LINES", "VISIT_LOG", "WEB_SHOW_LOG", "ensure_checkpoint_dir", "fresh_dir",
     "is_local_path", "local_path", "path_exists", "read_table", "shared_dir",
 ]
+
+
+def materialize(df: DataFrame, *parts: str) -> tuple[DataFrame, str]:
+    """Writes ``df`` as Parquet to a new folder under :func:`shared_dir` and reads it back.
+
+    Iterative jobs use this instead of ``checkpoint()``: the plan restarts
+    from files, and the optimizer's size estimate comes from the files, so
+    neither grows with the number of iterations.  Returns the frame and its folder.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "prefpairs", *parts)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that :func:`materialize` created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
