@@ -9,7 +9,7 @@ ASCII digits that fit the target width.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters U+0000 through U+0020, trimmed from both ends of a number.
@@ -63,3 +63,24 @@ def _regex_literal(delimiter: str) -> str:
     if len(delimiter) != 1:
         raise ValueError("delimiter must be one character")
     return f"\\x{{{ord(delimiter):X}}}"
+
+
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Adds ``columns`` so that each is computed once per row.
+
+    Catalyst pushes filters below projections by copying the projected
+    expressions into the filter, so an expensive column that is both filtered
+    on and selected (a split line, a regular-expression match) would be
+    computed several times per row.  A one-row ``inline`` generator is a
+    boundary that filters are not pushed through, so the values are computed
+    once and later expressions read them as plain columns.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
+def fields_array(line: Column, delimiter: str) -> Column:
+    """Fields of ``line`` with trailing empty fields dropped; an empty array for an empty line."""
+    stripped = strip_trailing(line, delimiter)
+    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
+        F.split(stripped, _regex_literal(delimiter), -1))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prefpairs.functions.ids import is_valid_uid, item_from_url
+from prefpairs.functions.text import evaluate_once
 
 DETAIL = "detail"
 FEED = "feed"
@@ -18,7 +19,7 @@ def valid_click_users(clicks: DataFrame) -> DataFrame:
 
 def with_item_ids(clicks: DataFrame) -> DataFrame:
     """Adds ``item``, the article id in the clicked URL, or NULL."""
-    return clicks.withColumn("item", item_from_url(F.col("url")))
+    return evaluate_once(clicks, item=item_from_url(F.col("url")))
 
 
 def split_by_referrer(clicks: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from prefpairs.functions import timekeys as K
 from prefpairs.functions.ids import clean_qid
+from prefpairs.functions.text import evaluate_once
 
 ROLLUP_COLUMNS = ("pv", "uv", "ip", "incr_pv", "incr_uv", "incr_ip")
 
@@ -35,8 +36,8 @@ def visit_keys(visits: DataFrame) -> DataFrame:
     ``day`` is the event day as ``yyyyMMdd`` integer and ``bucket`` the
     ten-minute bucket start in epoch seconds, both in UTC.
     """
-    event_time = K.compact_time(F.col("log_time"))
-    keyed = visits.withColumn("_event_time", event_time).where(F.col("_event_time").isNotNull())
+    keyed = evaluate_once(visits, _event_time=K.compact_time(F.col("log_time"))).where(
+        F.col("_event_time").isNotNull())
     epoch = F.unix_seconds(F.col("_event_time"))
     return keyed.withColumns({
         "day": K.day_int(epoch),

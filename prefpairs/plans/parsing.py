@@ -44,8 +44,9 @@ def parse_blacklist_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_reason(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, RAW_LOG_LINES)
-    return raw.withColumn("reason", loglines.reason_by_source(F.col("source"), F.col("line")))
+    raw = loglines.with_fields(read_table(spark, root, RAW_LOG_LINES))
+    reason = loglines.reason_by_source(F.col("source"), F.col("line"), F.col(loglines.FIELDS))
+    return raw.withColumn("reason", reason).drop(loglines.FIELDS)
 
 
 def malformed_log_lines(spark: SparkSession, root: str) -> DataFrame:

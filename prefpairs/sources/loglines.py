@@ -18,22 +18,37 @@ from prefpairs.sources.layouts import LAYOUTS, LOG_DELIMITER, Layout
 MALFORMED_MODES = ("fail", "drop")
 
 
-def malformed_reason(layout: Layout, line: Column) -> Column:
-    """``short``, ``bad_number`` or NULL for a well-formed line of ``layout``."""
-    fields = T.split_fields(line, LOG_DELIMITER)
-    n = T.field_count(line, LOG_DELIMITER)
+FIELDS = "_fields"
+
+
+def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Adds ``_fields``, the line split on tab with trailing empty fields dropped, computed once per row."""
+    return T.evaluate_once(lines, **{FIELDS: T.fields_array(F.col(line_col), LOG_DELIMITER)})
+
+
+def reason_from_fields(layout: Layout, fields: Column) -> Column:
+    """``short``, ``bad_number`` or NULL for the split fields of a line of ``layout``."""
     numbers_ok = F.lit(True)
     for pos, kind in layout.numeric_positions():
         parsed = T.parse_long(T.field(fields, pos)) if kind == "long" else T.parse_int(T.field(fields, pos))
         numbers_ok = numbers_ok & parsed.isNotNull()
-    return F.when(n < layout.min_fields, F.lit("short")).when(~numbers_ok, F.lit("bad_number"))
+    return F.when(F.size(fields) < layout.min_fields, F.lit("short")).when(~numbers_ok, F.lit("bad_number"))
 
 
-def reason_by_source(source: Column, line: Column) -> Column:
-    """Malformed reason of a line whose layout is named by ``source``; NULL if fine."""
+def malformed_reason(layout: Layout, line: Column) -> Column:
+    """``short``, ``bad_number`` or NULL for a well-formed line of ``layout``."""
+    return reason_from_fields(layout, T.fields_array(line, LOG_DELIMITER))
+
+
+def reason_by_source(source: Column, line: Column, fields: Column | None = None) -> Column:
+    """Malformed reason of a line whose layout is named by ``source``; NULL if fine.
+
+    Pass ``fields`` (see :func:`with_fields`) to reuse an already split line.
+    """
+    fields = fields if fields is not None else T.fields_array(line, LOG_DELIMITER)
     expr = None
     for name, layout in LAYOUTS.items():
-        branch = malformed_reason(layout, line)
+        branch = reason_from_fields(layout, fields)
         expr = F.when(source == name, branch) if expr is None else expr.when(source == name, branch)
     return expr
 
@@ -54,19 +69,27 @@ def parse_lines(lines: DataFrame, layout: Layout, on_malformed: str = "drop",
     Columns are the layout's columns in its order, followed by ``keep``.
     """
     line = F.col(line_col)
-    reason = malformed_reason(layout, line)
-    guarded = _guard(lines, reason, line, on_malformed)
-    fields = T.split_fields(line, LOG_DELIMITER)
-    exprs = {}
-    for pos, name in layout.longs.items():
-        exprs[name] = T.parse_long(T.field(fields, pos))
-    for pos, name in layout.ints.items():
-        exprs[name] = T.parse_int(T.field(fields, pos))
-    for pos, name in layout.texts.items():
-        exprs[name] = T.field(fields, pos)
+    fields = F.col(FIELDS)
+    numbers = {name: T.parse_long(T.field(fields, pos)) for pos, name in layout.longs.items()}
+    numbers.update({name: T.parse_int(T.field(fields, pos)) for pos, name in layout.ints.items()})
+    split = with_fields(lines, line_col)
+    typed = T.evaluate_once(split, **numbers)
+    short = F.size(fields) < layout.min_fields
+    reason = F.when(short, F.lit("short")).when(
+        _any_null([F.col(n) for n in numbers]), F.lit("bad_number"))
+    guarded = _guard(typed, reason, line, on_malformed)
+    texts = {name: T.field(fields, pos) for pos, name in layout.texts.items()}
+    exprs = {**{n: F.col(n) for n in numbers}, **texts}
     return guarded.select(*[exprs[c].alias(c) for c in layout.columns], *keep)
 
 
+def _any_null(cols: list[Column]) -> Column:
+    out = F.lit(False)
+    for c in cols:
+        out = out | c.isNull()
+    return out
+
+
 def raw_lines_of(raw: DataFrame, source: str, dt: str | None = None) -> DataFrame:
     """Rows of the raw-lines table for one source and, optionally, one day."""
     cond = F.col("source") == source
@@ -81,6 +104,5 @@ def parse_blacklist(lines: DataFrame, line_col: str = "line") -> DataFrame:
     The uid is field 1 as written, spaces kept; other lines give nothing and
     repeated lines give repeated rows.
     """
-    line = F.col(line_col)
-    fields = T.split_fields(line, LOG_DELIMITER)
-    return lines.where(T.field_count(line, LOG_DELIMITER) == 2).select(T.field(fields, 1).alias("uid"))
+    fields = F.col(FIELDS)
+    return with_fields(lines, line_col).where(F.size(fields) == 2).select(T.field(fields, 1).alias("uid"))

@@ -29,13 +29,15 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     ``uid`` = the whole line and NULL elsewhere, so that validity filters drop it.
     """
     line = F.col(line_col)
-    fields = T.split_fields(line, PAIR_DELIMITER)
-    four = T.field_count(line, PAIR_DELIMITER) == 4
-    return lines.select(
+    split = T.evaluate_once(lines, _fields=T.fields_array(line, PAIR_DELIMITER))
+    fields = F.col("_fields")
+    four = F.size(fields) == 4
+    parsed = T.evaluate_once(split, _show_ts=F.when(four, T.parse_long(T.field(fields, 3))))
+    return parsed.select(
         F.when(four, T.field(fields, 0)).otherwise(line).alias("uid"),
         F.when(four, T.field(fields, 1)).alias("pos_item"),
         F.when(four, T.field(fields, 2)).alias("neg_item"),
-        F.when(four, T.parse_long(T.field(fields, 3))).alias("show_ts"),
+        F.col("_show_ts").alias("show_ts"),
         *keep,
     )
 
