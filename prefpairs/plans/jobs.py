@@ -22,7 +22,7 @@ from prefpairs.plans.logs import Logs, build_pairs, load_blacklist, load_logs
 from prefpairs.sources import loglines
 from prefpairs.sources.layouts import APP, CLICK, DETAIL, WEB
 from prefpairs.sources.pairfiles import (append_pairs_day as append_day, as_stored, day_path, days_between,
-                                         parse_pair_lines, read_pair_files, write_pairs_day)
+                                         lookback_days, parse_pair_lines, read_pair_files, write_pairs_day)
 from prefpairs.tables import (BLACKLIST_LINES, PAIR_LINES, RAW_LOG_LINES, ensure_checkpoint_dir, fresh_dir,
                               path_exists, read_table, shared_dir)
 
@@ -134,6 +134,19 @@ def append_pairs_day(spark: SparkSession, root: str, day: str = "20240306", out_
     return as_stored(read_pair_files(spark, out_root, [day]))
 
 
+def clean_stored_days(spark: SparkSession, pairs_root: str, out_root: str, day: str,
+                      days_back: int = 0) -> DataFrame:
+    """Job B on stored text pairs: cleans ``day`` (and ``days_back`` earlier
+    days together with it) and replaces ``<out_root>/dt=<day>`` with the
+    surviving rows of ``day``.  Lines without four fields or an integer time
+    are dropped."""
+    days = lookback_days(_require_day(day), days_back)
+    parsed = parse_pair_lines(read_pair_files(spark, pairs_root, days))
+    clean = cleaning.clean_pairs(parsed).where(F.col("dt") == day).select(*PAIR_COLUMNS)
+    write_pairs_day(clean, out_root, day)
+    return clean
+
+
 def reconcile_pairs_day(spark: SparkSession, root: str, day: str = "20240306") -> DataFrame:
     """Pairs whose count differs between a rebuilt day and the stored day.
 
@@ -152,6 +165,6 @@ def reconcile_pairs_day(spark: SparkSession, root: str, day: str = "20240306") -
 
 
 __all__ = [
-    "append_pairs_day", "backfill_pairs_range", "build_and_clean_pairs", "build_pairs_day",
+    "append_pairs_day", "backfill_pairs_range", "build_and_clean_pairs", "build_pairs_day", "clean_stored_days",
     "build_pairs_from_lines", "pairs_of_day", "parsed_logs_of_day", "reconcile_pairs_day",
 ]

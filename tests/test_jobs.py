@@ -98,3 +98,21 @@ def test_lookback_reads_each_of_eight_days_once(spark, sf_mid):
     assert not got - rng
     lines = spark.read.parquet(os.path.join(sf_mid, "pair_lines.parquet"))
     assert sum(rng.values()) == lines.where(F.col("dt").between("20240229", "20240307")).count()
+
+
+def test_command_line_statuses(spark, sf_small, scratch_dir):
+    from prefpairs import cli
+
+    out = os.path.join(scratch_dir, "cli")
+    with pytest.raises(SystemExit) as missing:
+        cli.run(["build-pairs", "--tables", sf_small, "--out", out])
+    assert missing.value.code == 2
+
+
+def test_clean_stored_days_reads_text_pairs(spark, sf_small, scratch_dir):
+    raw = os.path.join(scratch_dir, "raw")
+    jobs.build_pairs_day(spark, sf_small, "20240306", out_root=raw)
+    got = bag(jobs.clean_stored_days(spark, raw, os.path.join(scratch_dir, "clean"), "20240306"))
+    text = jobs.pairs_of_day(spark, sf_small, "20240306").fillna("null", ["uid", "pos_item", "neg_item"])
+    from prefpairs.operators import cleaning
+    assert got == bag(cleaning.clean_pairs(text))
