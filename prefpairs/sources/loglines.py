@@ -3,8 +3,8 @@
 A raw line is split on tab with trailing empty fields dropped.  It is
 malformed when it has fewer fields than its layout needs (``short``) or when a
 numeric position does not hold an integer of its width (``bad_number``).
-``on_malformed="fail"`` stops the job at the first malformed line, as the
-original job did; ``"drop"`` skips such lines.
+``on_malformed="fail"`` stops the job at the first malformed line, so that a
+broken upstream export is noticed; ``"drop"`` skips such lines.
 """
 
 from __future__ import annotations

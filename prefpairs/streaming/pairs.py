@@ -62,7 +62,6 @@ def _process(spark: SparkSession, raw_root: str, out_root: str):
         keys = spark.createDataFrame(touched, "dt string, ub int")
         scope = raw.join(F.broadcast(keys), ["dt", "ub"], "left_semi")
         pairs = _pairs_of(scope).select("uid", "pos_item", "neg_item", "show_ts", "dt", "ub")
-        # Partitions that now have no pairs must be emptied as well.
         (pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt", "ub").parquet(out_root))
         _clear_empty(spark, out_root, touched, pairs)
@@ -70,15 +69,13 @@ def _process(spark: SparkSession, raw_root: str, out_root: str):
 
 
 def _clear_empty(spark: SparkSession, out_root: str, touched, pairs: DataFrame) -> None:
+    """Replaces the touched partitions that now have no pairs with an empty one."""
     written = {(r["dt"], r["ub"]) for r in pairs.select("dt", "ub").distinct().collect()}
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    empty = spark.createDataFrame([], "uid string, pos_item string, neg_item string, show_ts bigint")
     for dt, ub in touched:
-        if (dt, ub) not in written:
-            path = jvm.org.apache.hadoop.fs.Path(f"{out_root}/dt={dt}/ub={ub}")
-            fs = path.getFileSystem(conf)
-            if fs.exists(path):
-                fs.delete(path, True)
+        path = f"{out_root}/dt={dt}/ub={ub}"
+        if (dt, ub) not in written and path_exists(spark, path):
+            empty.write.mode("overwrite").parquet(path)
 
 
 def start_detail_pairs(spark: SparkSession, clicks_source: str, shows_source: str, work_root: str,

@@ -57,14 +57,6 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return shared_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python can inspect a local-mode path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop so that any file system works."""
@@ -79,14 +71,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
 
 __all__ = [
     "APP_SHOW_LOG", "BLACKLIST_LINES", "CLICK_LOG", "DETAIL_SHOW_LOG", "PAIR_LINES",
     "RAW_LOG_LINES", "VISIT_LOG", "WEB_SHOW_LOG", "ensure_checkpoint_dir", "fresh_dir",
-    "is_local_path", "local_path", "path_exists", "read_table", "shared_dir",
+    "discard", "materialize", "path_exists", "read_table", "shared_dir",
 ]
 
 

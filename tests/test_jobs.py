@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from prefpairs.plans import jobs, logs, stored_pairs
-from prefpairs.sources.pairfiles import as_stored, read_pair_files
+from prefpairs.sources.pairfiles import as_stored, read_pair_files, write_pairs_day
 
 PAIR = ["uid", "pos_item", "neg_item", "show_ts"]
 
@@ -35,8 +35,8 @@ def test_build_pairs_day_writes_and_rewrites_the_day(spark, sf_mid, scratch_dir)
 
 def test_a_day_without_logs_clears_its_folder(spark, sf_mid, scratch_dir):
     out = os.path.join(scratch_dir, "raw")
-    jobs.build_pairs_day(spark, sf_mid, "20240306", out_root=out)
-    os.rename(os.path.join(out, "dt=20240306"), os.path.join(out, "dt=20990101"))
+    write_pairs_day(jobs.pairs_of_day(spark, sf_mid, "20240306"), out, "20990101")
+    assert read_pair_files(spark, out, ["20990101"]).count() > 0
     assert jobs.build_pairs_day(spark, sf_mid, "20990101", out_root=out).count() == 0
     assert read_pair_files(spark, out, ["20990101"]).count() == 0
 
