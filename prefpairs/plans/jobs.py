@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from prefpairs.operators import cleaning
 from prefpairs.operators.shows import default_channel
-from prefpairs.plans.logs import Logs, build_pairs, load_blacklist, load_logs
+from prefpairs.plans.logs import PREPARED_CLICKS_SQL, Logs, build_pairs, load_blacklist, load_logs
 from prefpairs.sources import loglines
 from prefpairs.sources.layouts import APP, CLICK, DETAIL, WEB
 from prefpairs.sources.pairfiles import (append_pairs_day as append_day, as_stored, day_path, days_between,
@@ -168,3 +168,28 @@ __all__ = [
     "append_pairs_day", "backfill_pairs_range", "build_and_clean_pairs", "build_pairs_day", "clean_stored_days",
     "build_pairs_from_lines", "pairs_of_day", "parsed_logs_of_day", "reconcile_pairs_day",
 ]
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------------------
+
+_BUILT_SQL = "WITH " + PREPARED_CLICKS_SQL + """,
+built AS (
+  SELECT * FROM (SELECT * FROM detail_pair_rows UNION ALL SELECT * FROM feed_pair_rows) p
+  WHERE NOT EXISTS (SELECT 1 FROM blacklist b WHERE b.uid = p.uid)
+)"""
+
+BUILD_PAIRS_DAY_SQL = _BUILT_SQL + " SELECT uid, pos_item, neg_item, show_ts FROM built WHERE dt = '20240306'"
+
+BACKFILL_PAIRS_RANGE_SQL = (
+    _BUILT_SQL + " SELECT uid, pos_item, neg_item, show_ts, dt FROM built WHERE dt BETWEEN '20240305' AND '20240308'"
+)
+
+BUILD_AND_CLEAN_PAIRS_SQL = _BUILT_SQL + """,
+day AS (SELECT * FROM built WHERE dt = '20240306'),
+valid AS (SELECT * FROM day WHERE pos_item IS NOT NULL AND neg_item IS NOT NULL AND pos_item <> neg_item
+          AND length(neg_item) > 2),
+step2 AS (SELECT p.* FROM valid p WHERE NOT EXISTS (
+  SELECT 1 FROM valid q WHERE q.uid = p.uid AND q.pos_item = p.neg_item AND q.show_ts < p.show_ts))
+SELECT p.uid, p.pos_item, p.neg_item, p.show_ts FROM step2 p WHERE NOT EXISTS (
+  SELECT 1 FROM step2 q WHERE q.uid = p.uid AND q.show_ts = p.show_ts AND q.pos_item = p.neg_item)
+"""

@@ -236,3 +236,29 @@ SELECT a.pos_item AS item_1, b.pos_item AS item_2, count(*) AS batches
 FROM batch_clicks a JOIN batch_clicks b ON a.uid = b.uid AND a.show_ts = b.show_ts AND a.pos_item <> b.pos_item
 GROUP BY ALL
 """
+
+# Job B over the look-back window of 20240307, all eight days cleaned together.
+LOOKBACK_SQL = PARSED_PAIRS_SQL + """,
+window_rows AS (SELECT * FROM timed WHERE dt BETWEEN '20240229' AND '20240307'),
+lb_step2 AS (
+  SELECT p.* FROM window_rows p
+  WHERE NOT EXISTS (SELECT 1 FROM window_rows q WHERE q.uid = p.uid AND q.pos_item = p.neg_item
+                    AND q.show_ts < p.show_ts)
+),
+lb_clean AS (
+  SELECT p.* FROM lb_step2 p
+  WHERE NOT EXISTS (SELECT 1 FROM lb_step2 q WHERE q.uid = p.uid AND q.show_ts = p.show_ts
+                    AND q.pos_item = p.neg_item)
+)
+"""
+
+CLEAN_PAIRS_LOOKBACK_SQL = "WITH " + LOOKBACK_SQL + " SELECT uid, pos_item, neg_item, show_ts, dt FROM lb_clean"
+
+PAIR_WEIGHTS_SQL = "WITH " + LOOKBACK_SQL + """
+SELECT uid, pos_item, neg_item, count(*) AS weight, count(DISTINCT dt) AS days, max(show_ts) AS last_ts
+FROM lb_clean GROUP BY ALL
+"""
+
+READ_PAIRS_RANGE_SQL = (
+    "WITH " + PARSED_PAIRS_SQL + " SELECT * FROM parsed WHERE dt BETWEEN '20240229' AND '20240307'"
+)
