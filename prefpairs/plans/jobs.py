@@ -147,6 +147,21 @@ def clean_stored_days(spark: SparkSession, pairs_root: str, out_root: str, day:
     return clean
 
 
+def clean_built_pairs_day(spark: SparkSession, root: str, day: str = "20240306",
+                          pairs_root: str | None = None, clean_root: str | None = None) -> DataFrame:
+    """Job A then job B through the stored text, as the jobs run in production.
+
+    Job A replaces ``<pairs_root>/dt=<day>``; job B reads that text back and
+    replaces ``<clean_root>/dt=<day>``.  A NULL item written by job A is read
+    back as the text ``null``, which job B treats as an ordinary item id.
+    """
+    pairs_root = pairs_root or shared_dir(spark, "prefpairs", "raw_pairs")
+    clean_root = clean_root or shared_dir(spark, "prefpairs", "clean_pairs")
+    write_pairs_day(pairs_of_day(spark, root, day), pairs_root, day)
+    clean_stored_days(spark, pairs_root, clean_root, day)
+    return as_stored(read_pair_files(spark, clean_root, [day]))
+
+
 def reconcile_pairs_day(spark: SparkSession, root: str, day: str = "20240306") -> DataFrame:
     """Pairs whose count differs between a rebuilt day and the stored day.
 
@@ -165,7 +180,8 @@ def reconcile_pairs_day(spark: SparkSession, root: str, day: str = "20240306") -
 
 
 __all__ = [
-    "append_pairs_day", "backfill_pairs_range", "build_and_clean_pairs", "build_pairs_day", "clean_stored_days",
+    "append_pairs_day", "backfill_pairs_range", "build_and_clean_pairs", "build_pairs_day", "clean_built_pairs_day",
+    "clean_stored_days",
     "build_pairs_from_lines", "pairs_of_day", "parsed_logs_of_day", "reconcile_pairs_day",
 ]
 
@@ -184,6 +200,15 @@ BACKFILL_PAIRS_RANGE_SQL = (
     _BUILT_SQL + " SELECT uid, pos_item, neg_item, show_ts, dt FROM built WHERE dt BETWEEN '20240305' AND '20240308'"
 )
 
+CLEAN_BUILT_PAIRS_DAY_SQL = _BUILT_SQL + """,
+day AS (SELECT uid, pos_item, coalesce(neg_item, 'null') AS neg_item, show_ts FROM built WHERE dt = '20240306'),
+valid AS (SELECT * FROM day WHERE pos_item <> neg_item AND length(neg_item) > 2),
+step2 AS (SELECT p.* FROM valid p WHERE NOT EXISTS (
+  SELECT 1 FROM valid q WHERE q.uid = p.uid AND q.pos_item = p.neg_item AND q.show_ts < p.show_ts))
+SELECT p.uid, p.pos_item, p.neg_item, p.show_ts FROM step2 p WHERE NOT EXISTS (
+  SELECT 1 FROM step2 q WHERE q.uid = p.uid AND q.show_ts = p.show_ts AND q.pos_item = p.neg_item)
+"""
+
 BUILD_AND_CLEAN_PAIRS_SQL = _BUILT_SQL + """,
 day AS (SELECT * FROM built WHERE dt = '20240306'),
 valid AS (SELECT * FROM day WHERE pos_item IS NOT NULL AND neg_item IS NOT NULL AND pos_item <> neg_item

@@ -85,3 +85,77 @@ PARSE_BLACKLIST_LINES_SQL = """
 SELECT split(rtrim(line, chr(9)), chr(9))[2] AS uid FROM blacklist_lines
 WHERE rtrim(line, chr(9)) <> '' AND len(split(rtrim(line, chr(9)), chr(9))) = 2
 """
+
+
+def _split_lines_sql(source: str) -> str:
+    return f"""
+split_lines AS (
+  SELECT dt, line,
+         CASE WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[] ELSE split(rtrim(line, chr(9)), chr(9)) END AS f
+  FROM raw_log_lines WHERE source = '{source}'
+)"""
+
+
+# DuckDB text of a field read as an integer of the given type, NULL when it is not one.
+def _number_sql(pos: int, kind: str) -> str:
+    trimmed = f"trim(f[{pos + 1}], {{ctrl}})"
+    return (f"CASE WHEN regexp_matches({trimmed}, '^[+-]?[0-9]+$') "
+            f"THEN TRY_CAST({trimmed} AS {kind}) END")
+
+
+def _layout_sql(layout: Layout) -> str:
+    from prefpairs.plans.stored_pairs import CONTROL_CHARS_SQL
+
+    numbers = [(pos, "BIGINT", name) for pos, name in layout.longs.items()]
+    numbers += [(pos, "INTEGER", name) for pos, name in layout.ints.items()]
+    cols = [f"{_number_sql(p, k)} AS {n}" for p, k, n in numbers]
+    cols += [f"f[{p + 1}] AS {n}" for p, n in layout.texts.items()]
+    ok = " AND ".join([f"len(f) >= {layout.min_fields}"] + [f"{_number_sql(p, k)} IS NOT NULL" for p, k, _ in numbers])
+    body = "WITH " + _split_lines_sql(layout.source) + f"""
+SELECT {', '.join(cols)}, dt FROM split_lines WHERE {ok}"""
+    return body.replace("{ctrl}", CONTROL_CHARS_SQL)
+
+
+PARSE_DETAIL_SHOW_LINES_SQL = f"SELECT {', '.join(DETAIL.columns)}, dt FROM ({_layout_sql(DETAIL)})"
+
+PARSE_WEB_SHOW_LINES_SQL = (
+    "SELECT show_ts, uid, coalesce(nullif(channel, ''), 'null') AS channel, page, item, group_id, slot, dt "
+    f"FROM ({_layout_sql(WEB)})"
+)
+
+PARSE_APP_SHOW_LINES_SQL = (
+    "SELECT show_ts, uid, coalesce(nullif(channel, ''), 'null') AS channel, page, item, group_id, slot, dt "
+    f"FROM ({_layout_sql(APP)})"
+)
+
+PARSE_CLICK_LINES_SQL = (
+    "SELECT click_ts, uid, referrer, url, "
+    "NULLIF(regexp_extract(substr(url, 3), '([a-zA-Z]?[0-9]{15,}).html', 1), '') AS item, dt "
+    f"FROM ({_layout_sql(CLICK)}) WHERE uid <> '' AND lower(uid) <> 'null'"
+)
+
+
+def _reason_sql() -> str:
+    from prefpairs.plans.stored_pairs import CONTROL_CHARS_SQL
+
+    branches = []
+    for layout in (CLICK, DETAIL, WEB, APP):
+        nums = [(p, "BIGINT") for p in layout.longs] + [(p, "INTEGER") for p in layout.ints]
+        bad = " OR ".join(f"{_number_sql(p, k)} IS NULL" for p, k in nums)
+        branches.append(f"WHEN source = '{layout.source}' THEN CASE WHEN len(f) < {layout.min_fields} THEN 'short' "
+                        f"WHEN {bad} THEN 'bad_number' END")
+    return f"""
+reasons AS (
+  SELECT source, dt, line, CASE {' '.join(branches)} END AS reason FROM (
+    SELECT source, dt, line,
+           CASE WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[] ELSE split(rtrim(line, chr(9)), chr(9)) END AS f
+    FROM raw_log_lines)
+)""".replace("{ctrl}", CONTROL_CHARS_SQL)
+
+
+MALFORMED_LOG_LINES_SQL = "WITH " + _reason_sql() + " SELECT source, dt, line, reason FROM reasons WHERE reason IS NOT NULL"
+
+LOG_LINE_COUNTS_SQL = "WITH " + _reason_sql() + """
+SELECT source, dt, count(*) AS n_lines, count(*) - count(reason) AS parsed, count(reason) AS malformed
+FROM reasons GROUP BY ALL
+"""
