@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from prefpairs.functions import timekeys as K
 from prefpairs.functions.ids import clean_qid
+from prefpairs.functions.sketches import DEFAULT_LG_K, approx_distinct
 from prefpairs.functions.text import evaluate_once
 
 ROLLUP_COLUMNS = ("pv", "uv", "ip", "incr_pv", "incr_uv", "incr_ip")
@@ -82,17 +83,17 @@ def traffic_rollup(visits: DataFrame, groups: Sequence[str] = ("qid",)) -> DataF
 
 
 def daily_totals(visits: DataFrame, groups: Sequence[str] = ("site", "qid"), approximate: bool = False,
-                 rsd: float = 0.01) -> DataFrame:
+                 lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Whole-day views, distinct users and distinct addresses per (day, *groups).
 
-    With ``approximate`` the distinct counts are HyperLogLog++ estimates with
-    relative standard deviation ``rsd``, which keep a fixed-size sketch per
-    group instead of shuffling the distinct values.
+    With ``approximate`` the distinct counts are sketch estimates (see
+    :mod:`prefpairs.functions.sketches`): each task keeps one small sketch per
+    group and only sketches are shuffled, not the distinct values.
     """
     groups = list(groups)
     if approximate:
-        uv = F.approx_count_distinct("uid", rsd)
-        ip = F.approx_count_distinct("ip", rsd)
+        uv = approx_distinct("uid", lg_k)
+        ip = approx_distinct("ip", lg_k)
     else:
         uv, ip = F.countDistinct("uid"), F.countDistinct("ip")
     return visits.groupBy("day", *groups).agg(

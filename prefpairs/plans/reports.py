@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefpairs.functions import timekeys as K
+from prefpairs.functions.sketches import approx_distinct
 from prefpairs.operators import clicks as C
 from prefpairs.operators.topk import sample_per_group, top_k_per_group
 from prefpairs.plans.logs import PREPARED_CLICKS_SQL, attributions, build_pairs, load_blacklist, load_logs
@@ -95,13 +96,13 @@ def click_delay_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
         "kind", "n_keys", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_item_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_item_reach(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """Per day and article: exact impressions and a sketch estimate of distinct users shown it."""
     logs = load_logs(spark, root)
     shows = (logs.detail_shows.select("dt", "item", "uid").unionByName(logs.feed_shows().select("dt", "item", "uid"))
              .where(F.col("item").isNotNull()))
     return shows.groupBy("dt", "item").agg(
-        F.count(F.lit(1)).alias("impressions"), F.approx_count_distinct("uid", rsd).alias("users"))
+        F.count(F.lit(1)).alias("impressions"), approx_distinct("uid", lg_k).alias("users"))
 
 
 def sample_pairs_per_user(spark: SparkSession, root: str, k: int = 50, seed: int = 7) -> DataFrame:

@@ -72,9 +72,9 @@ def qid_daily_totals(spark: SparkSession, root: str) -> DataFrame:
         "dt", "site", "qid", "pv", "uv", "ip")
 
 
-def approx_qid_daily_uv(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_qid_daily_uv(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """As :func:`qid_daily_totals` with sketch estimates of users and addresses."""
-    return daily_totals(visit_keys(visits(spark, root)), ["site", "qid"], approximate=True, rsd=rsd).select(
+    return daily_totals(visit_keys(visits(spark, root)), ["site", "qid"], approximate=True, lg_k=lg_k).select(
         "dt", "site", "qid", "pv", "uv", "ip")
 
 

@@ -118,3 +118,11 @@ def test_upsert_rerun_leaves_table_unchanged(spark, sf_mid, scratch_dir):
                     traffic.upsert_qid_traffic(spark, sf_mid, table_root=table, days=["20240306"]).collect())
     assert first == again
     assert first == Counter(tuple(r) for r in traffic.traffic_rollup_web(spark, sf_mid).collect())
+
+
+def test_sketch_counts_empty_strings_and_skips_nulls(spark):
+    from prefpairs.functions.sketches import approx_distinct
+
+    # Made-up values: an empty string, a NULL and two repeated ids.
+    df = spark.createDataFrame([("g", ""), ("g", None), ("g", "a"), ("g", "a"), ("g", "b")], "k string, v string")
+    assert df.groupBy("k").agg(approx_distinct("v").alias("n")).collect()[0]["n"] == 3
