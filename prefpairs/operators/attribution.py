@@ -35,8 +35,11 @@ def latest_before_last_click(clicks: DataFrame, shows: DataFrame, keys: Sequence
     last = clicks.groupBy(*keys).agg(F.max("click_ts").alias("last_click_ts"))
     candidates = shows.select(*keys, *[c for c in order if c not in keys]).join(last, on=keys, how="inner")
     candidates = candidates.where(F.col("show_ts") < F.col("last_click_ts"))
-    best = candidates.groupBy(*keys, "last_click_ts").agg(F.max(F.struct(*order)).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order], "last_click_ts")
+    # last_click_ts is the same for every candidate of a key, so as the last
+    # struct field it never decides the maximum; grouping by the join keys
+    # alone lets the aggregate reuse the join's partitioning and sort order.
+    best = candidates.groupBy(*keys).agg(F.max(F.struct(*order, "last_click_ts")).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order], F.col("_best.last_click_ts"))
 
 
 def attribute_detail_clicks(prepared_clicks: DataFrame, detail_shows: DataFrame,
