@@ -97,15 +97,22 @@ def coclick_pairs(pairs: DataFrame) -> DataFrame:
     return left.join(right, on=["uid", "show_ts"], how="inner").where(F.col("item_1") != F.col("item_2"))
 
 
-def clean_pairs(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def clean_pairs(parsed: DataFrame, scope: Sequence[str] = (), checkpoint: bool = False) -> DataFrame:
     """Job B's three steps on pairs that have a ``show_ts``.
 
     1. keep valid pairs; 2. drop pairs shown after their negative was clicked;
     3. drop pairs whose negative was clicked in the same batch.  Survivors
     keep their multiplicity.  Step 3 looks only at step 2's survivors.
+
+    Step 3 reads step 2's survivors twice (as pairs and as the batch clicks).
+    With ``checkpoint`` they are written once to the reliable checkpoint
+    folder, so the scan, the parsing and step 2's shuffles run once; this
+    runs a job immediately.
     """
     step1 = valid_pairs(parsed.where(F.col("show_ts").isNotNull()))
     step2 = drop_shown_after_click(step1, scope)
+    if checkpoint:
+        step2 = step2.checkpoint(eager=True)
     return drop_coclicked(step2, scope)
 
 

@@ -97,7 +97,7 @@ def build_and_clean_pairs(spark: SparkSession, root: str, day: str = "20240306")
     """
     ensure_checkpoint_dir(spark)
     raw = pairs_of_day(spark, root, day).checkpoint(eager=True)
-    return cleaning.clean_pairs(raw).select(*PAIR_COLUMNS)
+    return cleaning.clean_pairs(raw, checkpoint=True).select(*PAIR_COLUMNS)
 
 
 def backfill_pairs_range(spark: SparkSession, root: str, first_day: str = "20240305",
@@ -142,7 +142,8 @@ def clean_stored_days(spark: SparkSession, pairs_root: str, out_root: str, day:
     are dropped."""
     days = lookback_days(_require_day(day), days_back)
     parsed = parse_pair_lines(read_pair_files(spark, pairs_root, days))
-    clean = cleaning.clean_pairs(parsed).where(F.col("dt") == day).select(*PAIR_COLUMNS)
+    ensure_checkpoint_dir(spark)
+    clean = cleaning.clean_pairs(parsed, checkpoint=True).where(F.col("dt") == day).select(*PAIR_COLUMNS)
     write_pairs_day(clean, out_root, day)
     return clean
 

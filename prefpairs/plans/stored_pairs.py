@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from prefpairs.operators import cleaning
 from prefpairs.sources.pairfiles import days_between, lookback_days, parse_pair_lines
-from prefpairs.tables import PAIR_LINES, read_table
+from prefpairs.tables import PAIR_LINES, ensure_checkpoint_dir, read_table
 
 PAIR_COLUMNS = ["uid", "pos_item", "neg_item", "show_ts"]
 
@@ -80,13 +80,15 @@ def drop_coclicked(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_pairs_day(spark: SparkSession, root: str, day: str = "20240307") -> DataFrame:
     """Job B on one stored day: valid, not shown after click, not co-clicked."""
-    return cleaning.clean_pairs(stored_pairs(spark, root, [day])).select(*PAIR_COLUMNS)
+    ensure_checkpoint_dir(spark)
+    return cleaning.clean_pairs(stored_pairs(spark, root, [day]), checkpoint=True).select(*PAIR_COLUMNS)
 
 
 def clean_pairs_lookback(spark: SparkSession, root: str, day: str = "20240307",
                          days_back: int = 7) -> DataFrame:
     """Job B over ``day`` and the ``days_back`` days before it, cleaned together."""
-    return cleaning.clean_pairs(stored_pairs(spark, root, lookback_days(day, days_back))).select(
+    ensure_checkpoint_dir(spark)
+    return cleaning.clean_pairs(stored_pairs(spark, root, lookback_days(day, days_back)), checkpoint=True).select(
         *PAIR_COLUMNS, "dt")
 
 
