@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefpairs.functions import timekeys as K
-from prefpairs.functions.ids import clean_qid, is_integer_text, is_token
+from prefpairs.operators.enrich import add_time_keys, clean_identifiers
 from prefpairs.operators.traffic import daily_totals, traffic_rollup, visit_keys
 from prefpairs.tables import VISIT_LOG, path_exists, read_table, shared_dir
 
@@ -22,32 +21,15 @@ def visits(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_qids(spark: SparkSession, root: str) -> DataFrame:
     """Each view's partner code, cleaned, with its token and integer checks."""
-    cleaned = clean_qid(F.col("qid"))
-    return visits(spark, root).select(
-        "qid", cleaned.alias("qid_clean"), is_token(cleaned).alias("qid_token"),
-        is_integer_text(cleaned).alias("qid_integer"))
+    out = clean_identifiers(visits(spark, root).select("qid"), "qid")
+    return out.select("qid", "qid_clean", "qid_token", "qid_integer")
 
 
 def visit_time_keys(spark: SparkSession, root: str) -> DataFrame:
     """Day, previous day, look-back day, midnight and ten-minute keys of each view (UTC)."""
-    event_time = K.compact_time(F.col("log_time"))
-    epoch = F.unix_seconds(event_time)
-    day = F.date_from_unix_date(F.floor(epoch / K.SECONDS_PER_DAY).cast("int"))
-    ten_min = F.timestamp_seconds(K.floor_to(epoch, K.TEN_MINUTES))
-    ten_min_text = F.concat(
-        F.substring("log_time", 1, 4), F.lit("-"), F.substring("log_time", 5, 2), F.lit("-"),
-        F.substring("log_time", 7, 2), F.lit(" "), F.substring("log_time", 9, 2), F.lit(":"),
-        F.substring("log_time", 11, 1), F.lit("0:00"))
-    return visits(spark, root).select(
-        "log_time",
-        event_time.alias("event_time"),
-        F.date_format(day, "yyyyMMdd").alias("event_day"),
-        K.shift_day(day, -1).alias("prev_day"),
-        K.shift_day(day, -7).alias("lookback_day"),
-        F.timestamp_seconds(F.floor(epoch / K.SECONDS_PER_DAY) * K.SECONDS_PER_DAY).alias("midnight"),
-        ten_min.alias("ten_min"),
-        F.when(event_time.isNotNull(), ten_min_text).alias("ten_min_text"),
-    )
+    out = add_time_keys(visits(spark, root).select("log_time"), "log_time")
+    return out.select("log_time", "event_time", "event_day", "prev_day", "lookback_day", "midnight", "ten_min",
+                      "ten_min_text")
 
 
 def web_rollup(visit_rows: DataFrame) -> DataFrame:

@@ -106,3 +106,17 @@ def parse_blacklist(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     fields = F.col(FIELDS)
     return with_fields(lines, line_col).where(F.size(fields) == 2).select(T.field(fields, 1).alias("uid"))
+
+
+def read_log_text(spark, root: str, day: str, layout: Layout, on_malformed: str = "fail") -> DataFrame:
+    """Typed rows of one day of a tab-delimited log stored as text under ``<root>/dt=<day>``.
+
+    Only that day's folder is opened.  Columns are the layout's, plus ``dt``.
+    """
+    lines = spark.read.text(f"{root.rstrip('/')}/dt={day}").select(F.col("value").alias("line"), F.lit(day).alias("dt"))
+    return parse_lines(lines, layout, on_malformed)
+
+
+def read_blacklist_text(spark, path: str) -> DataFrame:
+    """Blacklisted uids from a tab-delimited text file or folder (no day)."""
+    return parse_blacklist(spark.read.text(path).select(F.col("value").alias("line")))

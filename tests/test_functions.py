@@ -85,3 +85,16 @@ def test_day_keys_in_utc(spark):
         timekeys.day_text(F.col("t")).alias("d"), timekeys.hour_of_day(F.col("t")).alias("h"),
         timekeys.floor_to(F.col("t"), 600).alias("b")).collect()[0]
     assert (row["d"], row["h"], row["b"]) == ("20240229", 23, 1709250600)
+
+
+def test_table_level_identifier_and_time_keys(spark):
+    from prefpairs.operators.enrich import add_time_keys, clean_identifiers
+
+    df = spark.createDataFrame([("qd100180425", "20240301001959"), (None, "20240231000000")], "qid string, t string")
+    ids_row = clean_identifiers(df, "qid", pattern=r"([0-9]+)").collect()
+    assert (ids_row[0]["qid_clean"], ids_row[0]["qid_token"], ids_row[0]["qid_match"]) == ("qd100", True, "100180425")
+    assert ids_row[1]["qid_clean"] is None
+    keys = add_time_keys(df, "t").collect()
+    assert (keys[0]["event_day"], keys[0]["prev_day"], keys[0]["lookback_day"], keys[0]["ten_min_text"]) == (
+        "20240301", "20240229", "20240223", "2024-03-01 00:10:00")
+    assert keys[1]["event_time"] is None and keys[1]["event_day"] is None

@@ -88,3 +88,19 @@ def test_day_ranges_are_calendar_days():
     assert days[0] == "20240229" and days[-1] == "20240307" and len(days) == 8 and len(set(days)) == 8
     with pytest.raises(ValueError):
         pairfiles.days_between("20240302", "20240301")
+
+
+def test_text_day_readers(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "detail")
+    day_dir = os.path.join(root, "dt=20240306")
+    os.makedirs(day_dir)
+    with open(os.path.join(day_dir, "part-0.txt"), "w") as fh:
+        fh.write("100\t-\t-\t180400000000001\t-\tu1\t-\t-\t1\t8\n100\t-\tu1\n")
+    rows = loglines.read_log_text(spark, root, "20240306", DETAIL, "drop").collect()
+    assert [(r["uid"], r["slot"], r["dt"]) for r in rows] == [("u1", 8, "20240306")]
+    with pytest.raises(PySparkException):
+        loglines.read_log_text(spark, root, "20240306", DETAIL, "fail").collect()
+    bl = os.path.join(scratch_dir, "blacklist.txt")
+    with open(bl, "w") as fh:
+        fh.write("spam\tu1\nbad\n")
+    assert [r["uid"] for r in loglines.read_blacklist_text(spark, bl).collect()] == ["u1"]
