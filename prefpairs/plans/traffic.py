@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefpairs.operators.enrich import add_time_keys, clean_identifiers
+from prefpairs.sources.jdbc import publish_table
 from prefpairs.operators.traffic import daily_totals, traffic_rollup, visit_keys
 from prefpairs.tables import VISIT_LOG, path_exists, read_table, shared_dir
 
@@ -111,21 +112,6 @@ def upsert_qid_traffic(spark: SparkSession, root: str, table_root: str | None =
     return read_main_table(spark, table_root)
 
 
-def publish_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Replaces the rows of a database table with ``df`` through JDBC.
-
-    ``truncate`` keeps the table's definition, so a rerun leaves one copy of
-    each row.  String columns are declared ``VARCHAR`` so that every database
-    can filter on them.
-    """
-    props = dict(properties or {})
-    props.setdefault("truncate", "true")
-    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    if strings:
-        props.setdefault("createTableColumnTypes", ", ".join(f"{c} VARCHAR(1024)" for c in strings))
-    df.write.jdbc(url=url, table=table, mode="overwrite", properties=props)
-
-
 def publish_traffic_table(spark: SparkSession, root: str, url: str, table: str = "qid_traffic",
                           properties: dict[str, str] | None = None) -> DataFrame:
     """Publishes :func:`traffic_rollup_web` to a database table and reads it back."""
