@@ -23,11 +23,6 @@ def strip_trailing(line: Column, delimiter: str) -> Column:
     return F.rtrim(line, F.lit(delimiter))
 
 
-def split_fields(line: Column, delimiter: str) -> Column:
-    """Array of fields, with trailing empty fields dropped."""
-    return F.split(strip_trailing(line, delimiter), _regex_literal(delimiter), -1)
-
-
 def field_count(line: Column, delimiter: str) -> Column:
     """Number of fields once trailing empty fields are dropped (0 for an empty line)."""
     stripped = strip_trailing(line, delimiter)

@@ -83,3 +83,29 @@ def test_random_pair_lines_match_reference_sql(spark, lines):
         os.path.join(folder, "pair_lines.parquet"), index=False)
     assert_same_bag(stored_pairs.pair_stage_counts(spark, folder), folder, stored_pairs.PAIR_STAGE_COUNTS_SQL)
     assert_same_bag(stored_pairs.clean_pairs_day(spark, folder), folder, stored_pairs.CLEAN_PAIRS_DAY_SQL)
+
+
+visit = st.tuples(
+    st.sampled_from(["20240305235959", "20240306000001", "20240306001959", "20240306002000", "20240231120000",
+                     "2024030612", "", None, "20240306120000999"]),
+    st.sampled_from(["u1", "u2", "", None]), st.sampled_from(["10.0.0.1", "10.0.0.2", "", None]),
+    st.sampled_from(["qd1", "qd1180425", "qd1'", "", None, "180425180426"]),
+    st.sampled_from(["android", "IOS", "", None]), st.sampled_from(["web", "app"]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(visit, max_size=30))
+def test_random_visits_match_reference_sql(spark, rows):
+    from prefpairs.plans import traffic
+
+    folder = tempfile.mkdtemp(prefix="prefpairs-prop-")
+    frame = pd.DataFrame([(t, u, i, q, a, s, pd.Timestamp("2024-03-06 12:00:00"), "20240306")
+                          for t, u, i, q, a, s in rows],
+                         columns=["log_time", "uid", "ip", "qid", "app_type", "site", "recv_ts", "dt"])
+    for c in ["log_time", "uid", "ip", "qid", "app_type", "site", "dt"]:
+        frame[c] = frame[c].astype("string")
+    frame["recv_ts"] = frame["recv_ts"].astype("datetime64[us]")
+    frame.to_parquet(os.path.join(folder, "visit_log.parquet"), index=False)
+    assert_same_bag(traffic.traffic_rollup_web(spark, folder), folder, traffic.TRAFFIC_ROLLUP_WEB_SQL)
+    assert_same_bag(traffic.traffic_rollup_app(spark, folder), folder, traffic.TRAFFIC_ROLLUP_APP_SQL)
+    assert_same_bag(traffic.qid_daily_totals(spark, folder), folder, traffic.QID_DAILY_TOTALS_SQL)

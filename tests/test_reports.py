@@ -126,3 +126,19 @@ def test_sketch_counts_empty_strings_and_skips_nulls(spark):
     # Made-up values: an empty string, a NULL and two repeated ids.
     df = spark.createDataFrame([("g", ""), ("g", None), ("g", "a"), ("g", "a"), ("g", "b")], "k string, v string")
     assert df.groupBy("k").agg(approx_distinct("v").alias("n")).collect()[0]["n"] == 3
+
+
+def test_top_k_is_exact_when_one_group_dominates(spark):
+    from prefpairs.operators.topk import top_k_per_group
+
+    # Made-up counts: one day holds almost every row, with many ties.
+    rows = [("d1", f"i{n:04d}", n % 7) for n in range(3000)] + [("d2", "i0001", 1), ("d2", "i0002", 1)]
+    df = spark.createDataFrame(rows, "dt string, item string, clicks bigint")
+    got = [(r["dt"], r["place"], r["item"]) for r in
+           top_k_per_group(df, ["dt"], [F.col("clicks").desc(), F.col("item").asc()], 20, spread=["item"],
+                           buckets=16).collect()]
+    want = []
+    for day in ("d1", "d2"):
+        ranked = sorted((r for r in rows if r[0] == day), key=lambda r: (-r[2], r[1]))[:20]
+        want += [(day, place, r[1]) for place, r in enumerate(ranked, start=1)]
+    assert sorted(got) == sorted(want)
