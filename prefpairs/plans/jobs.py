@@ -108,9 +108,11 @@ def backfill_pairs_range(spark: SparkSession, root: str, first_day: str = "20240
     A day whose folder holds a completed write (Spark's ``_SUCCESS`` marker)
     is skipped unless ``force``; a stopped run is resumed by running the
     range again, and each day is replaced as a whole, so every day exists
-    once.  Returns the pairs of the range with ``dt``.
+    once.  Returns the pairs of the range with ``dt``.  Pass the pairs
+    folder as ``out_root`` to resume it; without it a new folder is used, so
+    that days written from other inputs are never taken as done.
     """
-    out_root = out_root or shared_dir(spark, "prefpairs", "raw_pairs")
+    out_root = out_root or fresh_dir(spark, "prefpairs", "backfilled_pairs")
     days = days_between(first_day, last_day)
     for day in days:
         if force or not path_exists(spark, day_path(out_root, day) + "/_SUCCESS"):
@@ -156,8 +158,9 @@ def clean_built_pairs_day(spark: SparkSession, root: str, day: str = "20240306",
     replaces ``<clean_root>/dt=<day>``.  A NULL item written by job A is read
     back as the text ``null``, which job B treats as an ordinary item id.
     """
-    pairs_root = pairs_root or shared_dir(spark, "prefpairs", "raw_pairs")
-    clean_root = clean_root or shared_dir(spark, "prefpairs", "clean_pairs")
+    run = fresh_dir(spark, "prefpairs", "built_and_cleaned")
+    pairs_root = pairs_root or f"{run}/raw"
+    clean_root = clean_root or f"{run}/clean"
     write_pairs_day(pairs_of_day(spark, root, day), pairs_root, day)
     clean_stored_days(spark, pairs_root, clean_root, day)
     return as_stored(read_pair_files(spark, clean_root, [day]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from prefpairs.operators.enrich import add_time_keys, clean_identifiers
 from prefpairs.sources.jdbc import publish_table
 from prefpairs.operators.traffic import daily_totals, traffic_rollup, visit_keys
-from prefpairs.tables import VISIT_LOG, path_exists, read_table, shared_dir
+from prefpairs.tables import VISIT_LOG, fresh_dir, path_exists, read_table
 
 WEB_ROLLUP_COLUMNS = ["dt", "log_time", "qid", "pv", "uv", "ip", "incr_pv", "incr_uv", "incr_ip"]
 WEB_ROLLUP_SCHEMA = ("log_time bigint, qid string, pv bigint, uv bigint, ip bigint, "
@@ -104,8 +104,10 @@ def upsert_qid_traffic(spark: SparkSession, root: str, table_root: str | None =
 
     Each run stages the day's rows and merges them into the main table by
     key.  Rerunning a day leaves the table unchanged.  Returns the main table.
+    Pass the table's folder as ``table_root``; without it a new table is
+    started, so that days from other inputs never mix in.
     """
-    table_root = table_root or shared_dir(spark, "prefpairs", "qid_traffic")
+    table_root = table_root or fresh_dir(spark, "prefpairs", "qid_traffic")
     for day in days if days is not None else event_days(spark, root):
         stage_web_rollup_day(spark, root, day, table_root)
         merge_staged_day(spark, table_root, day)
