@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def run(argv: list[str]) -> int:
     args = _parser().parse_args(argv)
+    owned = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName(f"prefpairs {args.command}").getOrCreate()
     try:
         from prefpairs.plans import jobs, traffic
@@ -75,7 +76,8 @@ def run(argv: list[str]) -> int:
         print(f"prefpairs {args.command} failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if owned:
+            spark.stop()
 
 
 def main() -> None:

@@ -107,6 +107,10 @@ def test_command_line_statuses(spark, sf_small, scratch_dir):
     with pytest.raises(SystemExit) as missing:
         cli.run(["build-pairs", "--tables", sf_small, "--out", out])
     assert missing.value.code == 2
+    assert cli.run(["build-pairs", "--tables", sf_small, "--out", out, "--day", "20240306"]) == 0
+    assert read_pair_files(spark, out, ["20240306"]).count() == jobs.pairs_of_day(spark, sf_small, "20240306").count()
+    assert cli.run(["build-pairs", "--tables", os.path.join(scratch_dir, "missing"), "--out", out,
+                    "--day", "20240306"]) == 1
 
 
 def test_clean_stored_days_reads_text_pairs(spark, sf_small, scratch_dir):
