@@ -58,3 +58,28 @@ def compact_time(text: Column) -> Column:
 def shift_day(day: Column, days: int) -> Column:
     """``yyyyMMdd`` text of the calendar day ``days`` after ``day`` (a date column)."""
     return F.date_format(F.date_add(day, days), "yyyyMMdd")
+
+
+def strict_timestamp(text: Column) -> Column:
+    """The UTC instant written as ``yyyy-MM-dd HH:mm:ss``, or NULL.
+
+    Every field must have its full width and the date must exist, so
+    ``2018-02-31 00:00:00``, ``2018-4-9 1:1:1`` and trailing text give NULL.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    return F.when(
+        text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+        F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2), F.lit("UTC")),
+    )
+
+
+def timestamp_text(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text in UTC."""
+    epoch = F.unix_seconds(ts)
+    day = F.date_from_unix_date(F.floor(epoch / SECONDS_PER_DAY).cast("int"))
+    seconds = F.pmod(epoch, F.lit(SECONDS_PER_DAY))
+    clock = F.format_string("%02d:%02d:%02d", (seconds / 3600).cast("int"), (F.pmod(seconds, F.lit(3600)) / 60).cast("int"),
+                            F.pmod(seconds, F.lit(60)).cast("int"))
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), clock)

@@ -44,3 +44,12 @@ def latest_show_per_user_item(detail_shows: DataFrame) -> DataFrame:
     """Latest detail impression per (dt, uid, item), by (show_ts, group_id, slot)."""
     shows = detail_shows.where(F.col("uid").isNotNull() & F.col("item").isNotNull())
     return latest_per_key(shows, ["dt", "uid", "item"], ["show_ts", "group_id", "slot"])
+
+
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows for a quick look; with ``order_by``, the first in that order.
+
+    An ordered preview is planned as a top-k: each task keeps its best ``n``
+    rows and only those reach the final merge.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefpairs.operators.clicks import valid_click_users, with_item_ids
-from prefpairs.operators.shows import default_channel
+from prefpairs.operators.shows import default_channel, preview
 from prefpairs.sources import loglines
 from prefpairs.sources.layouts import APP, CLICK, DETAIL, WEB, Layout
 from prefpairs.tables import BLACKLIST_LINES, RAW_LOG_LINES, read_table
@@ -71,7 +71,7 @@ def preview_log_lines(spark: SparkSession, root: str, source: str = "click", day
     ``orderBy`` followed by ``limit`` is planned as a top-k, so no full sort runs.
     """
     raw = read_table(spark, root, RAW_LOG_LINES)
-    return raw.where((F.col("source") == source) & (F.col("dt") == day)).select("line").orderBy("line").limit(n)
+    return preview(raw.where((F.col("source") == source) & (F.col("dt") == day)).select("line"), n, ["line"])
 
 
 # Reference SQL (DuckDB) --------------------------------------------------------------------------

@@ -98,3 +98,17 @@ def test_table_level_identifier_and_time_keys(spark):
     assert (keys[0]["event_day"], keys[0]["prev_day"], keys[0]["lookback_day"], keys[0]["ten_min_text"]) == (
         "20240301", "20240229", "20240223", "2024-03-01 00:10:00")
     assert keys[1]["event_time"] is None and keys[1]["event_day"] is None
+
+
+@pytest.mark.parametrize("value,expected", [
+    ("2018-04-09 11:11:11", dt.datetime(2018, 4, 9, 11, 11, 11)),
+    ("2018-02-31 00:00:00", None), ("2018-4-9 1:1:1", None), ("2018-04-09 11:11:11xyz", None), (None, None),
+])
+def test_strict_timestamp_text(spark, value, expected):
+    assert one(spark, timekeys.strict_timestamp, value) == expected
+
+
+def test_timestamp_text_round_trip(spark):
+    row = spark.createDataFrame([("2024-02-29 23:05:09",)], "s string").select(
+        timekeys.timestamp_text(timekeys.strict_timestamp(F.col("s"))).alias("t")).collect()[0]
+    assert row["t"] == "2024-02-29 23:05:09"
