@@ -28,7 +28,8 @@ PAIRS_SCHEMA = "uid string, pos_item string, neg_item string, show_ts bigint, dt
 USER_BUCKETS = 64
 
 
-def _tagged(spark: SparkSession, clicks_source: str, shows_source: str, files_per_trigger: int) -> DataFrame:
+def _tagged(spark: SparkSession, clicks_source: str, shows_source: str, files_per_trigger: int,
+            user_buckets: int) -> DataFrame:
     def stream(schema, path):
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
@@ -41,18 +42,18 @@ def _tagged(spark: SparkSession, clicks_source: str, shows_source: str, files_pe
         F.lit(None).cast("string").alias("referrer"), F.lit(None).cast("string").alias("url"), "item",
         "group_id", "slot", "dt")
     both = clicks.unionByName(shows)
-    return both.withColumn("ub", F.pmod(F.xxhash64("uid"), F.lit(USER_BUCKETS)).cast("int"))
+    return both.withColumn("ub", F.pmod(F.xxhash64("uid"), F.lit(user_buckets)).cast("int"))
 
 
-def _pairs_of(raw: DataFrame) -> DataFrame:
+def _pairs_of(raw: DataFrame, user_buckets: int) -> DataFrame:
     clicks = raw.where(F.col("source") == "click").select("click_ts", "uid", "referrer", "url", "dt")
     shows = raw.where(F.col("source") == "detail").select("show_ts", "item", "uid", "group_id", "slot", "dt", "ub")
     attributed = attribution.attribute_detail_clicks(C.prepared_clicks(clicks), shows)
     pairs = neighbours.detail_pairs(attributed, shows)
-    return pairs.withColumn("ub", F.pmod(F.xxhash64("uid"), F.lit(USER_BUCKETS)).cast("int"))
+    return pairs.withColumn("ub", F.pmod(F.xxhash64("uid"), F.lit(user_buckets)).cast("int"))
 
 
-def _process(spark: SparkSession, raw_root: str, out_root: str):
+def _process(spark: SparkSession, raw_root: str, out_root: str, user_buckets: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("dt", "ub").parquet(f"{raw_root}/batch_id={batch_id}")
         touched = [(r["dt"], r["ub"]) for r in batch.select("dt", "ub").distinct().collect()]
@@ -61,7 +62,7 @@ def _process(spark: SparkSession, raw_root: str, out_root: str):
         raw = spark.read.schema(RAW_SCHEMA).option("basePath", raw_root).parquet(raw_root)
         keys = spark.createDataFrame(touched, "dt string, ub int")
         scope = raw.join(F.broadcast(keys), ["dt", "ub"], "left_semi")
-        pairs = _pairs_of(scope).select("uid", "pos_item", "neg_item", "show_ts", "dt", "ub")
+        pairs = _pairs_of(scope, user_buckets).select("uid", "pos_item", "neg_item", "show_ts", "dt", "ub")
         (pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt", "ub").parquet(out_root))
         _clear_empty(spark, out_root, touched, pairs)
@@ -79,11 +80,17 @@ def _clear_empty(spark: SparkSession, out_root: str, touched, pairs: DataFrame)
 
 
 def start_detail_pairs(spark: SparkSession, clicks_source: str, shows_source: str, work_root: str,
-                       files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Starts the pair stream; raw rows, output and checkpoint live under ``work_root``."""
-    stream = _tagged(spark, clicks_source, shows_source, files_per_trigger)
+                       files_per_trigger: int = 1, available_now: bool = True,
+                       user_buckets: int = USER_BUCKETS) -> StreamingQuery:
+    """Starts the pair stream; raw rows, output and checkpoint live under ``work_root``.
+
+    A micro-batch recomputes every (day, user bucket) it touches, so more
+    ``user_buckets`` mean less recomputation per batch and more, smaller
+    output folders.  Keep the value fixed for the life of ``work_root``.
+    """
+    stream = _tagged(spark, clicks_source, shows_source, files_per_trigger, user_buckets)
     writer = (stream.writeStream.option("checkpointLocation", f"{work_root}/checkpoint")
-              .foreachBatch(_process(spark, f"{work_root}/raw", f"{work_root}/pairs")))
+              .foreachBatch(_process(spark, f"{work_root}/raw", f"{work_root}/pairs", user_buckets)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
