@@ -72,13 +72,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 
-__all__ = [
-    "APP_SHOW_LOG", "BLACKLIST_LINES", "CLICK_LOG", "DETAIL_SHOW_LOG", "PAIR_LINES",
-    "RAW_LOG_LINES", "VISIT_LOG", "WEB_SHOW_LOG", "ensure_checkpoint_dir", "fresh_dir",
-    "discard", "materialize", "path_exists", "read_table", "shared_dir",
-]
-
-
 def materialize(df: DataFrame, *parts: str) -> tuple[DataFrame, str]:
     """Writes ``df`` as Parquet to a new folder under :func:`shared_dir` and reads it back.
 
@@ -97,3 +90,10 @@ def discard(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+__all__ = [
+    "APP_SHOW_LOG", "BLACKLIST_LINES", "CLICK_LOG", "DETAIL_SHOW_LOG", "PAIR_LINES",
+    "RAW_LOG_LINES", "VISIT_LOG", "WEB_SHOW_LOG", "discard", "ensure_checkpoint_dir", "fresh_dir",
+    "materialize", "path_exists", "read_table", "shared_dir",
+]
