@@ -32,12 +32,14 @@ def popularity_baseline_auc(spark: SparkSession, root: str, day: str = "20240307
 def train_bpr_factors(spark: SparkSession, root: str, dim: int = 16, epochs: int = 15) -> DataFrame:
     """BPR factors of every user and item of the clean pairs of all stored days.
 
-    One row per factor vector: ``kind`` (user or item), ``id`` and ``vec``.
+    Long form, one row per vector component: ``kind`` (user or item), ``id``,
+    ``factor`` (0-based position) and ``value``.
     """
     ensure_checkpoint_dir(spark)
     users, items = bpr.train_bpr(clean_days(spark, root), dim=dim, epochs=epochs)
-    return (users.select(F.lit("user").alias("kind"), F.col("uid").alias("id"), "vec")
-            .unionByName(items.select(F.lit("item").alias("kind"), F.col("item").alias("id"), "vec")))
+    vectors = (users.select(F.lit("user").alias("kind"), F.col("uid").alias("id"), "vec")
+               .unionByName(items.select(F.lit("item").alias("kind"), F.col("item").alias("id"), "vec")))
+    return vectors.select("kind", "id", F.posexplode("vec").alias("factor", "value"))
 
 
 def bpr_holdout_auc(spark: SparkSession, root: str, day: str = "20240307", dim: int = 16,
