@@ -1,13 +1,14 @@
-"""Connected components of a bipartite graph (users linked through addresses).
-
-Label propagation with pointer jumping: every user starts with its own id as
-label; each round gives every address the least label of its users, every
-user the least label of its addresses, and then every user the label of its
-label's owner.  Rounds repeat until no label changes, so the result is exact
-whatever the graph's diameter.  Every round is a few joins and aggregations
-with map-side partial steps (a gateway shared by many users is reduced inside
-each task), and the labels are written to the shared folder after every
-round, so the plan does not grow with the number of rounds.
+"""Connected components of graphs that are too large for one machine.
+
+Labels start as node ids and only ever fall.  Each round every node hears the
+least label among its neighbours, all nodes that carry one label adopt the
+least label any of them heard, and then every node takes the label of its
+label's owner.  Rounds repeat until nothing changes, so the result is exact
+whatever the graph's diameter, and long chains shrink geometrically.
+
+Every aggregated side is written to the shared folder before it is joined.  A
+join of two files can be split by adaptive execution, so one node with very
+many links, or one giant component, is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,38 +19,48 @@ from pyspark.sql import functions as F
 from prefpairs.tables import discard, materialize
 
 
-def connected_components(edges: DataFrame, node: str = "uid", link: str = "ip",
-                         max_rounds: int | None = None) -> DataFrame:
-    """``(node, component)`` where component is the least node id reachable through shared links.
+def edge_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node of ``edges``; component is the least node id reachable.
 
-    ``edges`` holds one row per (node, link) connection; NULLs must be removed
-    beforehand.  ``max_rounds`` only guards against a runaway job: reaching it
-    raises instead of returning unfinished labels.
+    Rows whose two ends are equal, or that hold a NULL, link nothing.
     """
     spark = edges.sparkSession
-    edges, edges_path = materialize(edges.select(F.col(node).alias("n"), F.col(link).alias("l")).distinct(),
-                                    "components", "edges")
-    labels, labels_path = materialize(edges.select("n").distinct().withColumn("c", F.col("n")),
-                                      "components", "labels")
-    rounds = 0
+    one_way = edges.select(F.col(a).alias("n"), F.col(b).alias("m")).where("n <> m")
+    links, _ = materialize(one_way.union(one_way.select("m", "n")).distinct(), "components", "links")
+    labels, labels_path = materialize(
+        links.groupBy("n").agg(F.min("m").alias("m")).select("n", F.least("n", "m").alias("c")),
+        "components", "labels")
     while True:
-        rounds += 1
-        link_labels = edges.join(labels, "n").groupBy("l").agg(F.min("c").alias("c"))
-        via_links = edges.join(link_labels, "l").groupBy("n").agg(F.min("c").alias("c2"))
-        step = labels.join(via_links, "n", "left").select(
-            "n", "c", F.least(F.col("c"), F.coalesce(F.col("c2"), F.col("c"))).alias("c1"))
-        owners = step.select(F.col("n").alias("owner"), F.col("c1").alias("c_owner"))
-        jumped = step.join(owners, step.c1 == owners.owner, "left").select(
-            "n", "c", F.least(F.col("c1"), F.coalesce(F.col("c_owner"), F.col("c1"))).alias("c_new"))
-        jumped, jumped_path = materialize(jumped, "components", "labels")
-        changed = jumped.where(F.col("c_new") != F.col("c")).limit(1).count()
-        discard(spark, labels_path)
-        labels, labels_path = jumped.select("n", F.col("c_new").alias("c")), jumped_path
-        if changed == 0:
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"labels still changing after {rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
+        heard, heard_path = materialize(
+            links.join(labels.withColumnRenamed("n", "m"), "m").groupBy("n").agg(F.min("c").alias("h")),
+            "components", "heard")
+        step = labels.join(heard, "n").select("n", "c", F.least("c", "h").alias("h"))
+        low, low_path = materialize(step.groupBy("c").agg(F.min("h").alias("low")), "components", "low")
+        if low.where("low < c").limit(1).count() == 0:
+            return labels.select(F.col("n").alias("node"), F.col("c").alias("component"))
+        lowered = labels.join(low, "c").select("n", F.col("low").alias("c"))
+        owners = lowered.select(F.col("n").alias("c"), F.col("c").alias("owner_c"))
+        jumped, jumped_path = materialize(
+            lowered.join(owners, "c", "left").select("n", F.least("c", "owner_c").alias("c")),
+            "components", "labels")
+        for path in (labels_path, heard_path, low_path):
+            discard(spark, path)
+        labels, labels_path = jumped, jumped_path
+
+
+def connected_components(edges: DataFrame, node: str = "uid", link: str = "ip") -> DataFrame:
+    """``(node, component)`` where component is the least node id reachable through shared links.
+
+    ``edges`` holds one row per (node, link) connection; NULLs must be removed
+    beforehand.  Each link value ties its nodes to the least of them, which
+    keeps the number of edges at one per connection.
+    """
+    uses, _ = materialize(edges.select(F.col(node).alias("n"), F.col(link).alias("l")).distinct(),
+                          "components", "uses")
+    first, _ = materialize(uses.groupBy("l").agg(F.min("n").alias("first")), "components", "first")
+    joined = edge_components(uses.join(first, "l").select("n", "first"), "n", "first")
+    return uses.select("n").distinct().join(joined.withColumnRenamed("node", "n"), "n", "left").select(
+        F.col("n").alias(node), F.coalesce("component", "n").alias("component"))
 
 
 def component_sizes(components: DataFrame, node: str = "uid") -> DataFrame:
