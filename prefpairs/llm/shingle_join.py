@@ -15,8 +15,8 @@ The boundary between the two is where the estimated cost of both is least.
 Many near copies of one text would make all their pairs candidates.  But the
 result is which documents are connected, so each set is first compared with a
 single hub, the set that has most subsets in common with others.  What is
-connected then needs no further comparison.  Between the groups that remain, a
-pair is compared only if enough of its shingles occur in more than one set.
+connected then needs no further comparison.  Between the groups that remain,
+sets meet in inverted lists of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prefpairs.llm.wordhash import mix, shingle_sets
@@ -209,21 +209,48 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame
         "a", "b", "a_text", "b_text").mapInPandas(compare, "a long, b long")
 
 
-def _common_sizes(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """``(set, common)``: how many shingles of each set occur in at least one other."""
+def _shingles_of(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """``(shingle, set)``, a row for each shingle of each text."""
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, shingles in zip(batch["set"], shingle_sets(batch["text"], rule.words), strict=True):
                 yield pd.DataFrame({"shingle": shingles.view(np.int64), "set": name})
 
-    return texts.mapInPandas(explode, "shingle long, set long").groupBy("shingle").agg(
-        F.min("set").alias("set"), F.max("set").alias("other")).where("set = other").groupBy("set").agg(
-        F.count(F.lit(1)).alias("single"))
+    return texts.select("set", "text").mapInPandas(explode, "shingle long, set long")
+
+
+def _needed(n: Column, other: Column, rule: Similarity) -> Column:
+    """The least number of common shingles with which sets of these sizes link."""
+    return F.ceil((n + other) * rule.num / (rule.num + rule.den))
+
 
+def _rare_meetings(sets: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Pairs ``(a, b)`` of different groups that may link, by inverted lists of rare shingles.
 
-def _can_link(common: Column, n: Column, other: Column, rule: Similarity) -> Column:
-    """Whether ``common`` shared shingles are enough for two sets of these sizes."""
-    return common * (rule.num + rule.den) >= (n + other) * rule.num
+    ``sets`` has ``set``, ``n`` and ``group``.  With the shingles of all sets in one
+    order, rare ones first, the first shingle that two linked sets share stands so
+    early in both that enough others can follow.  Near copies that differ from a
+    common text in changes of their own meet in none.
+    """
+    common = _shingles_of(texts.join(sets, "set"), rule).groupBy("shingle").agg(
+        F.min("set").alias("set"), F.max("set").alias("other")).where("set = other").groupBy("set").agg(
+        F.count(F.lit(1)).alias("single"))
+    able, _ = materialize(
+        sets.join(common, "set", "left").where(
+            F.col("n") - F.coalesce("single", F.lit(0)) >= _needed(F.col("n"), F.ceil(F.col("n") * rule.num / rule.den), rule))
+        .select("set", "n", "group"), "shingles", "able")
+    shingles, _ = materialize(_shingles_of(texts.join(able, "set"), rule), "shingles", "shingles")
+    counts, _ = materialize(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")), "shingles", "counts")
+    place = F.row_number().over(Window.partitionBy("set").orderBy("sets", "shingle"))
+    listed, _ = materialize(
+        shingles.join(counts, "shingle").withColumn("place", place).where("sets > 1").join(able, "set").where(
+            F.col("place") <= F.col("n") - F.ceil(F.col("n") * rule.num / rule.den) + 1), "shingles", "listed")
+    a, b = listed.alias("a"), listed.alias("b")
+    needed = _needed(F.col("a.n"), F.col("b.n"), rule)
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set") < F.col("b.set"))
+                  & (F.col("a.group") != F.col("b.group")) & (F.col("a.place") <= F.col("a.n") - needed + 1)
+                  & (F.col("b.place") <= F.col("b.n") - needed + 1)).select(
+        F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -252,17 +279,9 @@ def similar_groups(docs: DataFrame, rule: Similarity) -> DataFrame:
         "group", F.coalesce("component", "set"))
     open_keys, _ = materialize(grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where(
         "g < h").select("key"), "shingles", "open_keys")
-    left, _ = materialize(grouped.join(open_keys, "key").select("key", "set", "n", "group"), "shingles", "left")
-    single, _ = materialize(_common_sizes(texts.join(left.select("set").distinct(), "set"), rule), "shingles", "single")
-    able, _ = materialize(left.join(single, "set", "left").withColumn(
-        "common", F.col("n") - F.coalesce("single", F.lit(0))).where(
-        _can_link(F.col("common"), F.col("n"), F.ceil(F.col("n") * rule.num / rule.den), rule)).drop("single"), "shingles", "able")
-    a, b = able.alias("a"), able.alias("b")
-    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") != F.col("b.group"))
-                  & (F.col("a.set") < F.col("b.set"))
-                  & _can_link(F.least("a.common", "b.common", "a.n", "b.n"), F.col("a.n"), F.col("b.n"), rule)).select(
-        F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
-    more, _ = materialize(_verified(rest, texts, rule), "shingles", "links")
+    left, _ = materialize(grouped.join(open_keys, "key").groupBy("set").agg(
+        F.first("n").alias("n"), F.first("group").alias("group")), "shingles", "left")
+    more, _ = materialize(_verified(_rare_meetings(left, texts, rule), texts, rule), "shingles", "links")
 
     groups = edge_components(links.union(more))
     placed, _ = materialize(profiles.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
