@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from prefpairs.llm.vocabularies import MEMORY_WORDS, byte_encoder, token_ranks
 
 #: Characters of text in a block, and in one compressed row of it.
-BLOCK_CHARS = 64_000_000
-ROW_CHARS = 4_000_000
+BLOCK_CHARS = 32_000_000
+ROW_CHARS = 2_000_000
 
 #: Lists that the words of a block are dealt to, by a hash of the word.
 WORD_LISTS = 64
@@ -102,14 +102,14 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks: str, folder: str | None) -> Iterator[pa.RecordBatch]:
-    """Adds the ids of each listed word; all lists that can hold a word come to one task."""
-    encode, known = byte_encoder(ranks, folder), {}
+    """Adds the ids of each listed word; all lists that can hold a word follow each other in one task."""
+    encode, known, current = byte_encoder(ranks, folder), {}, None
     for batch in batches:
         ids = []
-        for packed in batch.column("words"):
+        for part, packed in zip(batch.column("part").to_pylist(), batch.column("words"), strict=True):
             words = _unpack(packed.as_py())
-            if len(known) > MEMORY_WORDS:
-                known.clear()
+            if part != current or len(known) > MEMORY_WORDS:
+                current, known = part, {}
             for word in words:
                 if word not in known:
                     known[word] = np.array(encode(word.decode("utf-8", "surrogatepass")), "<u4").tobytes()
@@ -147,8 +147,8 @@ def encode_texts(docs: DataFrame, ranks: str, folder: str | None = None) -> Data
     blocks = chars // BLOCK_CHARS + 1
     packed = texts.mapInArrow(lambda it: _pack_texts(it, blocks),
                               f"block int, doc_ids array<{id_type}>, texts binary").repartition("block")
-    words = packed.mapInArrow(_list_words, "block int, part int, words binary").repartition("part").mapInArrow(
-        lambda it: _encode_words(it, ranks, folder), "block int, words binary, ids binary")
+    words = packed.mapInArrow(_list_words, "block int, part int, words binary").repartition("part").sortWithinPartitions(
+        "part").mapInArrow(lambda it: _encode_words(it, ranks, folder), "block int, words binary, ids binary")
     encoded = packed.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         _join_texts, f"doc_id {id_type}, ids binary")
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
