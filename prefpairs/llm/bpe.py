@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,11 @@ from pyspark.sql import functions as F
 from prefpairs.llm.vocabularies import MEMORY_WORDS, byte_encoder, token_ranks
 
 #: Characters of text in a block, and in one compressed row of it.
-BLOCK_CHARS = 32_000_000
-ROW_CHARS = 2_000_000
+BLOCK_CHARS = 16_000_000
+ROW_CHARS = 1_000_000
+
+#: Texts that are decoded together.
+DECODE_ROWS = 256
 
 #: Lists that the words of a block are dealt to, by a hash of the word.
 WORD_LISTS = 64
@@ -82,23 +86,20 @@ def _pack_texts(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.R
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lists the distinct words of each block in a partition."""
-    seen: dict[int, set[str]] = {}
-    for batch in batches:
-        for block, texts in zip(batch.column("block").to_pylist(), batch.column("texts"), strict=True):
-            words = seen.setdefault(block, set())
+    """Lists the distinct words of each block; the rows of a block follow each other."""
+    rows = (row for batch in batches for row in zip(batch.column("block").to_pylist(), batch.column("texts"), strict=True))
+    for block, packed in groupby(rows, key=lambda row: row[0]):
+        words: set[str] = set()
+        for _, texts in packed:
             for text in _unpack(texts.as_py()):
                 words.update(words_of(text.decode("utf-8", "surrogatepass")))
-    while seen:
-        block, words = seen.popitem()
         lists: list[list[bytes]] = [[] for _ in range(WORD_LISTS)]
-        for word in sorted(words):
+        for word in words:
             data = word.encode("utf-8", "surrogatepass")
             lists[zlib.crc32(data) % WORD_LISTS].append(data)
-        for part, chosen in enumerate(lists):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int32()), pa.array([part], pa.int32()), pa.array([_pack(chosen)])],
-                ["block", "part", "words"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block] * WORD_LISTS, pa.int32()), pa.array(range(WORD_LISTS), pa.int32()),
+             pa.array([_pack(sorted(words)) for words in lists])], ["block", "part", "words"])
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks: str, folder: str | None) -> Iterator[pa.RecordBatch]:
@@ -124,12 +125,12 @@ def _join_texts(texts: pa.Table, words: pa.Table) -> pa.Table:
     for listed, ids in zip(words.column("words"), words.column("ids"), strict=True):
         keys = [w.decode("utf-8", "surrogatepass") for w in _unpack(listed.as_py())]
         ids_of.update(zip(keys, _unpack(ids.as_py()), strict=True))
-    doc_ids, encoded = [], []
-    for ids, packed in zip(texts.column("doc_ids"), texts.column("texts"), strict=True):
-        doc_ids.append(ids.values)
-        encoded += [b"".join(map(ids_of.__getitem__, words_of(text.decode("utf-8", "surrogatepass"))))
-                    for text in _unpack(packed.as_py())]
-    return pa.table({"doc_id": pa.chunked_array(doc_ids), "ids": pa.array(encoded, pa.binary())})
+    encoded = []
+    for doc_ids, packed in zip(texts.column("doc_ids"), texts.column("texts"), strict=True):
+        ids = [b"".join(map(ids_of.__getitem__, words_of(text.decode("utf-8", "surrogatepass"))))
+               for text in _unpack(packed.as_py())]
+        encoded.append(pa.RecordBatch.from_arrays([doc_ids.values, pa.array(ids, pa.binary())], ["doc_id", "ids"]))
+    return pa.Table.from_batches(encoded)
 
 
 def encode_texts(docs: DataFrame, ranks: str, folder: str | None = None) -> DataFrame:
@@ -147,7 +148,7 @@ def encode_texts(docs: DataFrame, ranks: str, folder: str | None = None) -> Data
     blocks = chars // BLOCK_CHARS + 1
     packed = texts.mapInArrow(lambda it: _pack_texts(it, blocks),
                               f"block int, doc_ids array<{id_type}>, texts binary").repartition("block")
-    words = packed.mapInArrow(_list_words, "block int, part int, words binary").repartition("part").sortWithinPartitions(
+    words = packed.sortWithinPartitions("block").mapInArrow(_list_words, "block int, part int, words binary").repartition("part").sortWithinPartitions(
         "part").mapInArrow(lambda it: _encode_words(it, ranks, folder), "block int, words binary, ids binary")
     encoded = packed.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         _join_texts, f"doc_id {id_type}, ids binary")
@@ -162,7 +163,7 @@ def decode_ids(encoded: DataFrame, ranks: str, folder: str | None = None) -> Dat
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = {i: token for token, i in token_ranks(ranks, folder).items()}
-        for batch in batches:
+        for batch in (b.slice(i, DECODE_ROWS) for b in batches for i in range(0, b.num_rows, DECODE_ROWS)):
             texts = [b"".join(map(by_id.__getitem__, np.frombuffer(ids.as_py(), "<u4").tolist()))
                      for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
