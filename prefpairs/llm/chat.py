@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from prefpairs.tables import materialize
 
-ROLES = ("system", "user", "assistant")
+ROLES = ("user", "assistant", "system")
 START = "start"
 #: Costs of a repair.  A missing or unknown role has nothing to lose by a change.
-CHANGE, MERGE, INSERT, NAME = 2.0, 1.0, 3.0, 0.5
+CHANGE, MERGE, INSERT, NAME = 2.0, 1.0, 1.5, 0.5
 #: Follows at no cost, and follows after an empty user or assistant turn.
 LEGAL = {(START, "system"), (START, "user"), ("system", "user"), ("user", "assistant"), ("assistant", "user")}
 FILLED = {(START, "assistant"): "user", ("system", "assistant"): "user"}
