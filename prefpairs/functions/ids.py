@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # An article id inside a clicked URL: an optional ASCII letter, then 15 or
 # more digits, then any one character and "html".  The id is group 1.
-ITEM_IN_URL = r"([a-zA-Z]?[0-9]{15,}).html"
+ITEM_IN_URL = r"(?s)([a-zA-Z]?[0-9]{15,}).html"
 
 # How many leading characters of a URL are skipped before the id search.
 URL_SKIP = 2

@@ -40,7 +40,7 @@ def compact_time(text: Column) -> Column:
     """The instant written by the first 14 characters of ``text`` as
     ``yyyyMMddHHmmss`` in UTC, or NULL if they are not a real date and time.
 
-    Parsing is strict: 31 February gives NULL instead of rolling over.
+    Parsing is strict: 31 February and second 60 give NULL instead of rolling over.
     """
     head = F.substring(text, 1, 14)
 
@@ -48,7 +48,7 @@ def compact_time(text: Column) -> Column:
         return F.substring(head, start, length).cast("int")
 
     return F.when(
-        head.rlike(r"\A[0-9]{14}\z"),
+        head.rlike(r"\A[0-9]{12}[0-5][0-9]\z"),
         F.try_make_timestamp(
             part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2), F.lit("UTC")
         ),
@@ -70,7 +70,7 @@ def strict_timestamp(text: Column) -> Column:
         return F.substring(text, start, length).cast("int")
 
     return F.when(
-        text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+        text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"),
         F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2), F.lit("UTC")),
     )
 

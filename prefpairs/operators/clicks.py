@@ -52,15 +52,15 @@ def feed_clicks(prepared: DataFrame) -> DataFrame:
 
 
 def distinct_uids(blacklist: DataFrame) -> DataFrame:
-    """The distinct non-NULL uids of a blacklist, which is all an anti join needs."""
+    """The distinct non-NULL uids of a blacklist, for joins that must not repeat rows."""
     return blacklist.select("uid").where(F.col("uid").isNotNull()).distinct()
 
 
 def exclude_blacklisted(df: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Rows whose uid differs from every blacklisted uid (exact equality).
 
-    A NULL uid matches nothing and is kept.  The blacklist is reduced to its
-    distinct uids first; Spark broadcasts it when its measured size allows and
-    otherwise uses a shuffled anti join, with adaptive skew splitting.
+    A NULL uid matches nothing and is kept.  The blacklist is joined as it is:
+    repeated uids do no harm to an anti join, and without an aggregate on
+    either side adaptive execution can split the rows of a very active uid.
     """
-    return df.join(distinct_uids(blacklist), on="uid", how="left_anti").select(*df.columns)
+    return df.join(blacklist.select("uid"), on="uid", how="left_anti").select(*df.columns)

@@ -40,12 +40,15 @@ def sample_per_group(df: DataFrame, groups: Sequence[str], k: int, seed: int = 0
                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``min(n, k)`` rows of each group of ``n`` rows, chosen at random without replacement.
 
-    Each row gets a pseudo-random key, and the ``k`` smallest keys per group
-    are kept with :func:`top_k_per_group`'s two-step ranking, so a heavy group
-    is sampled by many tasks.  Keys are derived from ``rand(seed)`` drawn once
-    per row, so repeated rows are separate candidates.
+    Equal rows are counted and numbered, and a row's place in the draw is a hash
+    of its values, its number and ``seed``.  So repeated rows are separate
+    candidates, and tasks that run again draw the same rows.  The ``k`` first per
+    group come from :func:`top_k_per_group`'s two-step ranking, so a heavy group is
+    sampled by many tasks.
     """
-    keyed = df.withColumn("_r", F.rand(seed)).withColumn("_s", F.xxhash64(F.col("_r"), F.lit(seed)))
-    order = [F.col("_r"), F.col("_s")]
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n"))).drop("_n")
+    keyed = copies.withColumn("_s", F.xxhash64(*df.columns, "_copy", F.lit(seed)))
+    order = [F.col("_s"), *[F.col(c) for c in df.columns], F.col("_copy")]
     out = top_k_per_group(keyed, groups, order, k, spread=["_s"], rank_col="_pick", buckets=buckets)
-    return out.drop("_r", "_s", "_pick")
+    return out.select(*df.columns)

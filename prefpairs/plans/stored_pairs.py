@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefpairs.operators import cleaning
-from prefpairs.sources.pairfiles import days_between, lookback_days, parse_pair_lines
+from prefpairs.sources.pairfiles import lookback_days, parse_pair_lines
 from prefpairs.tables import PAIR_LINES, ensure_checkpoint_dir, read_table
 
 PAIR_COLUMNS = ["uid", "pos_item", "neg_item", "show_ts"]
@@ -44,8 +44,9 @@ def parse_stored_pair_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def read_pairs_range(spark: SparkSession, root: str, first_day: str = "20240229",
                      last_day: str = "20240307") -> DataFrame:
-    """Stored pairs of the calendar days ``first_day``..``last_day``, each day read once."""
-    return stored_pairs(spark, root, days_between(first_day, last_day))
+    """Stored pairs of every day folder from ``first_day`` to ``last_day``, each read once."""
+    lines = read_table(spark, root, PAIR_LINES).where(F.col("dt").between(first_day, last_day))
+    return parse_pair_lines(lines)
 
 
 def valid_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +11,7 @@ from prefpairs.sources.loglines import parse_blacklist
 from prefpairs.tables import (BLACKLIST_LINES, VISIT_LOG, ensure_checkpoint_dir, fresh_dir, path_exists,
                               read_table)
 
-BLACKLIST_TABLE_SCHEMA = "uid string, n_lines bigint, bucket int"
-
-# Number of hash buckets of the blacklist table; a merge rewrites only the buckets it touches.
-BLACKLIST_BUCKETS = 16
+BLACKLIST_TABLE_SCHEMA = "uid string, n_lines bigint"
 
 
 def user_ip_components(spark: SparkSession, root: str) -> DataFrame:
@@ -28,60 +23,27 @@ def user_ip_components(spark: SparkSession, root: str) -> DataFrame:
     return component_sizes(connected_components(links, "uid", "ip"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def read_blacklist_table(spark: SparkSession, table_root: str) -> DataFrame:
-    main = f"{table_root}/main"
-    if not path_exists(spark, main):
+    """``(uid, n_lines)`` of the table: the sums of all merged batches."""
+    if not path_exists(spark, table_root):
         return spark.createDataFrame([], BLACKLIST_TABLE_SCHEMA)
-    return spark.read.schema(BLACKLIST_TABLE_SCHEMA).option("basePath", main).parquet(main)
+    rows = spark.read.schema(BLACKLIST_TABLE_SCHEMA).option("recursiveFileLookup", "true").parquet(table_root)
+    return rows.groupBy("uid").agg(F.sum("n_lines").alias("n_lines"))
 
 
-def batch_fingerprint(lines: DataFrame) -> str:
-    """A content hash of a batch of lines, the same for the same bag of lines."""
-    row = lines.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64("line").cast("decimal(38,0)")).alias("h"),
-                    F.sum(F.hash("line").cast("decimal(38,0)")).alias("h2")).collect()[0]
-    return hashlib.sha1(f"{row['n']}:{row['h']}:{row['h2']}".encode()).hexdigest()
-
-
-def merge_blacklist_batch(spark: SparkSession, lines: DataFrame, table_root: str,
-                          batch_id: str | None = None) -> None:
+def merge_blacklist_batch(lines: DataFrame, table_root: str, batch_id: str) -> None:
     """Merges one batch of blacklist lines into the table at ``table_root``.
 
-    New uids are added and the line counts of known ones are raised.  A batch
-    is identified by ``batch_id`` (by default a hash of its lines): merging a
-    batch that was already merged changes nothing.  The merge first writes the
-    new contents of the touched hash buckets to a staging folder of the batch,
-    then replaces those buckets of the main table and records the batch, so a
-    rerun after a stop finishes the same merge instead of counting twice.
+    The table is stored as increments: each batch adds one folder with the line
+    counts of its uids, and no stored row is rewritten.  ``batch_id`` names the
+    batch.  Merging a batch again, after a stop or on top of later batches,
+    replaces its own folder and changes nothing else.
     """
-    batch_id = batch_id or batch_fingerprint(lines)
-    marker = f"{table_root}/_batches/{batch_id}"
-    if path_exists(spark, marker):
-        return
-    staging = f"{table_root}/_staging/{batch_id}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        incoming = (parse_blacklist(lines).groupBy("uid").agg(F.count(F.lit(1)).alias("n_lines"))
-                    .withColumn("bucket", F.pmod(F.xxhash64("uid"), F.lit(BLACKLIST_BUCKETS)).cast("int")))
-        touched = incoming.select("bucket").distinct()
-        current = read_blacklist_table(spark, table_root).join(touched, "bucket", "left_semi")
-        merged = (current.unionByName(incoming).groupBy("bucket", "uid")
-                  .agg(F.sum("n_lines").cast("long").alias("n_lines")))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.schema(BLACKLIST_TABLE_SCHEMA).option("basePath", staging).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(f"{table_root}/main"))
-    fs, path = _fs(spark, marker)
-    fs.create(path).close()
-
-
-def merge_blacklist(spark: SparkSession, root: str, table_root: str | None = None,
-                    batches: int = 1) -> DataFrame:
+    counts = parse_blacklist(lines).groupBy("uid").agg(F.count(F.lit(1)).alias("n_lines"))
+    counts.write.mode("overwrite").parquet(f"{table_root}/batch_{batch_id}")
+
+
+def merge_blacklist(spark: SparkSession, root: str, table_root: str | None = None, batches: int = 1) -> DataFrame:
     """Merges every blacklist line into a deduplicated ``(uid, n_lines)`` table.
 
     Without ``table_root`` a new table is started.  ``batches`` splits the
@@ -90,13 +52,10 @@ def merge_blacklist(spark: SparkSession, root: str, table_root: str | None = Non
     """
     table_root = table_root or fresh_dir(spark, "prefpairs", "blacklist_table")
     lines = read_table(spark, root, BLACKLIST_LINES)
-    if batches <= 1:
-        merge_blacklist_batch(spark, lines, table_root)
-    else:
-        part = F.pmod(F.xxhash64("line"), F.lit(batches))
-        for b in range(batches):
-            merge_blacklist_batch(spark, lines.where(part == b), table_root)
-    return read_blacklist_table(spark, table_root).select("uid", "n_lines")
+    part = F.pmod(F.xxhash64("line"), F.lit(batches))
+    for batch in range(batches):
+        merge_blacklist_batch(lines.where(part == batch), table_root, f"{batch}_of_{batches}")
+    return read_blacklist_table(spark, table_root)
 
 
 MERGE_BLACKLIST_SQL = """

@@ -90,7 +90,7 @@ def read_pair_files(spark: SparkSession, root: str, days: list[str]) -> DataFram
     for day in days:
         path = day_path(root, day)
         if path_exists(spark, path):
-            frames.append(spark.read.text(path).select(F.lit(day).alias("dt"), F.col("value").alias("line")))
+            frames.append(spark.read.text(path, lineSep="\n").select(F.lit(day).alias("dt"), F.col("value").alias("line")))
     if not frames:
         return spark.createDataFrame([], "dt string, line string")
     out = frames[0]

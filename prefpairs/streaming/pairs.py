@@ -11,13 +11,17 @@ replayed batch writes the same result again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from prefpairs.operators import attribution, clicks as C, neighbours
 from prefpairs.streaming.clicks import CLICK_SCHEMA
-from prefpairs.tables import path_exists
+from prefpairs.streaming.sinks import read_stream
+from prefpairs.tables import discard, materialize, path_exists
 
 DETAIL_SCHEMA = "show_ts bigint, item string, uid string, group_id int, slot int, dt string"
 RAW_SCHEMA = ("source string, click_ts bigint, show_ts bigint, uid string, referrer string, url string, "
@@ -28,10 +32,10 @@ PAIRS_SCHEMA = "uid string, pos_item string, neg_item string, show_ts bigint, dt
 USER_BUCKETS = 64
 
 
-def _tagged(spark: SparkSession, clicks_source: str, shows_source: str, files_per_trigger: int,
+def _tagged(spark: SparkSession, clicks_source: str, shows_source: str, files_per_trigger: int | None,
             user_buckets: int) -> DataFrame:
-    def stream(schema, path):
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    def stream(schema: str, path: str) -> DataFrame:
+        return read_stream(spark, schema, path, files_per_trigger)
 
     clicks = stream(CLICK_SCHEMA, clicks_source).select(
         F.lit("click").alias("source"), "click_ts", F.lit(None).cast("bigint").alias("show_ts"), "uid", "referrer",
@@ -60,15 +64,23 @@ def _process(spark: SparkSession, raw_root: str, out_root: str, user_buckets: in
         if not touched:
             return
         raw = spark.read.schema(RAW_SCHEMA).option("basePath", raw_root).parquet(raw_root)
-        keys = spark.createDataFrame(touched, "dt string, ub int")
-        scope = raw.join(F.broadcast(keys), ["dt", "ub"], "left_semi")
-        pairs = _pairs_of(scope, user_buckets).select("uid", "pos_item", "neg_item", "show_ts", "dt", "ub")
+        pairs, staged = materialize(_pairs_of(raw.where(_touched_partitions(touched)), user_buckets).select(
+            "uid", "pos_item", "neg_item", "show_ts", "dt", "ub"), "detail_pairs")
         (pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt", "ub").parquet(out_root))
         _clear_empty(spark, out_root, touched, pairs)
+        discard(spark, staged)
     return run
 
 
+def _touched_partitions(touched: list[tuple[str, int]]) -> Column:
+    """A filter with literal partition values, so that only these folders are listed and read."""
+    buckets: dict[str, list[int]] = {}
+    for dt, ub in touched:
+        buckets.setdefault(dt, []).append(ub)
+    return reduce(or_, [(F.col("dt") == dt) & F.col("ub").isin(ubs) for dt, ubs in buckets.items()])
+
+
 def _clear_empty(spark: SparkSession, out_root: str, touched, pairs: DataFrame) -> None:
     """Replaces the touched partitions that now have no pairs with an empty one."""
     written = {(r["dt"], r["ub"]) for r in pairs.select("dt", "ub").distinct().collect()}
@@ -80,7 +92,7 @@ def _clear_empty(spark: SparkSession, out_root: str, touched, pairs: DataFrame)
 
 
 def start_detail_pairs(spark: SparkSession, clicks_source: str, shows_source: str, work_root: str,
-                       files_per_trigger: int = 1, available_now: bool = True,
+                       files_per_trigger: int | None = None, available_now: bool = True,
                        user_buckets: int = USER_BUCKETS) -> StreamingQuery:
     """Starts the pair stream; raw rows, output and checkpoint live under ``work_root``.
 

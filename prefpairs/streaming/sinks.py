@@ -1,31 +1,42 @@
-"""A keyed sink for update-mode streaming aggregations.
+"""A sink of partial counts for streams that keep no state.
 
-Each micro-batch's updated rows are written to their own folder
-``batch_id=<n>``, replacing it if the batch is replayed after a failure, so
-the write is idempotent.  Reading the sink keeps, per key, the row of the
-latest batch: that is the aggregate's current value.
+Each micro-batch is counted on its own, and its counts go to their own folder
+``batch_id=<n>``, which replaces the one of an earlier, stopped attempt.  Counts
+add up when the sink is read.  So no row is ever too late, nothing is kept in
+memory between batches, and a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from prefpairs.tables import path_exists
 
 
-def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Replaces ``<path>/batch_id=<batch_id>`` with the batch's rows."""
-    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def read_stream(spark: SparkSession, schema: str, source: str, files_per_trigger: int | None) -> DataFrame:
+    """Parquet files as they arrive in ``source``; without a limit a batch takes all that are there."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Per key, the values written by the latest batch (NULL keys form their own key)."""
+def start_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
+                 available_now: bool) -> StreamingQuery:
+    """Writes ``count`` of every micro-batch to the sink."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: count(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_counts(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Per key, the sum of ``n`` over all batches (NULL keys form their own key)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema + ", batch_id long").option("basePath", path).parquet(path)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return rows.groupBy(*keys).agg(F.sum("n").alias("n"))

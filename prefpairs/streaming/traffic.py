@@ -1,17 +1,14 @@
 """Real-time traffic per ten-minute bucket from the page-view stream.
 
 A view counts only if it arrives (``recv_ts``) before its bucket's end plus
-the lateness allowance; later views are dropped by an explicit filter, so the
-rule does not depend on how arrivals are cut into micro-batches.  The
-watermark on the bucket start trails by the allowance plus one bucket, which
-never drops a view that the filter keeps (views arrive after they happen)
-and lets Spark forget a bucket's state once its allowance has passed.
+the lateness allowance.  This is a plain filter on the view itself, so the rule
+does not depend on how arrivals are cut into micro-batches, and a view with a
+wrong clock changes no bucket but its own.
 
 Distinct users and addresses are counted without a distinct aggregate: each
-view is expanded into a view row, a user row and an address row, and one
-streaming aggregation keyed by (bucket, group, kind, value) keeps the view
-count per bucket and one state row per distinct user and address.  The
-per-bucket figures are then a small batch aggregation over the sink.
+view becomes a view row, a user row and an address row.  Every micro-batch
+counts these rows by (bucket, group, kind, value), and the per-bucket figures
+are a small aggregation over the sums of all batches.
 """
 
 from __future__ import annotations
@@ -24,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from prefpairs.functions import timekeys as K
 from prefpairs.operators.traffic import visit_keys
-from prefpairs.streaming.sinks import read_latest, write_batch
+from prefpairs.streaming.sinks import read_counts, read_stream, start_counts
 
 VISIT_SCHEMA = ("log_time string, uid string, ip string, qid string, app_type string, site string, "
                 "recv_ts timestamp, dt string")
@@ -39,41 +36,43 @@ def counted_views(views: DataFrame, site: str, lateness_minutes: int = 30) -> Da
     return keyed.where(F.col("recv_ts") < deadline)
 
 
-def traffic_state(views: DataFrame, site: str, groups: Sequence[str], lateness_minutes: int = 30) -> DataFrame:
-    """Streaming aggregation: per (day, bucket, *groups, kind, key) the number of views."""
-    rows = counted_views(views, site, lateness_minutes).withColumn("bucket_time", F.timestamp_seconds("bucket"))
-    rows = rows.withWatermark("bucket_time", f"{lateness_minutes * 60 + K.TEN_MINUTES} seconds")
+def views_by_key(views: DataFrame, site: str, groups: Sequence[str], lateness_minutes: int = 30) -> DataFrame:
+    """Per (day, bucket, *groups, kind, key) the number of views."""
     tags = F.array(
         F.struct(F.lit(_VIEW).alias("kind"), F.lit(None).cast("string").alias("key")),
         F.struct(F.lit(_USER).alias("kind"), F.col("uid").alias("key")),
         F.struct(F.lit(_ADDRESS).alias("kind"), F.col("ip").alias("key")),
     )
-    tagged = (rows.select("bucket_time", "day", "bucket", *groups, F.explode(tags).alias("t"))
-              .select("bucket_time", "day", "bucket", *groups, "t.kind", "t.key")
+    tagged = (counted_views(views, site, lateness_minutes).select("day", "bucket", *groups, F.explode(tags).alias("t"))
+              .select("day", "bucket", *groups, "t.kind", "t.key")
               .where((F.col("kind") == _VIEW) | F.col("key").isNotNull()))
-    return tagged.groupBy("bucket_time", "day", "bucket", *groups, "kind", "key").agg(
+    return tagged.groupBy("day", "bucket", *groups, "kind", "key").agg(
         F.count(F.lit(1)).alias("n"))
 
 
 def start_traffic_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, site: str = "web",
                          groups: Sequence[str] = ("qid",), lateness_minutes: int = 30,
-                         files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                         files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Starts the rollup over Parquet files arriving in ``source``."""
-    views = (spark.readStream.schema(VISIT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-             .parquet(source))
-    state = traffic_state(views, site, list(groups), lateness_minutes).drop("bucket_time")
-    writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, sink)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    views = read_stream(spark, VISIT_SCHEMA, source, files_per_trigger)
+    return start_counts(views, lambda batch: views_by_key(batch, site, list(groups), lateness_minutes), sink, checkpoint,
+                        available_now)
 
 
-def traffic_result(spark: SparkSession, sink: str, groups: Sequence[str] = ("qid",)) -> DataFrame:
-    """Per (day, bucket, *groups): counted views, distinct users and distinct addresses."""
+def traffic_result(spark: SparkSession, sink: str, groups: Sequence[str] = ("qid",),
+                   closed_before: int | None = None) -> DataFrame:
+    """Per (day, bucket, *groups): counted views, distinct users and distinct addresses.
+
+    ``closed_before`` limits the result to buckets that start earlier (epoch
+    seconds): with the time reached by the arrivals less ten minutes and the
+    allowance, to buckets that can no longer change.
+    """
     groups = list(groups)
     schema = ", ".join(["day int", "bucket bigint"] + [f"{g} string" for g in groups]
                        + ["kind int", "key string", "n bigint"])
-    state = read_latest(spark, sink, ["day", "bucket", *groups, "kind", "key"], schema)
+    state = read_counts(spark, sink, ["day", "bucket", *groups, "kind", "key"], schema)
+    if closed_before is not None:
+        state = state.where(F.col("bucket") < closed_before)
     return state.groupBy("day", "bucket", *groups).agg(
         F.sum(F.when(F.col("kind") == _VIEW, F.col("n"))).cast("long").alias("pv"),
         F.count(F.when(F.col("kind") == _USER, 1)).alias("uv"),

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from prefpairs.functions import ids, text, timekeys
+from prefpairs.functions.ids import item_from_url
+from prefpairs.operators.topk import sample_per_group
 
 
 def one(spark, expr, value, schema="s string"):
@@ -112,3 +114,20 @@ def test_timestamp_text_round_trip(spark):
     row = spark.createDataFrame([("2024-02-29 23:05:09",)], "s string").select(
         timekeys.timestamp_text(timekeys.strict_timestamp(F.col("s"))).alias("t")).collect()[0]
     assert row["t"] == "2024-02-29 23:05:09"
+
+
+def test_second_60_is_no_time(spark):
+    rows = spark.createDataFrame([("20240301001960",), ("20240301235960",), ("20240301235959",)], "t string")
+    found = [r[0] for r in rows.select(F.unix_seconds(timekeys.compact_time(F.col("t")))).collect()]
+    assert found == [None, None, 1709337599]
+
+
+def test_any_character_may_stand_before_html(spark):
+    row = spark.createDataFrame([("x/a123456789012345\nhtml",)], "url string").select(item_from_url(F.col("url"))).first()
+    assert row[0] == "a123456789012345"
+
+
+def test_samples_do_not_depend_on_partitions(spark):
+    rows = spark.range(4000).select((F.col("id") % 3).alias("g"), F.floor(F.col("id") / 9).alias("v"))
+    one, two = (sorted(map(tuple, sample_per_group(rows.repartition(n), ["g"], 50, 7).collect())) for n in (3, 11))
+    assert one == two and len(one) == 150
