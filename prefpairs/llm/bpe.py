@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from prefpairs.llm.vocabularies import MEMORY_WORDS, byte_encoder, token_ranks
 
 #: Characters of text in a block, and in one compressed row of it.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 12_000_000
 ROW_CHARS = 1_000_000
 
-#: Texts that are decoded together.
-DECODE_ROWS = 256
+#: Texts that a task holds unpacked at a time.
+SLICE_ROWS = 256
 
 #: Lists that the words of a block are dealt to, by a hash of the word.
 WORD_LISTS = 64
@@ -69,7 +69,7 @@ def _unpack(packed: bytes) -> list[bytes]:
 
 def _pack_texts(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
     """Puts successive texts into rows of about ROW_CHARS and deals the rows to blocks."""
-    for batch in batches:
+    for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
         texts, start = batch.column("text").to_pylist(), 0
         while start < len(texts):
             end, size = start, 0
@@ -94,8 +94,8 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text in _unpack(texts.as_py()):
                 words.update(words_of(text.decode("utf-8", "surrogatepass")))
         lists: list[list[bytes]] = [[] for _ in range(WORD_LISTS)]
-        for word in words:
-            data = word.encode("utf-8", "surrogatepass")
+        while words:
+            data = words.pop().encode("utf-8", "surrogatepass")
             lists[zlib.crc32(data) % WORD_LISTS].append(data)
         yield pa.RecordBatch.from_arrays(
             [pa.array([block] * WORD_LISTS, pa.int32()), pa.array(range(WORD_LISTS), pa.int32()),
@@ -123,7 +123,7 @@ def _join_texts(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Replaces the words of a block's texts by their ids."""
     ids_of: dict[str, bytes] = {}
     for listed, ids in zip(words.column("words"), words.column("ids"), strict=True):
-        keys = [w.decode("utf-8", "surrogatepass") for w in _unpack(listed.as_py())]
+        keys = (word.decode("utf-8", "surrogatepass") for word in _unpack(listed.as_py()))
         ids_of.update(zip(keys, _unpack(ids.as_py()), strict=True))
     encoded = []
     for doc_ids, packed in zip(texts.column("doc_ids"), texts.column("texts"), strict=True):
@@ -163,7 +163,7 @@ def decode_ids(encoded: DataFrame, ranks: str, folder: str | None = None) -> Dat
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = {i: token for token, i in token_ranks(ranks, folder).items()}
-        for batch in (b.slice(i, DECODE_ROWS) for b in batches for i in range(0, b.num_rows, DECODE_ROWS)):
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
             texts = [b"".join(map(by_id.__getitem__, np.frombuffer(ids.as_py(), "<u4").tolist()))
                      for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],

@@ -22,8 +22,12 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _named(items: DataFrame, keys: list[str], what: str) -> DataFrame:
-    """The distinct values of ``keys`` in sorted order, each with an integer ``name`` of its own."""
-    ordered = items.select(*keys).distinct().orderBy(*keys)
+    """The distinct values of ``keys``, sorted and numbered: each has an integer ``name`` of its own.
+
+    Ranges of a hash deal the values to tasks, so that planning the sort samples
+    short numbers instead of whole blocks.
+    """
+    ordered = items.select(*keys).distinct().repartitionByRange(F.xxhash64(*keys)).sortWithinPartitions(*keys)
     return materialize(ordered.withColumn("name", F.monotonically_increasing_id()), "exact_dedup", what)[0]
 
 
