@@ -62,6 +62,6 @@ def count_tokens(docs: DataFrame, model: str, folder: str | None = None, cache:
     found = texts.join(missing.withColumnRenamed("digest", "d"),
                        F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("d"))).select("digest", "text")
     found.mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    counts = stored_counts(spark, cache, version)
+    counts, _ = materialize(stored_counts(spark, cache, version), "token_counts", "counts")
     return digests.join(counts, "digest").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
