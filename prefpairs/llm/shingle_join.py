@@ -14,8 +14,9 @@ The boundary between the two is where the estimated cost of both is least.
 
 Many near copies of one text would make all their pairs candidates.  But the
 result is which documents are connected, so each set is first compared with a
-single hub, the set that has most subsets in common with others.  What is
-connected then needs no further comparison.  Between the groups that remain,
+single hub: at every key the set that meets most others is the hub, and a set
+takes the one it meets under most keys.  What is connected then needs no
+further comparison.  Between the groups that remain,
 sets meet in inverted lists of their rarest shingles.
 """
 
@@ -270,8 +271,9 @@ def similar_groups(docs: DataFrame, rule: Similarity) -> DataFrame:
 
     hubs, _ = materialize(meetings.join(met, "set").groupBy("key").agg(
         F.max(F.struct("meetings", "set")).alias("hub")), "shingles", "hubs")
-    first = meetings.join(hubs, "key").where("hub.set <> set").groupBy(F.col("set").alias("a")).agg(
-        F.max("hub")["set"].alias("b"))
+    # A common passage can bring any set to a key, so the hub that a set meets most often is the likely copy.
+    first = meetings.join(hubs, "key").where("hub.set <> set").groupBy(F.col("set").alias("a"), "hub").agg(
+        F.count(F.lit(1)).alias("shared")).groupBy("a").agg(F.max(F.struct("shared", "hub"))["hub"]["set"].alias("b"))
     links, _ = materialize(_verified(first, texts, rule), "shingles", "links")
     groups = edge_components(links)
 
@@ -283,7 +285,8 @@ def similar_groups(docs: DataFrame, rule: Similarity) -> DataFrame:
         F.first("n").alias("n"), F.first("group").alias("group")), "shingles", "left")
     more, _ = materialize(_verified(_rare_meetings(left, texts, rule), texts, rule), "shingles", "links")
 
-    groups = edge_components(links.union(more))
+    if not more.isEmpty():
+        groups = edge_components(links.union(more))
     placed, _ = materialize(profiles.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set").alias("group")), "shingles", "placed")
     least, _ = materialize(placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id")),
