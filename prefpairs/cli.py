@@ -7,6 +7,8 @@ Examples::
 
     python -m prefpairs build-pairs --tables /data/logs --out /data/pairs --day 20240306
     python -m prefpairs build-pairs --tables /data/logs --out /data/pairs --day 20240306 --from-lines --on-malformed fail
+    python -m prefpairs build-pairs-from-text --click-log /logs/click --detail-log /logs/detail --web-log /logs/web \\
+        --app-log /logs/app --blacklist /logs/blacklist --out /data/pairs --day 20240306
     python -m prefpairs backfill --tables /data/logs --out /data/pairs --first 20240301 --last 20240307
     python -m prefpairs clean-pairs --pairs /data/pairs --out /data/clean --day 20240307 --lookback 7
     python -m prefpairs traffic-table --tables /data/logs --table /data/qid_traffic
@@ -20,6 +22,9 @@ import sys
 from pyspark.sql import SparkSession
 
 
+LOGS = ("click", "detail", "web", "app")
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="prefpairs", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="command", required=True)
@@ -32,6 +37,17 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--from-lines", action="store_true", help="parse the raw tab-delimited lines")
     b.add_argument("--on-malformed", choices=["fail", "drop"], default="fail")
 
+    x = sub.add_parser("build-pairs-from-text", help="job A on logs stored as text under dt=<day>")
+    for log in LOGS:
+        x.add_argument(f"--{log}-log", required=True, help=f"root of the {log} log")
+    x.add_argument("--blacklist", required=True, help="text file or folder of blacklisted users")
+    x.add_argument("--out", required=True, help="pairs root; the day goes to <out>/dt=<day>")
+    x.add_argument("--day", required=True)
+    x.add_argument("--before", type=int, default=6, help="neighbour slots ahead of a click")
+    x.add_argument("--after", type=int, default=2, help="neighbour slots behind a click")
+    x.add_argument("--num-files", type=int, default=None)
+    x.add_argument("--on-malformed", choices=["fail", "drop"], default="fail")
+
     f = sub.add_parser("backfill", help="job A for every day of a range, resumable")
     f.add_argument("--tables", required=True)
     f.add_argument("--out", required=True)
@@ -58,12 +74,16 @@ def run(argv: list[str]) -> int:
     spark = SparkSession.builder.appName(f"prefpairs {args.command}").getOrCreate()
     try:
         from prefpairs.plans import jobs, traffic
+        from prefpairs.sources.pairfiles import write_pairs_day
 
         if args.command == "build-pairs":
             if args.from_lines:
                 jobs.build_pairs_from_lines(spark, args.tables, args.day, args.on_malformed, out_root=args.out)
             else:
-                jobs.build_pairs_day(spark, args.tables, args.day, out_root=args.out, num_files=args.num_files)
+                write_pairs_day(jobs.pairs_of_day(spark, args.tables, args.day), args.out, args.day, args.num_files)
+        elif args.command == "build-pairs-from-text":
+            jobs.write_pairs_from_text(spark, {log: getattr(args, f"{log}_log") for log in LOGS}, args.blacklist, args.out,
+                                       args.day, args.on_malformed, args.before, args.after, args.num_files)
         elif args.command == "backfill":
             jobs.backfill_pairs_range(spark, args.tables, args.first, args.last, out_root=args.out,
                                       force=args.force).limit(0).collect()

@@ -2,7 +2,8 @@
 
 * :func:`build_pairs_day` reads one day of logs, builds the raw pairs and
   replaces that day's folder of U+0001-delimited text.
-* :func:`build_pairs_from_lines` does the same from the raw tab-delimited lines.
+* :func:`build_pairs_from_lines` does the same from the raw tab-delimited lines,
+  :func:`write_pairs_from_text` from logs stored as text files.
 * :func:`build_and_clean_pairs` runs job A and then job B on its result.
 * :func:`backfill_pairs_range` runs job A day by day and can resume after a stop.
 
@@ -12,19 +13,21 @@ Output folders default to a folder under ``spark.checkpoint.dir``; pass
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefpairs.operators import cleaning
+from prefpairs.operators.neighbours import SLOTS_AFTER, SLOTS_BEFORE
 from prefpairs.operators.shows import default_channel
 from prefpairs.plans.logs import PREPARED_CLICKS_SQL, Logs, build_pairs, load_blacklist, load_logs
 from prefpairs.sources import loglines
-from prefpairs.sources.layouts import APP, CLICK, DETAIL, WEB
+from prefpairs.sources.layouts import APP, CLICK, DETAIL, WEB, Layout
 from prefpairs.sources.pairfiles import (append_pairs_day as append_day, as_stored, day_path, days_between,
                                          lookback_days, parse_pair_lines, read_pair_files, write_pairs_day)
-from prefpairs.tables import (BLACKLIST_LINES, PAIR_LINES, RAW_LOG_LINES, ensure_checkpoint_dir, fresh_dir,
-                              path_exists, read_table, shared_dir)
+from prefpairs.tables import (BLACKLIST_LINES, PAIR_LINES, RAW_LOG_LINES, discard, ensure_checkpoint_dir, fresh_dir,
+                              materialize, path_exists, read_table, shared_dir)
 
 PAIR_COLUMNS = ["uid", "pos_item", "neg_item", "show_ts"]
 
@@ -45,11 +48,10 @@ def build_pairs_day(spark: SparkSession, root: str, day: str = "20240306", out_r
                     num_files: int | None = None) -> DataFrame:
     """Job A: build the raw pairs of ``day`` and replace ``<out_root>/dt=<day>``.
 
-    Returns the pairs as values (NULL stays NULL).  They are persisted while
-    being written, so returning them does not recompute the joins; if an
-    executor is lost, Spark recomputes the missing blocks from the plan.
+    Returns the pairs as values (NULL stays NULL).  They are computed once, into
+    the shared folder, and both the text and the result are read from there.
     """
-    pairs = pairs_of_day(spark, root, day).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs, _ = materialize(pairs_of_day(spark, root, day), "pairs")
     write_pairs_day(pairs, out_root or shared_dir(spark, "prefpairs", "raw_pairs"), day, num_files)
     return pairs
 
@@ -57,23 +59,18 @@ def build_pairs_day(spark: SparkSession, root: str, day: str = "20240306", out_r
 def parsed_logs_of_day(spark: SparkSession, root: str, day: str, on_malformed: str = "drop") -> Logs:
     """The four logs of ``day`` parsed from the raw tab-delimited lines.
 
-    In ``fail`` mode the day's lines are first checked, and the job stops with
-    the first malformed line before any join runs.
+    Pairing reads each log several times, so every log is parsed once, into the
+    shared folder.  In ``fail`` mode a malformed line stops the job there,
+    before any join runs.
     """
     raw = read_table(spark, root, RAW_LOG_LINES).where(F.col("dt") == day)
-    if on_malformed == "fail":
-        bad = (raw.where(F.col("source").isin("click", "detail", "web", "app"))
-               .select("source", "line", loglines.reason_by_source(F.col("source"), F.col("line")).alias("reason"))
-               .where(F.col("reason").isNotNull()).limit(1).collect())
-        if bad:
-            raise ValueError(f"malformed {bad[0]['source']} line ({bad[0]['reason']}): {bad[0]['line']!r}")
-    elif on_malformed != "drop":
-        raise ValueError("on_malformed must be 'fail' or 'drop'")
+    return _stored_logs(lambda layout: loglines.parse_lines(
+        loglines.raw_lines_of(raw, layout.source), layout, on_malformed))
 
-    def parse(layout):
-        return loglines.parse_lines(loglines.raw_lines_of(raw, layout.source), layout, "drop")
 
-    return Logs(parse(CLICK), parse(DETAIL), default_channel(parse(WEB)), default_channel(parse(APP)))
+def _stored_logs(parse: Callable[[Layout], DataFrame]) -> Logs:
+    click, detail, web, app = (materialize(parse(layout), "logs", layout.source)[0] for layout in (CLICK, DETAIL, WEB, APP))
+    return Logs(click, detail, default_channel(web), default_channel(app))
 
 
 def build_pairs_from_lines(spark: SparkSession, root: str, day: str = "20240306", on_malformed: str = "drop",
@@ -83,11 +80,26 @@ def build_pairs_from_lines(spark: SparkSession, root: str, day: str = "20240306"
     _require_day(day)
     logs = parsed_logs_of_day(spark, root, day, on_malformed)
     blacklist = loglines.parse_blacklist(read_table(spark, root, BLACKLIST_LINES))
-    pairs = build_pairs(logs, blacklist).select(*PAIR_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs, _ = materialize(build_pairs(logs, blacklist).select(*PAIR_COLUMNS), "pairs")
     write_pairs_day(pairs, out_root or shared_dir(spark, "prefpairs", "raw_pairs_from_lines"), day)
     return pairs
 
 
+def write_pairs_from_text(spark: SparkSession, log_roots: dict[str, str], blacklist: str, out_root: str, day: str,
+                          on_malformed: str = "fail", before: int = SLOTS_BEFORE, after: int = SLOTS_AFTER,
+                          num_files: int | None = None) -> str:
+    """Job A from logs stored as tab-delimited text; replaces ``<out_root>/dt=<day>`` and returns its path.
+
+    ``log_roots`` names the folder of the ``click``, ``detail``, ``web`` and
+    ``app`` log, each with a folder ``dt=<day>``; ``blacklist`` is a text file or
+    folder.  ``before`` and ``after`` bound the slots that count as neighbours.
+    """
+    _require_day(day)
+    logs = _stored_logs(lambda layout: loglines.read_log_text(spark, log_roots[layout.source], day, layout, on_malformed))
+    pairs = build_pairs(logs, loglines.read_blacklist_text(spark, blacklist), before, after)
+    return write_pairs_day(pairs, out_root, day, num_files)
+
+
 def build_and_clean_pairs(spark: SparkSession, root: str, day: str = "20240306") -> DataFrame:
     """Job A then job B for one day: clean training pairs from one day of logs.
 
@@ -129,10 +141,10 @@ def append_pairs_day(spark: SparkSession, root: str, day: str = "20240306", out_
     Appending adds files and never touches earlier content or other days.
     """
     out_root = out_root or fresh_dir(spark, "prefpairs", "appended_pairs")
-    pairs = pairs_of_day(spark, root, day).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs, path = materialize(pairs_of_day(spark, root, day), "pairs")
     for _ in range(times):
         append_day(pairs, out_root, day)
-    pairs.unpersist()
+    discard(spark, path)
     return as_stored(read_pair_files(spark, out_root, [day]))
 
 
@@ -187,6 +199,7 @@ __all__ = [
     "append_pairs_day", "backfill_pairs_range", "build_and_clean_pairs", "build_pairs_day", "clean_built_pairs_day",
     "clean_stored_days",
     "build_pairs_from_lines", "pairs_of_day", "parsed_logs_of_day", "reconcile_pairs_day",
+    "write_pairs_from_text",
 ]
 
 

@@ -57,25 +57,29 @@ def attributions(logs: Logs, with_click_time: bool = False) -> tuple[DataFrame,
     return detail, feed
 
 
-def raw_pairs(logs: Logs) -> DataFrame:
+def raw_pairs(logs: Logs, before: int = neighbours.SLOTS_BEFORE, after: int = neighbours.SLOTS_AFTER) -> DataFrame:
     """Detail and feed pairs of ``logs`` as one bag, with ``dt``."""
     detail, feed = attributions(logs)
     return neighbours.union_pairs(
-        neighbours.detail_pairs(detail, logs.detail_shows),
-        neighbours.feed_pairs(feed, logs.feed_shows()),
+        neighbours.detail_pairs(detail, logs.detail_shows, before, after),
+        neighbours.feed_pairs(feed, logs.feed_shows(), before, after),
     )
 
 
-def build_pairs(logs: Logs, blacklist: DataFrame) -> DataFrame:
+def build_pairs(logs: Logs, blacklist: DataFrame, before: int = neighbours.SLOTS_BEFORE,
+                after: int = neighbours.SLOTS_AFTER) -> DataFrame:
     """Job A on DataFrames: raw pairs of ``logs`` without blacklisted users.
 
+    A click is paired with the impressions up to ``before`` slots ahead of it
+    and ``after`` slots behind it in its list.
+
     Every join carries ``uid``, so removing blacklisted users from the clicks
     gives the same pairs as removing them from the output, while the
     fanned-out pairs are never shuffled for the blacklist.
     """
     allowed = Logs(clicks.exclude_blacklisted(logs.clicks, blacklist),
                    logs.detail_shows, logs.web_shows, logs.app_shows)
-    return raw_pairs(allowed)
+    return raw_pairs(allowed, before, after)
 
 
 # Queries ---------------------------------------------------------------------------------------

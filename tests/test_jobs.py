@@ -69,7 +69,9 @@ def test_backfill_is_resumable(spark, sf_small, scratch_dir):
     assert not first - both
     for day in ("20240305", "20240306", "20240307", "20240308"):
         day_rows = Counter({k[:4]: v for k, v in both.items() if k[4] == day})
-        assert day_rows == bag(jobs.pairs_of_day(spark, sf_small, day))
+        built = jobs.pairs_of_day(spark, sf_small, day)
+        assert day_rows == bag(built)
+        assert bag(as_stored(read_pair_files(spark, out, [day]))) == bag(built.fillna("null", PAIR[:3]))
         assert os.path.exists(os.path.join(out, f"dt={day}", "_SUCCESS"))
 
 
@@ -113,6 +115,29 @@ def test_command_line_statuses(spark, sf_small, scratch_dir):
                     "--day", "20240306"]) == 1
 
 
+def test_text_logs_give_the_pairs_of_their_lines(spark, sf_small, scratch_dir):
+    from prefpairs import cli
+
+    day, args = "20240306", []
+    lines = spark.read.parquet(os.path.join(sf_small, "raw_log_lines.parquet")).where(F.col("dt") == day)
+    for source in ("click", "detail", "web", "app"):
+        root = os.path.join(scratch_dir, source)
+        lines.where(F.col("source") == source).select("line").write.text(os.path.join(root, f"dt={day}"))
+        args += [f"--{source}-log", root]
+    blacklist = os.path.join(scratch_dir, "blacklist")
+    spark.read.parquet(os.path.join(sf_small, "blacklist_lines.parquet")).select("line").write.text(blacklist)
+    args += ["--blacklist", blacklist, "--day", day, "--on-malformed", "drop"]
+    out = os.path.join(scratch_dir, "pairs")
+    assert cli.run(["build-pairs-from-text", *args, "--out", out]) == 0
+    want = jobs.build_pairs_from_lines(spark, sf_small, day, "drop", out_root=os.path.join(scratch_dir, "want"))
+    got = bag(as_stored(read_pair_files(spark, out, [day])))
+    assert got and got == bag(want.fillna("null", PAIR[:3]))
+    narrow = os.path.join(scratch_dir, "narrow")
+    assert cli.run(["build-pairs-from-text", *args, "--out", narrow, "--before", "1", "--after", "0"]) == 0
+    fewer = bag(as_stored(read_pair_files(spark, narrow, [day])))
+    assert fewer and not fewer - got and fewer != got
+
+
 def test_clean_stored_days_reads_text_pairs(spark, sf_small, scratch_dir):
     raw = os.path.join(scratch_dir, "raw")
     jobs.build_pairs_day(spark, sf_small, "20240306", out_root=raw)
