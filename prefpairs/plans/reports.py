@@ -171,19 +171,21 @@ def duplicate_log_rows(spark: SparkSession, root: str) -> DataFrame:
 def blacklisted_user_activity(spark: SparkSession, root: str) -> DataFrame:
     """Clicks, impressions and visits of every distinct blacklisted uid (0 when none).
 
-    Each log is first counted per uid with map-side partial aggregation, so a
-    heavy device costs one row per task; only those counts meet the blacklist.
+    Each log is reduced to blacklisted users before it is counted, so the counts
+    of all other users are never shuffled.  The blacklist keeps its repeats there,
+    because adaptive execution can only split a hot user's rows in a join of plain inputs.
     """
+    blacklist = load_blacklist(spark, root)
+
     def per_uid(table: str, name: str) -> DataFrame:
-        counts = read_table(spark, root, table).groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+        counts = read_table(spark, root, table).join(blacklist, "uid", "left_semi").groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
         return counts.select("uid", *[(F.col("n") if c == name else F.lit(0).cast("long")).alias(c)
                                       for c in ("clicks", "impressions", "visits")])
 
     activity = (per_uid(CLICK_LOG, "clicks").unionByName(per_uid(DETAIL_SHOW_LOG, "impressions"))
                 .unionByName(per_uid(WEB_SHOW_LOG, "impressions")).unionByName(per_uid(APP_SHOW_LOG, "impressions"))
                 .unionByName(per_uid(VISIT_LOG, "visits")))
-    users = C.distinct_uids(load_blacklist(spark, root))
-    joined = users.join(activity, on="uid", how="left")
+    joined = C.distinct_uids(blacklist).join(activity, on="uid", how="left")
     return joined.groupBy("uid").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
                                        for c in ("clicks", "impressions", "visits")])
 
