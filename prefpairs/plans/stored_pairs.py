@@ -119,11 +119,10 @@ def pair_weights(spark: SparkSession, root: str, day: str = "20240307") -> DataF
 
 def item_pos_neg_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per item, clean rows with it as clicked and as passed-over item, and clicking users."""
-    clean = clean_days(spark, root)
-    as_pos = clean.select(F.col("pos_item").alias("item"), F.lit(1).alias("p"), F.lit(0).alias("n"), "uid")
-    as_neg = clean.select(F.col("neg_item").alias("item"), F.lit(0).alias("p"), F.lit(1).alias("n"),
-                          F.lit(None).cast("string").alias("uid"))
-    return as_pos.unionByName(as_neg).groupBy("item").agg(
+    clicked = F.struct(F.col("pos_item").alias("item"), F.lit(1).alias("p"), F.lit(0).alias("n"), F.col("uid").alias("uid"))
+    passed = F.struct(F.col("neg_item").alias("item"), F.lit(0).alias("p"), F.lit(1).alias("n"),
+                      F.lit(None).cast("string").alias("uid"))
+    return clean_days(spark, root).select(F.inline(F.array(clicked, passed))).groupBy("item").agg(
         F.sum("p").cast("long").alias("as_pos"),
         F.sum("n").cast("long").alias("as_neg"),
         F.countDistinct("uid").alias("users"),
