@@ -4,6 +4,8 @@ Every block element becomes a row of numbers: its text and link density, the
 words in its class and id, its depth, and how it compares with its siblings.
 Gradient-boosted trees turn the row into the odds that the block is part of the
 article.  Pages that mark their article themselves provide the training rows.
+They are also shown to the trees without those marks, and with comments inside
+the article, because many pages mark nothing or mark more than the article.
 
 The choice is made for the whole tree at once.  A subtree is dropped as a whole
 or its root is kept and the choice repeats for the children, whichever has the
@@ -49,6 +51,10 @@ FRAME_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "replies", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "tags",
                "toolbar", "widget"}
 ARTICLE_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
+#: Words that keep their meaning on an element around most of the page's text.
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "reply"}
+#: Columns of :func:`features` that tell of marks: of framing elements, and of the article.
+FRAME_COLUMNS, ARTICLE_COLUMNS = [9, 11], [10, 12]
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -59,8 +65,8 @@ class Node:
     tag: str
     words: set[str]
     parent: Node | None
-    depth: int
     parts: list = field(default_factory=list)
+    depth: int = 0
     own: int = 0
     links: int = 0
     total: int = 0
@@ -68,6 +74,8 @@ class Node:
     blocks: int = 0
     paragraphs: int = 0
     index: int = 0
+    frame: int = 0
+    article: int = 0
 
 
 class _Builder(HTMLParser):
@@ -75,7 +83,7 @@ class _Builder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("html", set(), None, 0)
+        self.root = Node("html", set(), None)
         self.nodes, self.node, self.open = [self.root], self.root, []
         self.silent, self.anchors = 0, 0
 
@@ -90,7 +98,7 @@ class _Builder(HTMLParser):
         node = None
         if tag in BLOCKS:
             words = set(_WORD.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-            node = Node(tag, words, self.node, self.node.depth + 1)
+            node = Node(tag, words, self.node)
             self.node.parts.append(node)
             self.nodes.append(node)
             self.node = node
@@ -130,15 +138,32 @@ def read_blocks(html: str | None) -> list[Node]:
     builder = _Builder()
     builder.feed(html or "")
     builder.close()
-    for node in reversed(builder.nodes):
+    return _measured(builder.nodes)
+
+
+def _measured(nodes: list[Node]) -> list[Node]:
+    """Fills in what a block's numbers and marks say; parents come before children."""
+    for node in reversed(nodes):
         children = [x for x in node.parts if isinstance(x, Node)]
         node.total = node.own + sum(x.total for x in children)
         node.linked = node.links + sum(x.linked for x in children)
         node.blocks = 1 + sum(x.blocks for x in children)
         node.paragraphs = (node.tag in PROSE and node.own > 0) + sum(x.paragraphs for x in children)
-    for i, node in enumerate(builder.nodes):
-        node.index = i
-    return builder.nodes
+    inside = [False] * len(nodes)
+    for i, node in enumerate(nodes):
+        node.index, node.depth = i, node.parent.depth + 1 if node.parent else 0
+        within = node.parent is not None and inside[node.parent.index]
+        # The classes of a page or of a wide wrapper name what else it holds, such as a sidebar.
+        page = node.tag in ("html", "body")
+        wide = 2 * node.total > nodes[0].total
+        names = set() if page else node.words & (COMMENT_WORDS if wide else FRAME_WORDS)
+        tagged = node.tag in FRAME
+        if within:  # the header of an article holds its title
+            names, tagged = names - {"header"}, tagged and node.tag != "header"
+        node.frame = len(names) + tagged
+        node.article = (0 if page else len(node.words & ARTICLE_WORDS)) + (node.tag in ARTICLE)
+        inside[i] = within or node.article > 0
+    return nodes
 
 
 def features(nodes: list[Node]) -> np.ndarray:
@@ -148,12 +173,11 @@ def features(nodes: list[Node]) -> np.ndarray:
     for node in nodes:
         around = node.parent or node
         nth = place[id(around)] = place.get(id(around), -1) + 1
-        frame, article = len(node.words & FRAME_WORDS), len(node.words & ARTICLE_WORDS)
         above = rows[around.index] if node.parent else [0.0] * 13
         rows.append([
             np.log1p(node.total), node.total / page, node.total / node.blocks, node.linked / max(node.total, 1),
             node.own / max(node.total, 1), node.paragraphs / node.blocks, node.depth, nth,
-            node.total / max(around.total, 1), frame + (node.tag in FRAME), article + (node.tag in ARTICLE),
+            node.total / max(around.total, 1), node.frame, node.article,
             max(above[11], above[9]), max(above[12], above[10])])
     return np.array(rows)
 
@@ -244,26 +268,139 @@ def article_labels(nodes: list[Node]) -> np.ndarray:
     labels = np.zeros(len(nodes))
     for node in nodes:
         above = labels[node.parent.index] if node.parent else 0
-        framing = node.tag in FRAME or node.words & FRAME_WORDS
-        labels[node.index] = 0 if framing else max(above, node.tag in ARTICLE)
+        labels[node.index] = 0 if node.frame else max(above, node.tag in ARTICLE)
     return labels if labels.any() else labels - 1
 
 
+def comment_on(nodes: list[Node], labels: np.ndarray) -> list[Node]:
+    """Turns the second half of a marked article into a comment inside it, and moves the page's frames there too."""
+    article = next(node for node in nodes if labels[node.index])
+    blocks = [x for x in article.parts if isinstance(x, Node)]
+    above, up = set(), article
+    while up is not None:
+        above.add(up.index)
+        up = up.parent
+    frames = [x for x in nodes if x.frame and x.parent and not x.parent.frame and x.index not in above]
+    comment = Node("div", {"comment"}, article, parts=[x for x in blocks[(len(blocks) + 1) // 2:] if not x.frame])
+    for node in frames:
+        node.parent.parts = [x for x in node.parent.parts if x is not node]
+    moved = {id(x) for x in comment.parts}
+    article.parts = [*frames[::2], *(x for x in article.parts if id(x) not in moved), comment, *frames[1::2]]
+    for node in comment.parts:
+        node.parent = comment
+    for node in frames:
+        node.parent = article
+    order, stack = [], [nodes[0]]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack += [x for x in reversed(node.parts) if isinstance(x, Node)]
+    return _measured(order)
+
+
+def link_text(nodes: list[Node], labels: np.ndarray, least: float = 0.0) -> list[Node]:
+    """Turns between ``least`` and all of each article block's text into links."""
+    for node in nodes:
+        if labels[node.index]:
+            node.links = round(node.own * min(1.0, max(least, 1.2 * (node.index * 0.618 % 1) ** 2)))
+    return _measured(nodes)
+
+
+def without_paragraphs(nodes: list[Node], labels: np.ndarray) -> list[Node]:
+    """Writes the article's paragraphs as plain ``div`` elements."""
+    for node in nodes:
+        if labels[node.index]:
+            node.tag = node.tag if node.tag in ARTICLE else "div"
+    return _measured(nodes)
+
+
+def in_one_block(nodes: list[Node], labels: np.ndarray) -> list[Node]:
+    """Moves all text of an article into its outermost block, as if only line breaks parted it."""
+    left = []
+    for node in nodes:
+        if labels[node.index] and labels[node.parent.index]:
+            node.parent.parts = [x for x in node.parent.parts if x is not node]
+            top = node.parent
+            while labels[top.parent.index]:
+                top = top.parent
+            top.own, top.links = top.own + node.own, top.links + node.links
+            top.parts += [x for x in node.parts if isinstance(x, Node)]
+            for x in node.parts:
+                if isinstance(x, Node):
+                    x.parent = top
+        else:
+            left.append(node)
+    return _measured(left)
+
+
+def without_wrapper(nodes: list[Node], labels: np.ndarray) -> tuple[list[Node], np.ndarray]:
+    """Puts an article's blocks beside the frames of the page; also returns their labels, which no mark tells any more."""
+    outermost = {node.index for node in nodes if labels[node.index] and not labels[node.parent.index]}
+    left = [node for node in nodes if node.index not in outermost]
+    for node in nodes:
+        if node.index in outermost:
+            blocks = [x for x in node.parts if isinstance(x, Node)]
+            at = next(i for i, x in enumerate(node.parent.parts) if x is node)
+            node.parent.parts[at: at + 1] = blocks
+            for x in blocks:
+                x.parent = node.parent
+    labels = labels[[node.index for node in left]]
+    return _measured(left), labels
+
+
+def training_rows(html: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of blocks with text of their own, from several versions of a page that marks its article.
+
+    The versions differ in what pages differ in: whether the article and its
+    frames are marked, where comments stand, and how text is linked and parted.
+    """
+    nodes = read_blocks(html)
+    labels = article_labels(nodes)
+    if labels[0] < 0:
+        return np.zeros((0, 13)), np.zeros(0)
+    found = []
+
+    def show(nodes: list[Node], *hidden: list[int], labels: np.ndarray | None = None) -> None:
+        labels = article_labels(nodes) if labels is None else labels
+        x, text = features(nodes), np.array([node.own > 0 for node in nodes])
+        for columns in hidden:
+            shown = x[text]
+            shown[:, columns] = 0
+            found.append((shown, labels[text]))
+
+    unmarked = ARTICLE_COLUMNS, ARTICLE_COLUMNS + FRAME_COLUMNS
+    show(nodes, [], *unmarked)
+    show(link_text(nodes, labels, least=1.0), [])  # a marked article may hold lists of links
+    for change in (link_text, without_paragraphs, in_one_block):
+        nodes = change(nodes, article_labels(nodes))
+        show(nodes, [], *unmarked)
+    show(comment_on(read_blocks(html), labels), [], ARTICLE_COLUMNS)
+    nodes, moved = without_wrapper(read_blocks(html), labels)
+    show(nodes, *unmarked, labels=moved)
+    return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
+
+
+#: For tables in which no page marks its article: drops marked frames and blocks that are mostly links.
+UNTRAINED = Trees(0.0, np.array([[11, 9, 9], [3, 3, 3]]), np.array([[0.5, 0.5, 0.5], [0.5, 1.0, 1.0]]),
+                  np.array([[1.0, -3.0, -3.0, -3.0], [1.0, 1.0, -3.0, -3.0]]))
+
+
 def fit_article_trees(pages: DataFrame) -> Trees:
-    """Fits the trees to a hashed sample of about SAMPLE_PAGES pages."""
+    """Fits the trees to a hashed sample of about SAMPLE_PAGES of the pages that mark their article."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for html in batch["html"]:
-                nodes = read_blocks(html)
-                yield pd.DataFrame({"x": list(features(nodes)), "y": article_labels(nodes)}).iloc[1:].query("y >= 0")
+                x, y = training_rows(html)
+                if len(y):
+                    yield pd.DataFrame({"x": [x.tobytes()], "y": [y.tobytes()]})
 
-    n = pages.count()
+    marked = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[\\s/>]"))
     chance = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) / float(1 << 30)
-    sample = pages.select("html").where(chance < SAMPLE_PAGES / max(n, 1)).mapInPandas(rows, "x array<double>, y double")
+    sample = marked.where(chance < SAMPLE_PAGES / max(marked.count(), 1)).mapInPandas(rows, "x binary, y binary")
     found = sample.toPandas()
     if found.empty:
-        return Trees(0.0, np.zeros((0, 1), int), np.zeros((0, 1)), np.zeros((0, 2)))
-    return boost(np.stack(found["x"]), found["y"].to_numpy())
+        return UNTRAINED
+    return boost(np.frombuffer(b"".join(found["x"])).reshape(-1, 13), np.frombuffer(b"".join(found["y"])))
 
 
 def extract_text(pages: DataFrame, trees: Trees | None = None) -> DataFrame:

@@ -33,6 +33,23 @@ def test_article_text(spark):
     assert html_text.extract_text(frame.limit(0)).count() == 0
 
 
+def test_articles_without_marks_and_comments_inside_articles(spark):
+    articles = [f"<h1>Title {i}</h1>" + f"<p>{WORDS * (i % 7 + 1)}</p>" * (i % 4 + 1) for i in range(200)]
+    marked = [(i, "u", page(i, body)) for i, body in enumerate(articles)]
+    comments = f"<div class='comments'><div><p>I was there, {WORDS * 3}</p></div></div>"
+    text = f"Title 9 {WORDS * 3}{WORDS * 3}".strip()
+    plain = page(9, articles[9]).replace("article>", "div>")
+    odd = [(900, plain), (901, page(9, articles[9] + comments)), (902, plain.replace("p>", "div>")),
+           (903, page(9, f"<header><h1>Title 9</h1></header><p>{WORDS * 3}</p><p>{WORDS * 3}</p>")),
+           (904, plain.replace("<p>", "<br>").replace("</p>", "")),
+           (905, page(9, articles[9]).replace("article>", "b>"))]
+    for rows in (marked, []):  # without marked pages there is nothing to learn from
+        frame = spark.createDataFrame([*rows, *((i, "u", html) for i, html in odd if rows or "article>" not in html)],
+                                      "page_id long, url string, html string")
+        found = {r.page_id: r.text for r in html_text.extract_text(frame).where("page_id >= 900").collect()}
+        assert found == dict.fromkeys(found, text) and len(found) >= 4
+
+
 def test_no_kept_block_lies_in_a_dropped_one():
     nodes = html_text.read_blocks("<div><p>aaaa<div><p>bbbbbbbbb</div></div><div><p>cc</div>")
     for odds in product((-1.0, 2.0), repeat=len(nodes)):
