@@ -30,8 +30,10 @@ SAMPLE_PAGES = 1500
 BATCH_PAGES = 64
 
 #: Elements that hold no text to read.
-SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "title",
+SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "head", "title",
           "form", "button", "select", "textarea", "input", "label", "option"}
+#: Elements that a page's head may hold; anything else ends a head that is still open.
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that start a block of text of their own.
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt",
@@ -87,7 +89,13 @@ class _Builder(HTMLParser):
         self.nodes, self.node, self.open = [self.root], self.root, []
         self.silent, self.anchors = 0, 0
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag == "br":
             self._text("\n")
         if tag in VOID:
@@ -123,6 +131,8 @@ class _Builder(HTMLParser):
                 return  # an inline end tag does not close the block around it
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.silent:
             self._text(data)
 

@@ -50,6 +50,16 @@ def test_articles_without_marks_and_comments_inside_articles(spark):
         assert found == dict.fromkeys(found, text) and len(found) >= 4
 
 
+def test_open_heads_and_formulas_hide_no_text():
+    def text(html):
+        nodes = html_text.read_blocks(html)
+        return html_text.joined_text(nodes, html_text.np.ones(len(nodes), bool))
+    head = "<html><head><meta charset=utf-8><title>x</title><style>p{}</style>"
+    for body in ("<body><p>one</p>two", "<p>one</p>two", "<span>one</span> two", "one<p>two"):
+        assert text(head + body) == text(f"{head}</head>{body}") == "one two"
+    assert text("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.<svg><text>no</text></svg>") == "So x=1 holds."
+
+
 def test_no_kept_block_lies_in_a_dropped_one():
     nodes = html_text.read_blocks("<div><p>aaaa<div><p>bbbbbbbbb</div></div><div><p>cc</div>")
     for odds in product((-1.0, 2.0), repeat=len(nodes)):
