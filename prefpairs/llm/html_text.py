@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prefpairs.llm.sampling import sample_distinct
+
 #: Pages that the trees are fitted to, at most about this many.
 SAMPLE_PAGES = 1500
 #: Pages whose blocks are scored together.
@@ -396,7 +398,7 @@ UNTRAINED = Trees(0.0, np.array([[11, 9, 9], [3, 3, 3]]), np.array([[0.5, 0.5, 0
 
 
 def fit_article_trees(pages: DataFrame) -> Trees:
-    """Fits the trees to a hashed sample of about SAMPLE_PAGES of the pages that mark their article."""
+    """Fits the trees to about SAMPLE_PAGES distinct pages that mark their article."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for html in batch["html"]:
@@ -405,9 +407,7 @@ def fit_article_trees(pages: DataFrame) -> Trees:
                     yield pd.DataFrame({"x": [x.tobytes()], "y": [y.tobytes()]})
 
     marked = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[\\s/>]"))
-    chance = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) / float(1 << 30)
-    sample = marked.where(chance < SAMPLE_PAGES / max(marked.count(), 1)).mapInPandas(rows, "x binary, y binary")
-    found = sample.toPandas()
+    found = sample_distinct(marked, SAMPLE_PAGES).mapInPandas(rows, "x binary, y binary").toPandas()
     if found.empty:
         return UNTRAINED
     return boost(np.frombuffer(b"".join(found["x"])).reshape(-1, 13), np.frombuffer(b"".join(found["y"])))

@@ -19,9 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prefpairs.llm.sampling import sample_distinct
+
 DIMENSIONS = 4096
 CENTROIDS = 4
-#: Texts of each language that the centroids are fitted to, at most about this many.
+#: Distinct texts of each language that the centroids are fitted to, at most about this many.
 SAMPLE_TEXTS = 400
 #: Characters whose sequences are counted together.
 BATCH_CHARS = 1 << 19
@@ -102,8 +104,8 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Fits the model to the columns ``text`` and ``lang``; rows that lack either are ignored.
 
-    Document frequencies cover all rows.  The centroids are fitted to a hashed
-    sample of about SAMPLE_TEXTS texts per language.
+    Document frequencies cover all rows.  The centroids are fitted to a
+    sample of about SAMPLE_TEXTS distinct texts per language, and at least one.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
 
@@ -126,9 +128,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     for slot, n in counted:
         by_slot[slot] = n
     idf = (np.log((1 + by_slot[-1]) / (1 + by_slot[:-1])) + 1).astype(np.float32)
-    rates = rows.groupBy("lang").agg((F.lit(float(SAMPLE_TEXTS)) / F.count(F.lit(1))).alias("rate"))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.join(F.broadcast(rates), "lang").where(chance < F.col("rate")).select("text", "lang")
+    sample = sample_distinct(rows, SAMPLE_TEXTS, "lang")
     by_language: dict[str, list[np.ndarray]] = {}
     for lang, counts in sorted(sample.mapInPandas(features, "lang string, counts binary").collect()):
         by_language.setdefault(lang, []).append(np.frombuffer(counts, np.float32))

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from prefpairs.llm import language, mixing, quality
+from prefpairs.llm import language, mixing, quality, sampling
 
 DOCS = "doc_id long, text string, source string, lang string"
 
@@ -97,6 +97,20 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     assert found[4].rejected and found[4].lang_pred in model.languages
 
 
+def test_a_language_of_copies_is_known(spark):
+    words = {"en": "the island is quiet until evening", "fi": "saari on hiljainen iltaan asti"}
+    copies = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit(words["fi"] + " "), F.col("id") % 3).alias("text"), F.lit("fi").alias("lang"))
+    docs = copies.union(spark.range(50).select("id", F.concat(F.lit(words["en"] + " "), "id"), F.lit("en")))
+    sample = sampling.sample_distinct(docs.select("text", "lang"), 400, "lang").groupBy("lang").count().collect()
+    assert dict(sample) == {"fi": 3, "en": 50}
+    few = sampling.sample_distinct(docs.select("text", "lang"), 0, "lang").collect()
+    assert sorted(r.lang for r in few) == ["en", "fi"]
+    model = language.fit_languages(docs)
+    asked = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(words.values())], DOCS)
+    assert {r.doc_id: r.lang_pred for r in language.identify_languages(asked, model).collect()} == {0: "en", 1: "fi"}
+
+
 def test_no_language_is_known_without_labels(spark):
     docs = spark.createDataFrame([(1, "some words", None, None)], DOCS)
     rows = language.identify_languages(docs, language.fit_languages(docs)).collect()
