@@ -50,13 +50,15 @@ def fit_importance(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, floa
     """``(log ratio of each bucket, share of good documents)``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 is good); rows without either
-    are ignored.  The raw model counts every document.  The target model counts
-    good documents among LABELLED_DOCS labelled ones, chosen by a hash.
+    are ignored.  The share is that of all labelled documents.  The raw model
+    counts every document.  The target model counts good documents among
+    LABELLED_DOCS labelled ones, chosen by a hash.
     """
     known = labels.where("doc_id is not null and quality is not null").select(
         F.col("doc_id").alias("_id"), (F.col("quality") == 1).alias("good"))
-    sample = known.orderBy(F.xxhash64("_id"), "good").limit(LABELLED_DOCS).groupBy("_id").agg(F.min("good").alias("good"))
-    share = sample.agg(F.avg(F.col("good").cast("double"))).first()[0]
+    labelled = known.groupBy("_id").agg(F.min("good").alias("good"))
+    sample = labelled.orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_DOCS)
+    share = labelled.agg(F.avg(F.col("good").cast("double"))).first()[0]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)

@@ -39,6 +39,13 @@ def test_without_labels_every_document_stays(spark):
     assert quality.resample(docs.limit(0), labels).count() == 0
 
 
+def test_all_labels_set_the_share_of_good_documents(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LABELLED_DOCS", 10)
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 1000 < 737).cast("int").alias("quality"))
+    assert quality.fit_importance(docs, labels.union(labels))[1] == pytest.approx(0.737)
+
+
 @pytest.mark.parametrize("k", [1, 2, 500, 999, 1000])
 def test_kth_largest(spark, k):
     values = spark.range(1000).select((F.floor(F.col("id") / 3) * 0.1).alias("v"))
