@@ -79,11 +79,27 @@ def _exchange(acc: Column, x: Column) -> Column:
     )
 
 
+def number_copies(items: DataFrame) -> DataFrame:
+    """``items`` with a ``key`` of its own for each row; rows that shared one are numbered.
+
+    The rows of a key are counted within each part of the table (the upper bits
+    of ``row``) before the parts are added up, so no task numbers all rows of a
+    frequent key.  The set of keys does not depend on the parts.
+    """
+    items = items.withColumn("part", F.shiftright("row", 33))
+    before = F.sum("here").over(Window.partitionBy("key").orderBy("part")) - F.col("here")
+    parts = items.groupBy("key", "part").agg(F.count(F.lit(1)).alias("here")).select("key", "part", before.alias("before"))
+    nth = F.row_number().over(Window.partitionBy("key", "part").orderBy("row")) - 1
+    number = F.col("before") + F.col("nth")
+    return items.withColumn("nth", nth).join(parts, ["key", "part"]).withColumn(
+        "key", F.when(number == 0, F.col("key")).otherwise(F.xxhash64("key", number))).drop("part", "nth", "before")
+
+
 def pivotal_round(items: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``(row, up)``: whether each fraction ``p`` is rounded up.
 
-    ``items`` has ``row`` (unique), ``key`` (a hash that seeds the row's random
-    choices), ``source``, ``n`` (rows of the source at most), ``size`` above 0 and
+    ``items`` has ``row`` (unique), ``key`` (a unique hash that seeds the row's
+    random choices), ``source``, ``n`` (rows of the source at most), ``size`` above 0 and
     ``p`` between 0 and 1.
     """
     largest = items.agg(F.max("n")).first()[0] or 0
@@ -117,14 +133,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
     """
     rows, _ = materialize(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+                    F.xxhash64("doc_id", "source", "text").alias("key"),
                     F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")),
         "mixing", "rows")
     targets, _ = materialize(source_targets(rows, weights, max_copies), "mixing", "targets")
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     planned = rows.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).withColumn(
         "whole", F.floor(wanted + 1e-12)).withColumn("p", F.greatest(wanted - F.col("whole"), F.lit(0.0)))
-    ups = pivotal_round(planned.where("size > 0 and p > 0").select(
-        F.xxhash64("doc_id").alias("key"), "row", "source", "n", "size", "p"))
+    ups = pivotal_round(number_copies(planned.where("size > 0 and p > 0").select(
+        "key", "row", "source", "n", "size", "p")))
     copies = F.col("whole") + F.coalesce(F.col("up").cast("int"), F.lit(0))
     return planned.join(ups, "row", "left").select(
         "doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prefpairs.llm import language, mixing, quality, sampling
+from prefpairs.tables import materialize
 
 DOCS = "doc_id long, text string, source string, lang string"
 
@@ -92,6 +93,25 @@ def test_mix_meets_its_targets(spark):
     assert {r.doc_id: r["count"] for r in mixed} == {r.doc_id: r.copies for r in rows if r.copies}
 
 
+def test_documents_without_an_id_are_mixed_in_small_groups(spark, monkeypatch):
+    levels = []
+
+    def watched(frame, *parts):
+        stored = materialize(frame, *parts)
+        levels.extend([stored[0]] if parts[-1] == "level" else [])
+        return stored
+
+    monkeypatch.setattr(mixing, "materialize", watched)
+    docs = spark.range(6000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("same words").alias("text"),
+                                    F.when(F.col("id") < 3000, "a").otherwise("b").alias("source"))
+    taken = [mixing.mix_sources(docs.repartition(n)).groupBy("source_size", "target", "copies").count().collect() for n in (3, 5)]
+    assert sorted(taken[0]) == sorted(taken[1]) and sum(r["count"] for r in taken[0]) == 6000
+    assert max(level.agg(F.max(F.size("s.done"))).first()[0] for level in levels) < 3 * mixing.GROUP_ROWS
+    items = docs.select(F.monotonically_increasing_id().alias("row"), F.lit(7).cast("long").alias("key"))
+    assert mixing.number_copies(items.repartition(3).withColumn("row", F.monotonically_increasing_id())).select(
+        "key").distinct().count() == 6000
+
+
 def test_languages_of_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(os.path.join(sf_mid, "documents.parquet"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
