@@ -16,12 +16,14 @@ from prefpairs.llm import (
     html_text,
     language,
     mixing,
+    periodic,
     quality,
     shingle_join,
     token_counts,
+    vector_codes,
     vectors,
 )
-from prefpairs.tables import read_table
+from prefpairs.tables import materialize, read_table
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -80,3 +82,28 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.count_tokens(read_table(spark, root, "documents"), PIECE_MODEL)
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """The passages of each document that repeat themselves, the longest of them, and digests of all and of the rest.
+
+    Among equally long runs the one that starts first counts.
+    """
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], r["period"])))
+    return periodic.periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        "longest.length", "longest.period", F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(line, lambda text: F.concat(text, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every usable embedding in hex, its error and that of all vectors with its label."""
+    codes, books = vector_codes.encode_vectors(read_table(spark, root, "embeddings"))
+    codes, _ = materialize(codes, "vectors", "codes")
+    by_label, _ = materialize(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "vectors", "labels")
+    by_label = by_label.withColumnRenamed("label", "of")
+    code = F.array_join(F.transform("entries", lambda e: F.lower(F.lpad(F.hex(e), 2, "0"))), "")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
