@@ -16,6 +16,7 @@ from prefpairs.llm import (
     html_text,
     language,
     mixing,
+    passages,
     periodic,
     quality,
     shingle_join,
@@ -84,6 +85,12 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.count_tokens(read_table(spark, root, "documents"), PIECE_MODEL)
 
 
+def document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is a passage of 50 words or more that an earlier one has, and a digest of the rest."""
+    return passages.drop_repeated_passages(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_runs(docs: DataFrame) -> DataFrame:
     """The passages of each document that repeat themselves, the longest of them, and digests of all and of the rest.
 
