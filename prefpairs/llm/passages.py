@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -31,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prefpairs.llm.periodic import WordNumbers
 from prefpairs.llm.wordhash import mix
 from prefpairs.tables import discard, materialize
 
@@ -75,79 +77,92 @@ class HashedText:
         self.total = np.zeros(self.n + 1, np.uint64)
         np.cumsum(np.fromiter(map(hashes.__getitem__, words), np.uint64, self.n) * power[: self.n], out=self.total[1:])
 
-    def runs(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        return mix((self.total[starts + lengths] - self.total[starts]) * self.inverse[starts])
+    def runs(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return mix((self.total[starts + lengths] - self.total[starts]) * self.inverse[starts]).view(np.int64)
 
+    def every_run(self, length: int) -> np.ndarray:
+        """The hashes of all runs of ``length`` words, by their first word."""
+        n = max(0, self.n - length + 1)
+        return mix((self.total[length: length + n] - self.total[:n]) * self.inverse[:n]).view(np.int64)
 
-def _first_least(values: np.ndarray, width: int) -> np.ndarray:
-    """For every run of ``width`` values, the place of its first least one."""
-    def least(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.where(values[b] < values[a], b, a)
 
-    place, reach = np.arange(len(values)), 1
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every run of ``width`` values."""
+    reach = 1
     while 2 * reach <= width:
-        place, reach = least(place[:-reach], place[reach:]), 2 * reach
+        values, reach = np.minimum(values[:-reach], values[reach:]), 2 * reach
     rest = width - reach
-    return least(place[: len(place) - rest], place[rest:]) if rest else place
+    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
 def contexts(text: HashedText, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(phrase, context, start, length)`` of the text's contexts: hashes of the phrase and of all words, and the place."""
     if text.n < words:
         return (np.zeros(0, np.int64),) * 4
-    phrases = text.runs(np.arange(text.n - PHRASE_WORDS + 1), PHRASE_WORDS)
-    chosen = _first_least(phrases, words - PHRASE_WORDS + 1)
-    start = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
-    length = np.diff(np.append(start, len(chosen))) + words - 1
-    return phrases[chosen[start]].view(np.int64), text.runs(start, length).view(np.int64), start, length
+    phrase = _least(text.every_run(PHRASE_WORDS), words - PHRASE_WORDS + 1)
+    start = np.flatnonzero(np.concatenate([[True], phrase[1:] != phrase[:-1]]))
+    length = np.diff(np.append(start, len(phrase))) + words - 1
+    return phrase[start], text.runs(start, length), start, length
+
+
+def _with_rows(batch: pd.DataFrame, columns: list[str], found: list[tuple[np.ndarray, ...]], names: list[str]) -> pd.DataFrame:
+    """The arrays in ``found``, one tuple for each row of ``batch``, as columns beside that row's ``columns``."""
+    rows = np.repeat(np.arange(len(batch)), [len(arrays[0]) for arrays in found])
+    out = {name: np.concatenate(arrays) for name, arrays in zip(names, zip(*found), strict=True)}
+    return pd.DataFrame(out | {c: batch[c].to_numpy()[rows] for c in columns})
 
 
 def _contexts_of(docs: DataFrame, words: int) -> DataFrame:
-    """``(phrase, context, bucket, doc, version, start, length)``"""
+    """``(phrase, context, start, length, bucket, doc, version)``"""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes, found = _WordHashes(), []
-            for doc, version, bucket, text in batch.itertuples(index=False):
-                phrase, context, start, length = contexts(HashedText(text, hashes), words)
-                if len(phrase):
-                    found.append(pd.DataFrame({"phrase": phrase, "context": context, "bucket": bucket, "doc": doc, "version": version,
-                                               "start": start, "length": length}))
-            if found:
-                yield pd.concat(found)
+            if len(batch):
+                hashes = _WordHashes()
+                yield _with_rows(batch, ["bucket", "doc", "version"], [contexts(HashedText(t, hashes), words) for t in batch["text"]],
+                                 ["phrase", "context", "start", "length"])
 
     return docs.select("doc", "version", "bucket", "text").mapInPandas(
-        find, "phrase long, context long, bucket long, doc long, version long, start int, length int")
+        find, "phrase long, context long, start int, length int, bucket long, doc long, version long")
 
 
 def _windows_of(docs: DataFrame, places: DataFrame, words: int) -> DataFrame:
-    """``(window, bucket, doc, version, start)`` for every window in ``places`` (doc, version, start, length)."""
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(window, start, bucket, doc, version)`` for every window in ``places`` (doc, version, start, length)."""
+    def hashed(text: bytes, starts: np.ndarray, lengths: np.ndarray, hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
+        every = HashedText(text, hashes).every_run(words)
+        edges = np.zeros(len(every) + 1, np.int64)
+        np.add.at(edges, starts, 1)
+        np.add.at(edges, starts + lengths - words + 1, -1)
+        wanted = np.flatnonzero(np.cumsum(edges[:-1]))
+        return every[wanted], wanted
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes = _WordHashes()
-            for doc, version, bucket, text, found in batch.itertuples(index=False):
-                starts = np.concatenate([np.arange(p["start"], p["start"] + p["length"] - words + 1) for p in found])
-                yield pd.DataFrame({"window": HashedText(text, hashes).runs(starts, words).view(np.int64), "bucket": bucket,
-                                    "doc": doc, "version": version, "start": starts})
+            if len(batch):
+                hashes = _WordHashes()
+                yield _with_rows(batch, ["bucket", "doc", "version"],
+                                 [hashed(*row, hashes) for row in zip(batch["text"], batch["starts"], batch["lengths"], strict=True)],
+                                 ["window", "start"])
 
     # A document's list is no longer than its text.
     of_doc = places.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "length")).alias("places"))
-    return docs.join(of_doc, ["doc", "version"]).select("doc", "version", "bucket", "text", "places").mapInPandas(
-        hashed, "window long, bucket long, doc long, version long, start int")
+    return docs.join(of_doc, ["doc", "version"]).select(
+        "doc", "version", "bucket", "text", F.col("places.start").alias("starts"), F.col("places.length").alias("lengths")).mapInPandas(
+        find, "window long, start int, bucket long, doc long, version long")
 
 
 def _recurring(docs: DataFrame, words: int) -> DataFrame:
-    """Passages that recur: ``(bucket, doc, version, start, length, first, single)``.
+    """Passages that recur: ``(bucket, doc, version, start, length, first, once)``.
 
     Each names one place in its bucket.  All its windows start in documents up
-    to ``first``.  ``single`` marks windows that were compared one by one.
+    to ``first``.  ``once`` marks those that have to be found at that place only.
     """
     spark = docs.sparkSession
     place = F.struct("doc", "version", "start", "length")
     in_bucket, _ = materialize(_contexts_of(docs, words).groupBy("phrase", "context", "bucket").agg(
-        F.min(place).alias("at"), F.max("doc").alias("last")), "passages", "in_bucket")
+        F.min(place).alias("at"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("places")), "passages", "in_bucket")
     known, known_path = materialize(in_bucket.groupBy("phrase", "context").agg(F.min("at").alias("at")), "passages", "contexts")
     whole = in_bucket.join(known.select("phrase", "context", F.col("at.doc").alias("first")), ["phrase", "context"]).where(
-        "first < last").select("bucket", "at.*", "first", F.lit(False).alias("single"))
+        "first < last").select("bucket", "at.*", "first", (F.col("places") == 1).alias("once"))
 
     several, several_path = materialize(known.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase"),
                                         "passages", "phrases")
@@ -156,60 +171,60 @@ def _recurring(docs: DataFrame, words: int) -> DataFrame:
     firsts, firsts_path = materialize(windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where(
         "first < last").select("window", "first"), "passages", "firsts")
     single = windows.join(firsts, "window").where("first < doc").select(
-        "bucket", "doc", "version", "start", F.lit(words).alias("length"), "first", F.lit(True).alias("single"))
+        "bucket", "doc", "version", "start", F.lit(words).alias("length"), "first", F.lit(True).alias("once"))
     found, _ = materialize(whole.unionByName(single), "passages", "recurring")
     for path in (known_path, several_path, windows_path, firsts_path):
         discard(spark, path)
     return found
 
 
-class _Spelling(dict):
-    """Spells every word of a bucket with as many letters, each position with letters of its own.
+def _spelt(words: list[bytes]) -> tuple[str, int]:
+    """The words with the same number of letters each, and that number.
 
-    So a phrase can only match whole words, and no node of an automaton has many children.
+    Each position in a word has letters of its own.  So a phrase can only match
+    whole words, and no node of an automaton has many children.
     """
-
-    def __init__(self, words: set[bytes]):
-        self.letters = 1
-        while 64 ** self.letters < len(words):
-            self.letters += 1
-        super().__init__((word, bytes(64 * i + (n >> 6 * i & 63) for i in range(self.letters)).decode("latin-1"))
-                         for n, word in enumerate(sorted(words)))
+    numbers = WordNumbers()
+    numbered = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+    letters = max(1, -(-len(numbers).bit_length() // 6))
+    return np.stack([i % 4 * 64 + (numbered >> 6 * i & 63) for i in range(letters)], 1).astype(np.uint8).tobytes().decode("latin-1"), letters
 
 
-def _phrases(places: pd.DataFrame) -> Iterator[tuple[int, int, int]]:
-    """``(start, end, first)`` of a text's passages; neighbouring single windows become one passage."""
-    whole = places[~places["single"]]
-    yield from zip(whole["start"], whole["start"] + whole["length"], whole["first"], strict=True)
-    single = places[places["single"]].sort_values("start")
-    for _, run in single.groupby((single["start"].diff() != 1).cumsum()):
-        yield run["start"].iloc[0], run["start"].iloc[-1] + run["length"].iloc[-1], run["first"].max()
+def _joined(passages: pd.DataFrame) -> pd.DataFrame:
+    """``(start, end, first)``: passages that occur once become one where they overlap or touch."""
+    once = passages[passages["once"]].sort_values("start")
+    if not len(once):
+        return passages[["start", "end", "first"]]
+    end = np.maximum.accumulate(once["end"].to_numpy())
+    new = np.flatnonzero(np.concatenate([[True], once["start"].to_numpy()[1:] > end[:-1]]))
+    joined = pd.DataFrame({"start": once["start"].to_numpy()[new], "end": np.maximum.reduceat(end, new),
+                           "first": np.maximum.reduceat(once["first"].to_numpy(), new)})
+    return pd.concat([passages.loc[~passages["once"], ["start", "end", "first"]], joined])
 
 
-def _locate(docs: pd.DataFrame, passages: pd.DataFrame) -> Iterator[np.ndarray]:
+def _locate(docs: pd.DataFrame, texts: list[list[bytes]], passages: pd.DataFrame) -> list[np.ndarray]:
     """For each document of a bucket, which of its words lie in a passage of an earlier document."""
-    texts = [(text or b"").split() for text in docs["text"]]
-    if not len(passages):
-        yield from (np.zeros(len(words), bool) for words in texts)
-        return
-    spelling = _Spelling(set().union(*texts))
-    spelt = ["".join(map(spelling.__getitem__, words)) for words in texts]
-    size = spelling.letters
-    automaton = ahocorasick.Automaton()
-    row_of = {place: i for i, place in enumerate(zip(docs["doc"], docs["version"], strict=True))}
-    for place, found in passages.groupby(["doc", "version"]):
-        text = spelt[row_of[place]]
-        for start, end, first in _phrases(found):
-            phrase = text[start * size: end * size]
+    between = b" "  # no word, so that no phrase goes from one text to the next
+    words = [word for text in texts for word in (*text, between)]
+    begin = np.cumsum([0] + [len(text) + 1 for text in texts])
+    edges = np.zeros(len(words) + 1, np.int64)
+    if len(passages):
+        spelt, size = _spelt(words)
+        at = passages.merge(docs[["doc", "version"]].assign(begin=begin[:-1]).drop_duplicates(["doc", "version"]), on=["doc", "version"])
+        at["start"] += at["begin"]
+        at["end"] = at["start"] + at["length"]
+        automaton = ahocorasick.Automaton()
+        for start, end, first in _joined(at).itertuples(index=False):
+            phrase = spelt[start * size: end * size]
             automaton.add_word(phrase, (min(first, automaton.get(phrase, (first,))[0]), end - start))
-    automaton.make_automaton()
-    for doc, words, text in zip(docs["doc"], texts, spelt, strict=True):
-        covered = np.zeros(len(words), bool)
-        for last, (first, length) in automaton.iter(text):
-            if first < doc:
-                end = (last + 1) // size
-                covered[end - length: end] = True
-        yield covered
+        automaton.make_automaton()
+        found = np.array([(last, first, length) for last, (first, length) in automaton.iter(spelt)], np.int64).reshape(-1, 3)
+        end = (found[:, 0] + 1) // size
+        earlier = found[:, 1] < docs["doc"].to_numpy()[np.searchsorted(begin, end, "right") - 1]
+        np.add.at(edges, (end - found[:, 2])[earlier], 1)
+        np.add.at(edges, end[earlier], -1)
+    covered = np.cumsum(edges[:-1]) > 0
+    return [covered[start: start + len(text)] for start, text in zip(begin, texts)]
 
 
 def drop_repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
@@ -232,11 +247,11 @@ def drop_repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
 
     def remove(documents: pd.DataFrame, passages: pd.DataFrame) -> pd.DataFrame:
         counts, gone, kept = [], [], []
-        for text, covered in zip(documents["text"], _locate(documents, passages), strict=True):
-            counts.append(len(covered))
+        texts = [(text or b"").split() for text in documents["text"]]
+        for text, covered in zip(texts, _locate(documents, texts, passages), strict=True):
+            counts.append(len(text))
             gone.append(int(covered.sum()))
-            left = [w for w, c in zip((text or b"").split(), covered.tolist(), strict=True) if not c]
-            kept.append(b" ".join(left).decode("utf-8", "replace"))
+            kept.append(b" ".join(compress(text, ~covered) if gone[-1] else text).decode("utf-8", "replace"))
         return pd.DataFrame({"doc": documents["doc"], "n_words": counts, "n_removed": gone, "kept": kept})
 
     recurring = _recurring(rows, words)

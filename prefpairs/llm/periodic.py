@@ -198,7 +198,7 @@ def _without_repeats(words: list[bytes], runs: list[tuple[int, int, int]]) -> by
     return b" ".join([w for w, gone in zip(words, dropped.tolist(), strict=True) if not gone])
 
 
-class _Numbers(dict):
+class WordNumbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
     def __missing__(self, word: bytes) -> int:
@@ -208,7 +208,7 @@ class _Numbers(dict):
 
 def _searched(texts: Iterator[list[bytes]]) -> Iterator[tuple[list[tuple[int, int, int]], bytes]]:
     def results(batch):
-        numbers = _Numbers()
+        numbers = WordNumbers()
         found = find_runs([np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in batch])
         return ((runs, _without_repeats(words, runs)) for words, runs in zip(batch, found, strict=True))
 
