@@ -87,17 +87,20 @@ def build_pairs_from_lines(spark: SparkSession, root: str, day: str = "20240306"
 
 def write_pairs_from_text(spark: SparkSession, log_roots: dict[str, str], blacklist: str, out_root: str, day: str,
                           on_malformed: str = "fail", before: int = SLOTS_BEFORE, after: int = SLOTS_AFTER,
-                          num_files: int | None = None) -> str:
-    """Job A from logs stored as tab-delimited text; replaces ``<out_root>/dt=<day>`` and returns its path.
+                          num_files: int | None = None) -> DataFrame:
+    """Job A from logs stored as tab-delimited text; replaces ``<out_root>/dt=<day>`` and returns the pairs.
 
     ``log_roots`` names the folder of the ``click``, ``detail``, ``web`` and
-    ``app`` log, each with a folder ``dt=<day>``; ``blacklist`` is a text file or
-    folder.  ``before`` and ``after`` bound the slots that count as neighbours.
+    ``app`` log, each with a folder ``dt=<day>``; a log without that folder had no
+    rows on the day.  ``blacklist`` is a text file or folder.  ``before`` and
+    ``after`` bound the slots that count as neighbours.
     """
     _require_day(day)
     logs = _stored_logs(lambda layout: loglines.read_log_text(spark, log_roots[layout.source], day, layout, on_malformed))
-    pairs = build_pairs(logs, loglines.read_blacklist_text(spark, blacklist), before, after)
-    return write_pairs_day(pairs, out_root, day, num_files)
+    built = build_pairs(logs, loglines.read_blacklist_text(spark, blacklist), before, after)
+    pairs, _ = materialize(built.select(*PAIR_COLUMNS), "pairs")
+    write_pairs_day(pairs, out_root, day, num_files)
+    return pairs
 
 
 def build_and_clean_pairs(spark: SparkSession, root: str, day: str = "20240306") -> DataFrame:

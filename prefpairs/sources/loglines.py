@@ -16,6 +16,7 @@ from prefpairs.functions import text as T
 from prefpairs.sources.layouts import LAYOUTS, LOG_DELIMITER, Layout
 
 MALFORMED_MODES = ("fail", "drop")
+from prefpairs.tables import path_exists
 
 
 FIELDS = "_fields"
@@ -111,10 +112,12 @@ def parse_blacklist(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def read_log_text(spark, root: str, day: str, layout: Layout, on_malformed: str = "fail") -> DataFrame:
     """Typed rows of one day of a tab-delimited log stored as text under ``<root>/dt=<day>``.
 
-    Only that day's folder is opened.  Columns are the layout's, plus ``dt``.
+    Only that day's folder is opened; without one the day has no rows.  Columns
+    are the layout's, plus ``dt``.
     """
-    lines = spark.read.text(f"{root.rstrip('/')}/dt={day}").select(F.col("value").alias("line"), F.lit(day).alias("dt"))
-    return parse_lines(lines, layout, on_malformed)
+    path = f"{root.rstrip('/')}/dt={day}"
+    text = spark.read.text(path) if path_exists(spark, path) else spark.createDataFrame([], "value string")
+    return parse_lines(text.select(F.col("value").alias("line"), F.lit(day).alias("dt")), layout, on_malformed)
 
 
 def read_blacklist_text(spark, path: str) -> DataFrame:

@@ -66,6 +66,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the complete outputs in ``path``: folders that hold Spark's ``_SUCCESS`` marker."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [entry.getPath() for entry in fs.listStatus(hpath) if entry.isDirectory()]
+    return sorted(p.getName() for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     shared_dir(spark)
@@ -94,6 +105,6 @@ def discard(spark: SparkSession, path: str) -> None:
 
 __all__ = [
     "APP_SHOW_LOG", "BLACKLIST_LINES", "CLICK_LOG", "DETAIL_SHOW_LOG", "PAIR_LINES",
-    "RAW_LOG_LINES", "VISIT_LOG", "WEB_SHOW_LOG", "discard", "ensure_checkpoint_dir", "fresh_dir",
+    "RAW_LOG_LINES", "VISIT_LOG", "WEB_SHOW_LOG", "discard", "ensure_checkpoint_dir", "folders_in", "fresh_dir",
     "materialize", "path_exists", "read_table", "shared_dir",
 ]

@@ -111,6 +111,17 @@ def test_merge_blacklist_is_the_same_for_any_split_and_rerun(spark, sf_mid, scra
     assert again == one
 
 
+def test_blacklists_of_two_days_add_up(spark, scratch_dir):
+    # Made-up lines of two days; one user is on both lists.
+    days = {"monday": ["spam\tu1", "spam\tu2"], "tuesday": ["bot\tu2", "bot\tu3", "bot\tu3"]}
+    table = f"{scratch_dir}/table"
+    for day, lines in days.items():
+        spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(f"{scratch_dir}/{day}/blacklist_lines.parquet")
+    for day, batches in (("monday", 1), ("tuesday", 2), ("monday", 3), ("tuesday", 1)):
+        merged = tables.merge_blacklist(spark, f"{scratch_dir}/{day}", table, batches)
+    assert {tuple(r) for r in merged.collect()} == {("u1", 1), ("u2", 2), ("u3", 2)}
+
+
 def test_upsert_rerun_leaves_table_unchanged(spark, sf_mid, scratch_dir):
     table = os.path.join(scratch_dir, "traffic")
     first = Counter(tuple(r) for r in traffic.upsert_qid_traffic(spark, sf_mid, table_root=table).collect())

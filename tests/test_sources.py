@@ -104,3 +104,7 @@ def test_text_day_readers(spark, scratch_dir):
     with open(bl, "w") as fh:
         fh.write("spam\tu1\nbad\n")
     assert [r["uid"] for r in loglines.read_blacklist_text(spark, bl).collect()] == ["u1"]
+
+
+def test_a_log_without_the_day_has_no_rows(spark, scratch_dir):
+    assert loglines.read_log_text(spark, scratch_dir, "20240306", DETAIL, "fail").count() == 0

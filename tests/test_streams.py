@@ -8,7 +8,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from prefpairs.plans import logs, tables
-from prefpairs.streaming import clicks, pairs, traffic
+from prefpairs.sources.increments import Increments
+from prefpairs.streaming import clicks, history, pairs, traffic, trending
 from tests.oracle import duck_bag
 
 TRAFFIC_SQL = """
@@ -75,3 +76,53 @@ def test_blacklist_batches_with_equal_lines_both_count(spark, scratch_dir):
     for batch in ("monday", "tuesday", "monday"):  # Monday's batch was stopped and runs again after Tuesday's
         tables.merge_blacklist_batch(lines, table, batch)
     assert bag(tables.read_blacklist_table(spark, table)) == {("u1", 2): 1, ("u2", 2): 1}
+
+
+def test_trending_lists_are_corrected_by_late_clicks(spark, sf_mid, scratch_dir):
+    log = spark.read.parquet(os.path.join(sf_mid, "click_log.parquet"))
+    for part in range(3):
+        arrive(log, f"{scratch_dir}/in", part)
+        result = trending.trending_items_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/work")
+    assert bag(result) == duck_bag(sf_mid, trending.TRENDING_ITEMS_SQL)
+
+
+def test_reading_history_survives_restarts_and_compaction(spark, sf_mid, scratch_dir):
+    log = spark.read.parquet(os.path.join(sf_mid, "click_log.parquet"))
+    for part in range(3):
+        arrive(log.repartition(4), f"{scratch_dir}/in", part)
+        history.start_user_history(spark, f"{scratch_dir}/in", f"{scratch_dir}/table", f"{scratch_dir}/progress", files_per_trigger=1,
+                                   compact_after=5).awaitTermination()
+    assert bag(history.history_table(spark, f"{scratch_dir}/table").read()) == duck_bag(sf_mid, history.USER_HISTORY_SQL)
+
+
+def totals(rows):
+    return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+
+def test_a_stop_during_compaction_loses_nothing(spark, scratch_dir):
+    class Stopped(Exception):
+        pass
+
+    def stop(rows):
+        raise Stopped
+
+    def batch(i):
+        return spark.createDataFrame([(i % 3, 1)], "k int, n long")
+
+    root = f"{scratch_dir}/table"
+    for i in range(4):
+        Increments(spark, root, "k int, n long", totals, compact_after=5).put(batch(i), i)
+    try:
+        Increments(spark, root, "k int, n long", totals, compact_after=5, arrange=stop).put(batch(4), 4)
+    except Stopped:
+        pass
+    # Some files of a snapshot are there, but it is not complete.
+    batch(0).write.parquet(f"{root}/_snapshots/upto=4")
+    os.remove(f"{root}/_snapshots/upto=4/_SUCCESS")
+    table = Increments(spark, root, "k int, n long", totals, compact_after=5)
+    assert bag(table.read()) == {(0, 2): 1, (1, 2): 1, (2, 1): 1}
+    table.put(batch(4), 4)  # the stopped batch runs again
+    for i in range(5, 17):
+        table.put(batch(i), i)
+    assert bag(table.read()) == {(0, 6): 1, (1, 6): 1, (2, 5): 1}
+    assert len({os.path.dirname(f) for f in table._stored()[0].inputFiles()}) <= 5
