@@ -295,7 +295,36 @@ def similar_groups(docs: DataFrame, rule: Similarity) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _linkable(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """``(doc_id, text)`` without documents that have too many shingles of their own to link with any other.
+
+    Only shingles with small hashes are counted, a few more than a linked set
+    may have alone.  What is left out of the count can only keep a document, so
+    no link is lost, and a document without near copies still rarely stays.
+    """
+    share = 1.25 * (rule.den - rule.num) / rule.den
+    limit = np.uint64(int(share * (1 << 64)))
+
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [(len(s), s[: np.searchsorted(s, limit)]) for s in shingle_sets(batch["text"], rule.words)]
+            if sets:
+                lengths = [len(s) for _, s in sets]
+                yield pd.DataFrame({"shingle": np.concatenate([s for _, s in sets]).view(np.int64),
+                                    "row": np.repeat(batch["row"].to_numpy(), lengths), "n": np.repeat([n for n, _ in sets], lengths)})
+
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    alone = rows.select("row", "text").mapInPandas(sample, "shingle long, row long, n int").groupBy("shingle").agg(
+        F.min("row").alias("row"), F.max("row").alias("other"), F.max("n").alias("n")).where("row = other")
+    apart, _ = materialize(
+        alone.groupBy("row").agg(F.count(F.lit(1)).alias("single"), F.max("n").alias("n")).where(
+            F.col("n") - F.col("single") < _needed(F.col("n"), F.ceil(F.col("n") * rule.num / rule.den), rule)).select("row"),
+        "shingles", "apart")
+    return materialize(rows.join(apart, "row", "left_anti").select("doc_id", "text"), "shingles", "linkable")[0]
+
+
 def drop_similar(docs: DataFrame, rule: Similarity) -> DataFrame:
     """The rows of ``docs`` without those that link, directly or not, to a document with a smaller doc_id."""
-    gone = similar_groups(docs, rule).where("component_id <> doc_id").select("doc_id").distinct()
+    groups = similar_groups(_linkable(docs, rule), rule)
+    gone, _ = materialize(groups.where("component_id <> doc_id").select("doc_id").distinct(), "shingles", "gone")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
