@@ -11,12 +11,14 @@ conversation.
 A conversation may be larger than one task can hold.  The log is cut into
 parts of bounded size in conversation order.  For a conversation that crosses
 parts, each part first reports the cheapest cost from every role at its start to
-every role at its end; joining these small tables fixes the roles at the cuts.
+every role at its end.  Adding these up gives the costs with which each part
+starts.  With them every part repeats the search that one task would do, so the
+roles do not depend on where the log was cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import pandas as pd
@@ -27,8 +29,9 @@ from prefpairs.tables import materialize
 
 ROLES = ("user", "assistant", "system")
 START = "start"
-#: Costs of a repair.  A missing or unknown role has nothing to lose by a change.
-CHANGE, MERGE, INSERT, NAME = 2.0, 1.0, 1.5, 0.5
+#: Costs of a repair.  Changing a known role costs more than the two merges it can save, so that
+#: several turns of one speaker stay theirs.  A missing or unknown role has nothing to lose by a change.
+CHANGE, MERGE, INSERT, NAME = 2.5, 1.0, 1.5, 0.5
 #: Follows at no cost, and follows after an empty user or assistant turn.
 LEGAL = {(START, "system"), (START, "user"), ("system", "user"), ("user", "assistant"), ("assistant", "user")}
 FILLED = {(START, "assistant"): "user", ("system", "assistant"): "user"}
@@ -45,23 +48,24 @@ def step_cost(before: str, role: str, logged: str | None) -> float:
     return change + INSERT if (before, role) in FILLED else float("inf")
 
 
-def cheapest_roles(logged: list[str | None], before: str = START, last: str | None = None) -> tuple[float, list[str]]:
-    """The cheapest legal roles of successive turns, and their cost.
+def cheapest_roles(logged: list[str | None], start: dict[str, float] | None = None,
+                   last: str | None = None) -> tuple[float, list[str]]:
+    """The cheapest legal roles from the turn before the first one on, and their cost.
 
-    ``before`` is the role ahead of the first turn, ``last`` the role that the
-    last turn must get.  Of equal costs the first in the order of ROLES wins.
+    ``start`` has the cost of each role ahead of the first turn, ``last`` is the
+    role that the last turn must get.  From the last turn back, the first in the
+    order of ROLES wins among equal costs.
     """
-    costs, back = {before: 0.0}, []
+    costs, back = start or {START: 0.0}, []
     for role in logged:
         best = {to: min((cost + step_cost(of, to, role), i, of) for i, (of, cost) in enumerate(costs.items()))
                 for to in ROLES}
         back.append({to: of for to, (_, _, of) in best.items()})
         costs = {to: cost for to, (cost, _, _) in best.items()}
-    end = last or min(costs, key=costs.get)
-    roles = [end]
-    for of in reversed(back[1:]):
+    roles = [last or min(costs, key=costs.get)]
+    for of in reversed(back):
         roles.append(of[roles[-1]])
-    return costs[end], roles[::-1]
+    return costs[roles[0]], roles[::-1]
 
 
 def render(before: str, role: str, text: str | None, final: bool) -> str:
@@ -80,38 +84,50 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[list]:
         yield list(turns)
 
 
-def _cuts(placed: DataFrame) -> dict[tuple, tuple[str, str, bool]]:
-    """For each part of a conversation that crosses parts: the role before it, its last role, whether it ends there.
+def _reports(crossing: DataFrame, report: Callable[[list, str, str], tuple], befores: tuple[str, ...], of: str) -> list[tuple]:
+    """``(conv_id, part, before, last, report)`` for each part of a conversation and each pair of roles, in order."""
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for turns in _segments(batches):
+            yield pd.DataFrame([(turns[0].conv_id, turns[0].part, before, last, report(turns, before, last))
+                                for before in befores for last in ROLES], columns=["conv_id", "part", "before", "last", "report"])
+
+    rows = _in_order(crossing).mapInPandas(collect, f"conv_id string, part int, before string, last string, report {of}").collect()
+    return sorted(map(tuple, rows), key=lambda r: (str(r[0]), r[1]))
+
+
+def _cuts(placed: DataFrame) -> dict[tuple, tuple[dict[str, float], str, bool]]:
+    """For each part of a conversation that crosses parts: the costs at its start, its last role, whether it ends there.
 
     At most one conversation crosses from a part to the next, so this holds no
     more than two entries for each part.
     """
-    crossing = placed.groupBy("conv_id").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b").select(
+    ids = placed.groupBy("conv_id").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b").select(
         F.col("conv_id").alias("id"))
+    crossing = placed.join(F.broadcast(ids), F.col("conv_id").eqNullSafe(F.col("id")), "left_semi")
 
-    def costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for turns in _segments(batches):
-            logged = [t.role for t in turns]
-            yield pd.DataFrame([(turns[0].conv_id, turns[0].part, before, last, cheapest_roles(logged, before, last)[0])
-                                for before in (START, *ROLES) for last in ROLES],
-                               columns=["conv_id", "part", "before", "last", "cost"])
-
-    rows = _in_order(placed.join(F.broadcast(crossing), F.col("conv_id").eqNullSafe(F.col("id")), "left_semi")).mapInPandas(
-        costs, "conv_id string, part int, before string, last string, cost double").collect()
-    found: dict[tuple, tuple[str, str, bool]] = {}
-    for conv_id, mine in groupby(sorted(rows, key=lambda r: (str(r.conv_id), r.part)), key=lambda r: r.conv_id):
-        best, path = {START: 0.0}, []
-        for part, table in groupby(mine, key=lambda r: r.part):
-            options = list(table)
-            step = {to: min((best[r.before] + r.cost, r.before) for r in options if r.last == to and r.before in best)
-                    for to in ROLES}
-            path.append((part, {to: of for to, (_, of) in step.items()}))
-            best = {to: cost for to, (cost, _) in step.items()}
-        last, final = min(best, key=best.get), True
-        for part, back in reversed(path):
-            found[conv_id, part] = back[last], last, final
-            last, final = back[last], False
-    return found
+    def cost(turns: list, before: str, last: str) -> float:
+        return cheapest_roles([t.role for t in turns], {before: 0.0}, last)[0]
+
+    starts: dict[tuple, dict[str, float]] = {}
+    ends: dict[str | None, str] = {}
+    for conv_id, mine in groupby(_reports(crossing, cost, (START, *ROLES), "double"), key=lambda r: r[0]):
+        costs = {START: 0.0}
+        for part, table in groupby(mine, key=lambda r: r[1]):
+            starts[conv_id, part] = costs
+            found = {(before, last): more for _, _, before, last, more in table}
+            costs = {to: min(so_far + found[of, to] for of, so_far in costs.items()) for to in ROLES}
+        ends[conv_id] = min(costs, key=costs.get)
+
+    def role_before(turns: list, _: str, last: str) -> str:
+        return cheapest_roles([t.role for t in turns], starts[turns[0].conv_id, turns[0].part], last)[1][0]
+
+    cuts: dict[tuple, tuple[dict[str, float], str, bool]] = {}
+    for conv_id, mine in groupby(_reports(crossing, role_before, (START,), "string"), key=lambda r: r[0]):
+        last, final = ends[conv_id], True
+        for part, table in groupby(reversed(list(mine)), key=lambda r: r[1]):
+            cuts[conv_id, part] = starts[conv_id, part], last, final
+            last, final = {to: before for _, _, _, to, before in table}[last], False
+    return cuts
 
 
 def _in_order(placed: DataFrame) -> DataFrame:
@@ -139,8 +155,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     def repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for segment in _segments(batches):
-            before, last, final = cuts.get((segment[0].conv_id, segment[0].part), (START, None, True))
-            _, roles = cheapest_roles([t.role for t in segment], before, last)
+            start, last, final = cuts.get((segment[0].conv_id, segment[0].part), (None, None, True))
+            _, (before, *roles) = cheapest_roles([t.role for t in segment], start, last)
             for i, (t, role) in enumerate(zip(segment, roles, strict=True)):
                 ends = final and i == len(segment) - 1
                 out.append((t.conv_id, t.turn, t.position, t.role, role, render(before, role, t.text, ends)))

@@ -71,7 +71,7 @@ def test_cheapest_roles_equal_brute_force():
     logged = [None, "assistant", "assistant", "system", "user", "user", "tool"]
     def cost(roles):
         return sum(chat.step_cost(b, r, x) for b, r, x in zip([chat.START, *roles], roles, logged, strict=False))
-    found, roles = chat.cheapest_roles(logged)
+    found, (_, *roles) = chat.cheapest_roles(logged)
     assert found == cost(roles) == min(map(cost, product(chat.ROLES, repeat=len(logged))))
 
 
@@ -98,6 +98,24 @@ def test_a_conversation_may_cross_parts(spark):
     assert cost == chat.cheapest_roles([r.logged_role for r in rows])[0]
 
 
+def test_roles_do_not_depend_on_partitions(spark):
+    """One conversation repeats a speaker for 400 turns, the other holds many equally cheap repairs."""
+    logged = ["user"] * 400 + [("tool", "user", None, "assistant", "assistant")[i * i % 7 % 5] for i in range(400)]
+    turns = spark.createDataFrame([(i // 400, i, role, "x", None) for i, role in enumerate(logged)], TURNS)
+    want = [role for i in (0, 400) for role in chat.cheapest_roles(logged[i: i + 400])[1][1:]]
+    assert want[:400] == logged[:400]
+    keys = {"spark.sql.shuffle.partitions": None, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in keys}
+    try:
+        for partitions in (1, 4, 7):
+            for key, value in keys.items():
+                spark.conf.set(key, value or partitions)
+            assert [r.role for r in sorted(chat.format_chats(turns).collect(), key=lambda r: r.turn)] == want
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_stages_keep_the_columns_and_end_in_token_ids(spark, sf_small, scratch_dir):
     docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
     columns, sizes = docs.columns, [docs.count()]
