@@ -50,3 +50,15 @@ def with_last_mark(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     known = F.when(group_key == F.col("_of"), F.col("_carried"))
     return marked.withColumn("_here", here).join(carried, "part").withColumn(name, F.greatest("_here", known)).drop(
         "_mark", "_here", "_of", "_carried")
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+    """Adds ``name``, which counts the rows in the order of ``order`` from ``start`` on, without gaps.
+
+    ``order`` must tell all rows apart.
+    """
+    parts, _ = materialize(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "ordered")
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = parts.groupBy("part").agg(F.count(F.lit(1)).alias("_size")).select("part", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+    return parts.join(offsets, "part").withColumn(name, place + F.col("_before") + start).drop("part", "_before")
