@@ -107,5 +107,6 @@ def exact_duplicates(docs: DataFrame, payload: list[str] | None = None) -> DataF
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    others = [c for c in docs.columns if c != "doc_id"]
-    return exact_duplicates(docs, others).where("kept").select(*docs.columns)
+    # The columns travel as one, so that none clashes with those of the result.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("all_columns"))
+    return exact_duplicates(rows, ["all_columns"]).where("kept").select("all_columns.*")

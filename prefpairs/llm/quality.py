@@ -73,7 +73,7 @@ def fit_importance(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, floa
         yield pd.DataFrame({"bucket": range(BUCKETS), "raw": raw, "target": target})
 
     # The sample has at most LABELLED_DOCS rows of two short columns.
-    marked = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_id"), "left").select(
+    marked = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id"), "left").select(
         "text", F.coalesce("good", F.lit(False)).alias("good"))
     counts = np.zeros((BUCKETS, 2))
     for bucket, raw, target in marked.mapInPandas(count, "bucket int, raw bigint, target bigint").groupBy("bucket").agg(
@@ -83,16 +83,16 @@ def fit_importance(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, floa
     return np.log(smooth[:, 1] / smooth[:, 0]), 1.0 if share is None else float(share)
 
 
-def importance_scores(docs: DataFrame, log_ratio: np.ndarray) -> DataFrame:
-    """The rows of ``docs`` with ``log_weight``, the log importance of the whole text (near 0 if empty)."""
+def importance_scores(docs: DataFrame, log_ratio: np.ndarray, name: str = "log_weight") -> DataFrame:
+    """The rows of ``docs`` with the log importance of the whole text (near 0 if empty) as ``name``."""
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             weights = [np.add.reduceat(log_ratio[buckets], bounds[:-1]) / np.maximum(np.diff(bounds) / PASSAGE, 1)
                        for buckets, bounds in map(ngram_buckets, text_batches(batch["text"]))]
-            yield batch.assign(log_weight=np.concatenate(weights) if weights else np.zeros(0))
+            yield batch.assign(**{name: np.concatenate(weights) if weights else np.zeros(0)})
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInPandas(score, f"{columns}, log_weight double")
+    return docs.mapInPandas(score, f"{columns}, `{name}` double")
 
 
 def gumbel(key: Column) -> Column:
@@ -143,8 +143,11 @@ def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`resample` draws, with all their columns."""
     log_ratio, share = fit_importance(docs, labels)
-    key = F.col("log_weight") + gumbel(F.struct("doc_id"))
-    keys, _ = materialize(importance_scores(docs.select("doc_id", "text"), log_ratio).select(key.alias("key")),
+    weight = "log_weight"
+    while weight in map(str.lower, docs.columns):
+        weight += "_"
+    key = F.col(weight) + gumbel(F.struct("doc_id"))
+    keys, _ = materialize(importance_scores(docs.select("doc_id", "text"), log_ratio, weight).select(key.alias("key")),
                           "quality", "keys")
     border = kth_largest(keys, "key", round(share * keys.count()))
-    return importance_scores(docs, log_ratio).where(key >= border).select(*docs.columns)
+    return importance_scores(docs, log_ratio, weight).where(key >= border).select(*docs.columns)
