@@ -6,7 +6,7 @@ shuffled by word.  There each distinct word is encoded a single time for the
 whole corpus.  Its ids travel back to the blocks that hold it, which put every
 text together again in the order of its words.
 
-A word here is a run of characters with the blanks before it.  The split
+A word here is a run of characters with the white space before it.  The split
 pattern never joins characters across the start of such a run, so the ids of a
 text are those of its words in order.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -36,21 +37,17 @@ ROW_CHARS = 1_000_000
 #: Texts that a task holds unpacked at a time.
 SLICE_ROWS = 256
 
-#: Lists that the words of a block are dealt to, by a hash of the word.
+#: Lists that the words are dealt to by their hash: so many, and one more for each block.
 WORD_LISTS = 64
 
-#: White space other than blanks and line feeds, as any of the regex engines sees it.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-_WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: White space as the split pattern's regex engine sees it.  Python's own class also has U+001C to U+001F.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 def words_of(text: str) -> list[str]:
-    """Cuts a text where no token can cross.  Joined, the words are the text.
-
-    Next to other white space the split pattern looks at more than one
-    character, so such a text is one word.
-    """
-    return _WORDS.findall(text) if not _OTHER_SPACE.search(text) else [text]
+    """Cuts a text before every run of white space, where no token can cross.  Joined, the words are the text."""
+    return _WORDS.findall(text)
 
 
 def _pack(strings: list[bytes]) -> bytes:
@@ -85,21 +82,24 @@ def _pack_texts(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.R
             start = end
 
 
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lists the distinct words of each block; the rows of a block follow each other."""
+def _list_words(batches: Iterator[pa.RecordBatch], n_lists: int) -> Iterator[pa.RecordBatch]:
+    """Lists the distinct words of each block; the rows of a block follow each other.
+
+    The more blocks a corpus has, the more lists share its words.  A list without words gives no row.
+    """
     rows = (row for batch in batches for row in zip(batch.column("block").to_pylist(), batch.column("texts"), strict=True))
     for block, packed in groupby(rows, key=lambda row: row[0]):
         words: set[str] = set()
         for _, texts in packed:
             for text in _unpack(texts.as_py()):
                 words.update(words_of(text.decode("utf-8", "surrogatepass")))
-        lists: list[list[bytes]] = [[] for _ in range(WORD_LISTS)]
+        lists: defaultdict[int, list[bytes]] = defaultdict(list)
         while words:
             data = words.pop().encode("utf-8", "surrogatepass")
-            lists[zlib.crc32(data) % WORD_LISTS].append(data)
+            lists[zlib.crc32(data) % n_lists].append(data)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([block] * WORD_LISTS, pa.int32()), pa.array(range(WORD_LISTS), pa.int32()),
-             pa.array([_pack(sorted(words)) for words in lists])], ["block", "part", "words"])
+            [pa.array([block] * len(lists), pa.int32()), pa.array(list(lists), pa.int32()),
+             pa.array([_pack(sorted(words)) for words in lists.values()], pa.binary())], ["block", "part", "words"])
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks: str, folder: str | None) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,8 @@ def encode_texts(docs: DataFrame, ranks: str, folder: str | None = None) -> Data
     blocks = chars // BLOCK_CHARS + 1
     packed = texts.mapInArrow(lambda it: _pack_texts(it, blocks),
                               f"block int, doc_ids array<{id_type}>, texts binary").repartition("block")
-    words = packed.sortWithinPartitions("block").mapInArrow(_list_words, "block int, part int, words binary").repartition("part").sortWithinPartitions(
+    words = packed.sortWithinPartitions("block").mapInArrow(
+        lambda it: _list_words(it, WORD_LISTS + blocks), "block int, part int, words binary").repartition("part").sortWithinPartitions(
         "part").mapInArrow(lambda it: _encode_words(it, ranks, folder), "block int, words binary, ids binary")
     encoded = packed.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         _join_texts, f"doc_id {id_type}, ids binary")

@@ -36,6 +36,19 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs):
         assert row.n_tokens * 4 == len(row.ids)
 
 
+def test_words_end_where_the_library_splits():
+    # Made-up texts of all kinds of white space, and of characters that only some engines take for it.
+    encode = vocabularies.byte_encoder(RANKS)
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()] + ["\u180e", "\u200b", "\ufeff"]
+    draw = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(draw.choice([*"ab'1!é", "'s", " ", "\t", draw.choice(spaces)]) for _ in range(draw.randrange(12)))
+        words = bpe.words_of(text)
+        assert "".join(words) == text
+        assert [i for word in words for i in encode(word)] == encode(text), ascii(text)
+    assert len(bpe.words_of("a\tb\r\nc\xa0d")) == 4
+
+
 def test_counts_equal_the_library(docs):
     import sentencepiece
 
@@ -61,4 +74,6 @@ def test_stored_counts_are_used_and_only_misses_are_added(spark, scratch_dir):
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     assert bpe.encode_texts(docs, RANKS).count() == 0
+    nothing = spark.createDataFrame([(1, None, None), (2, "", None)], DOCS)
+    assert {tuple(r) for r in bpe.encode_texts(nothing, RANKS).collect()} == {(1, 0, b""), (2, 0, b"")}
     assert token_counts.count_tokens(docs, PIECES).count() == 0
