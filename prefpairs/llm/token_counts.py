@@ -49,8 +49,9 @@ def count_tokens(docs: DataFrame, model: str, folder: str | None = None, cache:
                           F.unhex(F.sha2(text, 256)).alias("digest"))
     known = stored_counts(spark, cache, version)
     # One row stands for each missing text, so a text that many rows share is moved and encoded once.
+    # Tasks reduce their rows to one for each text before the shuffle, so no text's copies meet in one task.
     missing, _ = materialize(
-        digests.join(known, "digest", "left_anti").groupBy("digest").agg(F.min("doc_id").alias("id")),
+        digests.groupBy("digest").agg(F.min("doc_id").alias("id")).join(known, "digest", "left_anti"),
         "token_counts", "missing")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
