@@ -73,11 +73,14 @@ def chat_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """The language of every document; a quarter of the documents is held out from the model."""
+    """The language of every document, and whether its text lies far from all that is known of that language.
+
+    A quarter of the documents is held out from the model.
+    """
     docs = read_table(spark, root, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     model = language.fit_languages(docs.where(~held_out))
-    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
