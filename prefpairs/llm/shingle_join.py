@@ -37,6 +37,9 @@ from prefpairs.tables import materialize
 #: Reading an entry of an inverted list costs this much of writing a key.
 SCAN_COST = 0.02
 
+#: Documents whose shingles a task holds at a time.
+SLICE_ROWS = 1000
+
 
 def _size_classes() -> np.ndarray:
     """The least size of each class; a class reaches up to 1.5 times its least size."""
@@ -127,6 +130,10 @@ def heavy_boundary(sets_by_class: dict[int, int], rule: Similarity) -> int:
     return int(LOWS[min(range(1, len(LOWS) - 1), key=lambda border: (cost(border), border))])
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (batch.iloc[i: i + SLICE_ROWS] for batch in batches for i in range(0, len(batch), SLICE_ROWS))
+
+
 def _profiles(docs: DataFrame, rule: Similarity) -> DataFrame:
     """``(doc_id, n_shingles, set, size_class)``; ``set`` is null without shingles."""
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,7 +152,7 @@ def _meetings(docs: DataFrame, rule: Similarity, heavy_from: int) -> DataFrame:
     """``(key, set, n)`` of every key under which at least two different sets meet."""
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()  # copies within a task count once
-        for batch in batches:
+        for batch in _slices(batches):
             found: list[tuple[np.ndarray, int, int]] = []
             for shingles in shingle_sets(batch["text"], rule.words):
                 name = set_id(shingles) if len(shingles) else None
@@ -306,8 +313,8 @@ def _linkable(docs: DataFrame, rule: Similarity) -> DataFrame:
     limit = np.uint64(int(share * (1 << 64)))
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [(len(s), s[: np.searchsorted(s, limit)]) for s in shingle_sets(batch["text"], rule.words)]
+        for batch in _slices(batches):
+            sets = [(len(s), s[: np.searchsorted(s, limit)].copy()) for s in shingle_sets(batch["text"], rule.words)]
             if sets:
                 lengths = [len(s) for _, s in sets]
                 yield pd.DataFrame({"shingle": np.concatenate([s for _, s in sets]).view(np.int64),

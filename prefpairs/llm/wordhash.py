@@ -7,12 +7,13 @@ of a batch come from one running sum instead of a loop over words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-#: Texts are hashed together until they hold this many bytes.
-BATCH_BYTES = 1 << 20
+#: Texts are hashed together until they hold this many bytes, and longer ones in pieces of about that size.
+BATCH_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -32,6 +33,7 @@ def _byte_codes() -> np.ndarray:
 
 _CODES = _byte_codes()
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_GAP = re.compile(rb"[ \t-\r]")
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -60,18 +62,35 @@ def batches(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield batch
 
 
-def word_hashes(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, bounds)``: text i has the words ``hashes[bounds[i]:bounds[i + 1]]``."""
-    data = np.frombuffer(b" " + b" ".join(batch) + b" ", np.uint8)
+def _piece_hashes(piece: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and starts of the words in a piece that begins and ends with white space."""
+    data = np.frombuffer(piece, np.uint8)
     gap = _SPACE[data]
     edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
     power, inverse = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * power[: len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    return mix((total[ends] - total[starts]) * inverse[starts]), starts
+
+
+def word_hashes(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, bounds)``: text i has the words ``hashes[bounds[i]:bounds[i + 1]]``.
+
+    The hash of a word does not depend on its place, so a long text is cut at
+    white space and never needs the memory of all its bytes' hashes.
+    """
+    data = b" " + b" ".join(batch) + b" "
+    hashes, starts, lo = [], [], 0
+    while lo < len(data) - 1:
+        gap = _GAP.search(data, lo + BATCH_BYTES)
+        hi = gap.start() if gap else len(data) - 1
+        found, at = _piece_hashes(data[lo: hi + 1])
+        hashes.append(found)
+        starts.append(at + lo)
+        lo = hi
     text_starts = np.concatenate([[0], np.cumsum([len(x) + 1 for x in batch])])
-    return hashes, np.searchsorted(starts, text_starts)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts)
 
 
 def sequence_hashes(words: np.ndarray, k: int) -> np.ndarray:
