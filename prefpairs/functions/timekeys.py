@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86400
 TEN_MINUTES = 600
 
-# Text form of timestamps in reports.
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
-
 
 def day_text(epoch_seconds: Column) -> Column:
     """UTC calendar day of an epoch-second time, as ``yyyyMMdd`` text."""

@@ -3,11 +3,10 @@
 A pair (u, i, j) says user u preferred item i to item j.  The model scores
 ``x_uij = <w_u, h_i - h_j>`` and maximises ``sum log sigmoid(x_uij)`` minus an
 L2 penalty.  Training is full-batch gradient ascent: each epoch joins the
-pairs with the current factors, computes every pair's gradient with array
-expressions, and averages the gradients per user and per item with
-``posexplode`` and a grouped sum, so a heavy user or a popular item is
-reduced map-side.  Factors are written to the shared folder every epoch,
-which cuts the plan (and the optimizer's size estimate) between epochs.
+pairs with the current factors once, gives each pair's gradient to its user and
+its two items, and averages them with one sum for each vector component, so a
+heavy user or a popular item is reduced map-side.  All factors are written to
+the shared folder every epoch, which cuts the plan (and the optimizer's size estimate) between epochs.
 
 Recommendations score every item for every user, but in blocks: users and
 items are hashed into chunks, each (user chunk, item block) group is scored
@@ -49,20 +48,21 @@ def _scaled(a, s):
     return F.transform(a, lambda x: x * s)
 
 
-def _mean_gradients(grads: DataFrame, id_col: str) -> DataFrame:
-    """Average gradient vector per id, summed position by position."""
-    exploded = grads.select(id_col, F.posexplode("g").alias("k", "v"))
-    sums = exploded.groupBy(id_col, "k").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n"))
-    return sums.groupBy(id_col).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("k", (F.col("s") / F.col("n")).alias("m")))),
-                    lambda e: e["m"]).alias("g"))
+def _mean_gradients(pairs: DataFrame, factors: DataFrame, dim: int) -> DataFrame:
+    """``(kind, id, g)``: the average gradient of every user and item over its pairs."""
+    def vectors(kind: str, id_col: str, vec: str) -> DataFrame:
+        return factors.where(F.col("kind") == kind).select(F.col("id").alias(id_col), F.col("vec").alias(vec))
 
-
-def _apply(factors: DataFrame, grads: DataFrame, id_col: str, lr: float, reg: float) -> DataFrame:
-    joined = factors.join(grads, id_col, "left")
-    step = F.zip_with(F.col("vec"), F.coalesce(F.col("g"), F.col("vec")),
-                      lambda w, g: w + F.lit(lr) * (F.when(F.col("g").isNull(), 0.0).otherwise(g) - F.lit(reg) * w))
-    return joined.select(id_col, step.alias("vec"))
+    joined = pairs.join(vectors("user", "uid", "wu"), "uid").join(vectors("item", "pos_item", "hi"), "pos_item").join(
+        vectors("item", "neg_item", "hj"), "neg_item").withColumn("d", _minus(F.col("hi"), F.col("hj")))
+    # d/dx log sigmoid(x) = sigmoid(-x)
+    scored = joined.withColumn("c", F.lit(1.0) / (F.lit(1.0) + F.exp(_dot(F.col("wu"), F.col("d")))))
+    grads = scored.select(F.inline(F.array(
+        F.struct(F.lit("user").alias("kind"), F.col("uid").alias("id"), _scaled(F.col("d"), F.col("c")).alias("g")),
+        F.struct(F.lit("item").alias("kind"), F.col("pos_item").alias("id"), _scaled(F.col("wu"), F.col("c")).alias("g")),
+        F.struct(F.lit("item").alias("kind"), F.col("neg_item").alias("id"), _scaled(F.col("wu"), -F.col("c")).alias("g")))))
+    return grads.groupBy("kind", "id").agg(
+        F.array(*[F.sum(F.col("g")[k]) / F.count(F.lit(1)) for k in range(dim)]).alias("g"))
 
 
 def train_bpr(pairs: DataFrame, dim: int = 16, epochs: int = 15, lr: float = 0.5, reg: float = 0.01,
@@ -70,33 +70,24 @@ def train_bpr(pairs: DataFrame, dim: int = 16, epochs: int = 15, lr: float = 0.5
     """User factors ``(uid, vec)`` and item factors ``(item, vec)`` from ``(uid, pos_item, neg_item)``."""
     spark = pairs.sparkSession
     pairs, pairs_path = materialize(pairs.select("uid", "pos_item", "neg_item"), "bpr", "pairs")
-    users, users_path = materialize(_init_vectors(pairs.select("uid").distinct(), "uid", dim, seed, 0.1),
-                                    "bpr", "users")
-    items_ids = pairs.select(F.col("pos_item").alias("item")).union(pairs.select(F.col("neg_item").alias("item")))
-    items, items_path = materialize(_init_vectors(items_ids.distinct(), "item", dim, seed + 1, 0.1),
-                                    "bpr", "items")
+    users = pairs.select(F.col("uid").alias("id")).distinct()
+    items = pairs.select(F.col("pos_item").alias("id")).union(pairs.select(F.col("neg_item").alias("id"))).distinct()
+    factors, path = materialize(
+        _init_vectors(users, "id", dim, seed, 0.1).select(F.lit("user").alias("kind"), "id", "vec").union(
+            _init_vectors(items, "id", dim, seed + 1, 0.1).select(F.lit("item").alias("kind"), "id", "vec")),
+        "bpr", "factors")
+    step = F.zip_with("vec", F.coalesce("g", F.array_repeat(F.lit(0.0), dim)),
+                      lambda w, g: w + F.lit(lr) * (g - F.lit(reg) * w))
     for _ in range(epochs):
-        u = users.withColumnRenamed("vec", "wu")
-        i = items.select(F.col("item").alias("pos_item"), F.col("vec").alias("hi"))
-        j = items.select(F.col("item").alias("neg_item"), F.col("vec").alias("hj"))
-        scored = pairs.join(u, "uid").join(i, "pos_item").join(j, "neg_item")
-        diff = _minus(F.col("hi"), F.col("hj"))
-        # d/dx log sigmoid(x) = sigmoid(-x)
-        coef = F.lit(1.0) / (F.lit(1.0) + F.exp(_dot(F.col("wu"), diff)))
-        scored = scored.select("uid", "pos_item", "neg_item", "wu", diff.alias("d"), coef.alias("c"))
-        user_grads = scored.select("uid", _scaled(F.col("d"), F.col("c")).alias("g"))
-        pos_grads = scored.select(F.col("pos_item").alias("item"), _scaled(F.col("wu"), F.col("c")).alias("g"))
-        neg_grads = scored.select(F.col("neg_item").alias("item"), _scaled(F.col("wu"), -F.col("c")).alias("g"))
-        new_users, new_users_path = materialize(
-            _apply(users, _mean_gradients(user_grads, "uid"), "uid", lr, reg), "bpr", "users")
-        new_items, new_items_path = materialize(
-            _apply(items, _mean_gradients(pos_grads.unionByName(neg_grads), "item"), "item", lr, reg),
-            "bpr", "items")
-        discard(spark, users_path)
-        discard(spark, items_path)
-        users, users_path, items, items_path = new_users, new_users_path, new_items, new_items_path
+        grads = _mean_gradients(pairs, factors, dim)
+        moved, moved_path = materialize(
+            factors.join(grads, ["kind", "id"], "left").select("kind", "id", step.alias("vec")), "bpr", "factors")
+        discard(spark, path)
+        factors, path = moved, moved_path
     discard(spark, pairs_path)
-    return users, items
+    # Read apart, so that callers can join users with items.
+    return (spark.read.parquet(path).where("kind = 'user'").select(F.col("id").alias("uid"), "vec"),
+            spark.read.parquet(path).where("kind = 'item'").select(F.col("id").alias("item"), "vec"))
 
 
 def pair_scores(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def edge_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """
     spark = edges.sparkSession
     one_way = edges.select(F.col(a).alias("n"), F.col(b).alias("m")).where("n <> m")
-    links, _ = materialize(one_way.union(one_way.select("m", "n")).distinct(), "components", "links")
+    links, links_path = materialize(one_way.union(one_way.select("m", "n")).distinct(), "components", "links")
     labels, labels_path = materialize(
         links.groupBy("n").agg(F.min("m").alias("m")).select("n", F.least("n", "m").alias("c")),
         "components", "labels")
@@ -37,6 +37,8 @@ def edge_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         step = labels.join(heard, "n").select("n", "c", F.least("c", "h").alias("h"))
         low, low_path = materialize(step.groupBy("c").agg(F.min("h").alias("low")), "components", "low")
         if low.where("low < c").limit(1).count() == 0:
+            for path in (links_path, heard_path, low_path):
+                discard(spark, path)
             return labels.select(F.col("n").alias("node"), F.col("c").alias("component"))
         lowered = labels.join(low, "c").select("n", F.col("low").alias("c"))
         owners = lowered.select(F.col("n").alias("c"), F.col("c").alias("owner_c"))
@@ -65,5 +67,6 @@ def connected_components(edges: DataFrame, node: str = "uid", link: str = "ip")
 
 def component_sizes(components: DataFrame, node: str = "uid") -> DataFrame:
     """Adds ``size``, the number of nodes in each node's component."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    components, _ = materialize(components, "components", "placed")
+    sizes, _ = materialize(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "components", "sizes")
     return components.join(sizes, "component").select(node, "component", "size")

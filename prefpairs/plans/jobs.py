@@ -13,8 +13,6 @@ Output folders default to a folder under ``spark.checkpoint.dir``; pass
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from prefpairs.operators.neighbours import SLOTS_AFTER, SLOTS_BEFORE
 from prefpairs.operators.shows import default_channel
 from prefpairs.plans.logs import PREPARED_CLICKS_SQL, Logs, build_pairs, load_blacklist, load_logs
 from prefpairs.sources import loglines
-from prefpairs.sources.layouts import APP, CLICK, DETAIL, WEB, Layout
+from prefpairs.sources.layouts import APP, CLICK, DETAIL, WEB
 from prefpairs.sources.pairfiles import (append_pairs_day as append_day, as_stored, day_path, days_between,
                                          lookback_days, parse_pair_lines, read_pair_files, write_pairs_day)
 from prefpairs.tables import (BLACKLIST_LINES, PAIR_LINES, RAW_LOG_LINES, discard, ensure_checkpoint_dir, fresh_dir,
@@ -59,17 +57,14 @@ def build_pairs_day(spark: SparkSession, root: str, day: str = "20240306", out_r
 def parsed_logs_of_day(spark: SparkSession, root: str, day: str, on_malformed: str = "drop") -> Logs:
     """The four logs of ``day`` parsed from the raw tab-delimited lines.
 
-    Pairing reads each log several times, so every log is parsed once, into the
-    shared folder.  In ``fail`` mode a malformed line stops the job there,
-    before any join runs.
+    Pairing reads each log several times, so one pass over the lines parses all
+    logs into the shared folder, with files of its own for each log.  In ``fail``
+    mode a malformed line stops the job there, before any join runs.
     """
     raw = read_table(spark, root, RAW_LOG_LINES).where(F.col("dt") == day)
-    return _stored_logs(lambda layout: loglines.parse_lines(
-        loglines.raw_lines_of(raw, layout.source), layout, on_malformed))
-
-
-def _stored_logs(parse: Callable[[Layout], DataFrame]) -> Logs:
-    click, detail, web, app = (materialize(parse(layout), "logs", layout.source)[0] for layout in (CLICK, DETAIL, WEB, APP))
+    rows, _ = materialize(loglines.parse_all_sources(raw, on_malformed), "logs", partition_by="source")
+    click, detail, web, app = (rows.where(F.col("source") == layout.source).select(*layout.columns, "dt")
+                               for layout in (CLICK, DETAIL, WEB, APP))
     return Logs(click, detail, default_channel(web), default_channel(app))
 
 
@@ -96,7 +91,10 @@ def write_pairs_from_text(spark: SparkSession, log_roots: dict[str, str], blackl
     ``after`` bound the slots that count as neighbours.
     """
     _require_day(day)
-    logs = _stored_logs(lambda layout: loglines.read_log_text(spark, log_roots[layout.source], day, layout, on_malformed))
+    click, detail, web, app = (
+        materialize(loglines.read_log_text(spark, log_roots[layout.source], day, layout, on_malformed), "logs", layout.source)[0]
+        for layout in (CLICK, DETAIL, WEB, APP))
+    logs = Logs(click, detail, default_channel(web), default_channel(app))
     built = build_pairs(logs, loglines.read_blacklist_text(spark, blacklist), before, after)
     pairs, _ = materialize(built.select(*PAIR_COLUMNS), "pairs")
     write_pairs_day(pairs, out_root, day, num_files)

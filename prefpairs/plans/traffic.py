@@ -3,17 +3,23 @@ ten-minute rollups, daily totals, and keeping a reporting table current."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefpairs.operators.enrich import add_time_keys, clean_identifiers
 from prefpairs.sources.jdbc import publish_table
 from prefpairs.operators.traffic import daily_totals, traffic_rollup, visit_keys
-from prefpairs.tables import VISIT_LOG, fresh_dir, path_exists, read_table
+from prefpairs.tables import VISIT_LOG, discard, fresh_dir, path_exists, read_table
 
 WEB_ROLLUP_COLUMNS = ["dt", "log_time", "qid", "pv", "uv", "ip", "incr_pv", "incr_uv", "incr_ip"]
-WEB_ROLLUP_SCHEMA = ("log_time bigint, qid string, pv bigint, uv bigint, ip bigint, "
-                     "incr_pv bigint, incr_uv bigint, incr_ip bigint, dt int")
+WEB_DAY_SCHEMA = ("log_time bigint, qid string, pv bigint, uv bigint, ip bigint, "
+                  "incr_pv bigint, incr_uv bigint, incr_ip bigint")
+WEB_ROLLUP_SCHEMA = WEB_DAY_SCHEMA + ", dt int"
+
+#: A day's figures are written by so many tasks at most.
+FILES_PER_DAY = 4
 
 
 def visits(spark: SparkSession, root: str) -> DataFrame:
@@ -67,28 +73,31 @@ def event_days(spark: SparkSession, root: str) -> list[str]:
     return sorted(r["d"] for r in rows)
 
 
-def stage_web_rollup_day(spark: SparkSession, root: str, day: str, table_root: str) -> str:
-    """Computes the web rollup of one event day into ``<table_root>/staging/dt=<day>``.
+def stage_web_rollup(spark: SparkSession, root: str, days: list[str], table_root: str) -> str:
+    """Computes the web rollup of the event ``days`` into a new staging folder, one ``dt=<day>`` folder for each.
 
-    Only views whose time text starts with the day are read; the prefix
-    filter reaches the Parquet scan.
+    One pass reads the views of all days.  The bounds on the time text reach the
+    Parquet scan.
     """
-    day_visits = visits(spark, root).where(F.col("log_time").startswith(day))
-    rows = web_rollup(day_visits).where(F.col("dt") == int(day))
-    path = f"{table_root}/staging/dt={day}"
-    rows.drop("dt").write.mode("overwrite").parquet(path)
+    inside = visits(spark, root).where((F.col("log_time") >= min(days)) & (F.substring("log_time", 1, 8) <= max(days)))
+    rows = web_rollup(inside).where(F.col("dt").isin([int(day) for day in days]))
+    path = f"{table_root}/staging/{uuid.uuid4().hex}"
+    rows.repartition("dt", F.pmod(F.xxhash64("qid"), F.lit(FILES_PER_DAY))).write.partitionBy("dt").parquet(path)
     return path
 
 
-def merge_staged_day(spark: SparkSession, table_root: str, day: str) -> None:
-    """Merges a staged day into ``<table_root>/main`` by key.
+def merge_staged_days(spark: SparkSession, staged: str, table_root: str, days: list[str]) -> None:
+    """Merges staged ``days`` into ``<table_root>/main`` by key.
 
-    The staged rows are every key of that day, so the merge replaces the
-    day's keys, inserts new ones, deletes keys no longer produced, and leaves
-    other days untouched: the day's folder of the main table is replaced.
+    The staged rows are every key of their days, so the merge replaces those
+    days' folders in the main table: it renews known keys, inserts new ones, deletes
+    keys no longer produced, and leaves other days untouched.
     """
-    staged = spark.read.parquet(f"{table_root}/staging/dt={day}")
-    staged.write.mode("overwrite").parquet(f"{table_root}/main/dt={day}")
+    for day in days:
+        path = f"{staged}/dt={day}"
+        rows = spark.read.schema(WEB_DAY_SCHEMA).parquet(path) if path_exists(spark, path) else (
+            spark.createDataFrame([], WEB_DAY_SCHEMA))
+        rows.write.mode("overwrite").parquet(f"{table_root}/main/dt={day}")
 
 
 def read_main_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -100,17 +109,19 @@ def read_main_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 def upsert_qid_traffic(spark: SparkSession, root: str, table_root: str | None = None,
                        days: list[str] | None = None) -> DataFrame:
-    """Keeps a ten-minute web traffic table current, one event day per run.
+    """Keeps a ten-minute web traffic table current for the event ``days`` (default: all).
 
-    Each run stages the day's rows and merges them into the main table by
-    key.  Rerunning a day leaves the table unchanged.  Returns the main table.
+    Each run stages the figures of its days and merges them into the main table
+    by key.  Rerunning a day leaves the table unchanged.  Returns the main table.
     Pass the table's folder as ``table_root``; without it a new table is
     started, so that days from other inputs never mix in.
     """
     table_root = table_root or fresh_dir(spark, "prefpairs", "qid_traffic")
-    for day in days if days is not None else event_days(spark, root):
-        stage_web_rollup_day(spark, root, day, table_root)
-        merge_staged_day(spark, table_root, day)
+    days = days if days is not None else event_days(spark, root)
+    if days:
+        staged = stage_web_rollup(spark, root, days, table_root)
+        merge_staged_days(spark, staged, table_root, days)
+        discard(spark, staged)
     return read_main_table(spark, table_root)
 
 

@@ -9,16 +9,16 @@ broken upstream export is noticed; ``"drop"`` skips such lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prefpairs.functions import text as T
 from prefpairs.sources.layouts import LAYOUTS, LOG_DELIMITER, Layout
-
-MALFORMED_MODES = ("fail", "drop")
 from prefpairs.tables import path_exists
 
-
+MALFORMED_MODES = ("fail", "drop")
 FIELDS = "_fields"
 
 
@@ -84,6 +84,37 @@ def parse_lines(lines: DataFrame, layout: Layout, on_malformed: str = "drop",
     return guarded.select(*[exprs[c].alias(c) for c in layout.columns], *keep)
 
 
+def parse_all_sources(lines: DataFrame, on_malformed: str = "drop", keep: tuple[str, ...] = ("dt",)) -> DataFrame:
+    """Typed rows of all logs from one pass over raw lines that name their ``source``.
+
+    Every line is split once and read by the layout of its source.  The result has
+    ``source``, the columns of all layouts (NULL where a log has no such column)
+    and ``keep``.  Lines of other sources give nothing.
+    """
+    fields = F.col(FIELDS)
+
+    def by_source(value: Callable[[Layout], Column | None]) -> Column:
+        out = F.lit(None)
+        for name, layout in LAYOUTS.items():
+            branch = value(layout)
+            out = out if branch is None else F.when(F.col("source") == name, branch).otherwise(out)
+        return out
+
+    def read(places: str, parse: Callable[[Column], Column]) -> dict[str, Column]:
+        names = dict.fromkeys(c for layout in LAYOUTS.values() for c in getattr(layout, places).values())
+        return {c: by_source(lambda layout: next(
+            (parse(T.field(fields, pos)) for pos, name in getattr(layout, places).items() if name == c), None)) for c in names}
+
+    numbers = read("longs", T.parse_long) | read("ints", T.parse_int)
+    texts = read("texts", lambda text: text)
+    typed = T.evaluate_once(with_fields(lines.where(F.col("source").isin(*LAYOUTS))), **numbers)
+    reason = F.when(F.size(fields) < by_source(lambda layout: F.lit(layout.min_fields)), F.lit("short")).when(
+        by_source(lambda layout: _any_null([F.col(c) for c in (*layout.longs.values(), *layout.ints.values())])),
+        F.lit("bad_number"))
+    return _guard(typed, reason, F.col("line"), on_malformed).select(
+        "source", *numbers, *[text.alias(name) for name, text in texts.items()], *keep)
+
+
 def _any_null(cols: list[Column]) -> Column:
     out = F.lit(False)
     for c in cols:

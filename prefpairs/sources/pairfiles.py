@@ -42,11 +42,6 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     )
 
 
-def well_formed_pairs(parsed: DataFrame) -> DataFrame:
-    """Parsed pairs that came from four-field lines with an integer ``show_ts``."""
-    return parsed.where(F.col("show_ts").isNotNull())
-
-
 def pair_text(pairs: DataFrame) -> DataFrame:
     """One ``value`` column per pair: the four fields joined by U+0001, NULL as ``null``."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in PAIR_COLUMNS]
@@ -121,8 +116,3 @@ def lookback_days(day: str, days_back: int = 7) -> list[str]:
     """``day`` and the ``days_back`` calendar days before it, oldest first."""
     end = parse_day(day)
     return days_between((end - timedelta(days=days_back)).strftime(DAY_FORMAT), day)
-
-
-def days_before(day: str) -> str:
-    """The day before ``day`` as ``yyyyMMdd``."""
-    return (parse_day(day) - timedelta(days=1)).strftime(DAY_FORMAT)

@@ -83,17 +83,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 
-def materialize(df: DataFrame, *parts: str) -> tuple[DataFrame, str]:
+def materialize(df: DataFrame, *parts: str, partition_by: str | None = None) -> tuple[DataFrame, str]:
     """Writes ``df`` as Parquet to a new folder under :func:`shared_dir` and reads it back.
 
     Iterative jobs use this instead of ``checkpoint()``: the plan restarts
     from files, and the optimizer's size estimate comes from the files, so
-    neither grows with the number of iterations.  Returns the frame and its folder.
+    neither grows with the number of iterations.  With ``partition_by``, filters on
+    that column open only the files they need.  Returns the frame and its folder.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "prefpairs", *parts)
-    df.write.parquet(path)
-    return spark.read.parquet(path), path
+    schema = df.schema  # an empty partitioned write leaves no file to read a schema from
+    writer = df.write if partition_by is None else df.write.partitionBy(partition_by)
+    writer.parquet(path)
+    return (spark.read.parquet(path) if partition_by is None else spark.read.schema(schema).parquet(path)), path
 
 
 def discard(spark: SparkSession, path: str) -> None:
@@ -103,8 +106,32 @@ def discard(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+class Workspace:
+    """Intermediate tables of one job, deleted together when its ``with`` block ends.
+
+    What the job returns must be written with :func:`materialize` instead,
+    because it is read after the block.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.name, self.paths = spark, name, []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for path in self.paths:
+            discard(self.spark, path)
+
+    def store(self, df: DataFrame, what: str) -> DataFrame:
+        """Writes ``df`` and reads it back."""
+        stored, path = materialize(df, self.name, what)
+        self.paths.append(path)
+        return stored
+
+
 __all__ = [
     "APP_SHOW_LOG", "BLACKLIST_LINES", "CLICK_LOG", "DETAIL_SHOW_LOG", "PAIR_LINES",
-    "RAW_LOG_LINES", "VISIT_LOG", "WEB_SHOW_LOG", "discard", "ensure_checkpoint_dir", "folders_in", "fresh_dir",
+    "RAW_LOG_LINES", "VISIT_LOG", "WEB_SHOW_LOG", "Workspace", "discard", "ensure_checkpoint_dir", "folders_in", "fresh_dir",
     "materialize", "path_exists", "read_table", "shared_dir",
 ]

@@ -131,6 +131,16 @@ def test_upsert_rerun_leaves_table_unchanged(spark, sf_mid, scratch_dir):
     assert first == Counter(tuple(r) for r in traffic.traffic_rollup_web(spark, sf_mid).collect())
 
 
+def test_upsert_clears_a_day_without_visits_and_keeps_others(spark, sf_small, scratch_dir):
+    table = f"{scratch_dir}/traffic"
+    first = traffic.upsert_qid_traffic(spark, sf_small, table_root=table).collect()
+    visits = traffic.visits(spark, sf_small).where("log_time not like '20240306%'")
+    visits.write.parquet(f"{scratch_dir}/later/visit_log.parquet")
+    after = traffic.upsert_qid_traffic(spark, f"{scratch_dir}/later", table_root=table, days=["20240306"]).collect()
+    assert Counter(after) == Counter(r for r in first if r["dt"] != 20240306)
+    assert len(after) < len(first)
+
+
 def test_sketch_counts_empty_strings_and_skips_nulls(spark):
     from prefpairs.functions.sketches import approx_distinct
 

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from prefpairs.sources import loglines, pairfiles
-from prefpairs.sources.layouts import CLICK, DETAIL, WEB
+from prefpairs.sources.layouts import CLICK, DETAIL, LAYOUTS, WEB
 
 PAIRS_SCHEMA = "uid string, pos_item string, neg_item string, show_ts bigint"
 
@@ -108,3 +108,18 @@ def test_text_day_readers(spark, scratch_dir):
 
 def test_a_log_without_the_day_has_no_rows(spark, scratch_dir):
     assert loglines.read_log_text(spark, scratch_dir, "20240306", DETAIL, "fail").count() == 0
+
+
+def test_one_pass_parses_every_log_like_its_own_reader(spark):
+    # Made-up lines: short ones, bad numbers, empty fields at the end and an unknown source.
+    lines = ["", "7", "\t".join("1 b u3 c 5 6 7 i8 9 10 11".split()), "\t".join("1 b u3 i 5 6 7 8 9 10".split()),
+             "1\tb\tu\td\tref\turl\t\t", "x\tb\tu\td\tref\turl", "\t".join("1 2 3 4 5 6 7 8 x 10 11 12".split())]
+    raw = spark.createDataFrame([(s, "20240306", line) for s in (*LAYOUTS, "other") for line in lines],
+                                "source string, dt string, line string")
+    together = loglines.parse_all_sources(raw)
+    for source, layout in LAYOUTS.items():
+        alone = loglines.parse_lines(loglines.raw_lines_of(raw, source), layout)
+        got = together.where(F.col("source") == source).select(*alone.columns)
+        assert got.dtypes == alone.dtypes
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, alone.collect())) != Counter()
+    assert together.where("source = 'other'").count() == 0
