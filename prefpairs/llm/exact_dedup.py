@@ -15,33 +15,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prefpairs.tables import materialize
+from prefpairs.tables import Workspace, materialize
 
 BLOCK_CHARS = 4096
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _named(items: DataFrame, keys: list[str], what: str) -> DataFrame:
+def _named(items: DataFrame, keys: list[str], work: Workspace) -> DataFrame:
     """The distinct values of ``keys``, sorted and numbered: each has an integer ``name`` of its own.
 
     Ranges of a hash deal the values to tasks, so that planning the sort samples
     short numbers instead of whole blocks.
     """
     ordered = items.select(*keys).distinct().repartitionByRange(F.xxhash64(*keys)).sortWithinPartitions(*keys)
-    return materialize(ordered.withColumn("name", F.monotonically_increasing_id()), "exact_dedup", what)[0]
+    return work.store(ordered.withColumn("name", F.monotonically_increasing_id()), "names")
 
 
-def block_names(texts: DataFrame, row: str, text: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def block_names(texts: DataFrame, row: str, text: str, work: Workspace, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``(row, level, name)``: rows agree in level and name exactly if their texts are equal.
 
-    ``row`` identifies a row of ``texts``; ``text`` must not be null.
+    ``row`` identifies a row of ``texts``; ``text`` must not be null.  The result
+    can be read until ``work`` is closed.
     """
     blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     blocks = F.when(F.length(text) == 0, F.array(F.lit(""))).otherwise(blocks)
     parts = texts.select(F.col(row).alias("row"), blocks.alias("b")).select(
         "row", (F.size("b") - 1).alias("last"), F.posexplode("b").alias("pos", "part"))
-    names = _named(parts, ["part"], "blocks")
-    current, _ = materialize(parts.join(names, "part").select("row", "last", "pos", "name"), "exact_dedup", "level")
+    names = _named(parts, ["part"], work)
+    current = work.store(parts.join(names, "part").select("row", "last", "pos", "name"), "level")
     level, finished = 0, []
     while True:
         finished.append(current.where("last = 0").select("row", F.lit(level).alias("level"), "name"))
@@ -51,10 +52,10 @@ def block_names(texts: DataFrame, row: str, text: str, block_chars: int = BLOCK_
         pairs = longer.groupBy("row", "last", F.floor(F.col("pos") / 2).alias("pos")).agg(
             F.max(F.when(F.col("pos") % 2 == 0, F.col("name"))).alias("left"),
             F.coalesce(F.max(F.when(F.col("pos") % 2 == 1, F.col("name"))), F.lit(-1)).alias("right"))
-        names = _named(pairs, ["left", "right"], "pairs")
-        current, _ = materialize(
+        names = _named(pairs, ["left", "right"], work)
+        current = work.store(
             pairs.join(names, ["left", "right"]).select(
-                "row", F.floor(F.col("last") / 2).alias("last"), "pos", "name"), "exact_dedup", "level")
+                "row", F.floor(F.col("last") / 2).alias("last"), "pos", "name"), "level")
         level += 1
     out = finished[0]
     for more in finished[1:]:
@@ -82,14 +83,14 @@ def exact_duplicates(docs: DataFrame, payload: list[str] | None = None) -> DataF
     texts = docs.select(
         "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("_chars"), normalised(F.col("text")).alias("_text"),
         F.struct(F.lit(0).alias("_"), *payload).alias("_payload")).withColumn("_print", F.xxhash64("_text"))
-    shared, _ = materialize(texts.groupBy("_print").count().where("count > 1").select("_print", F.lit(True).alias("_s")),
-                            "exact_dedup", "shared")
-    rows, _ = materialize(
-        texts.join(shared, "_print", "left").select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "_chars", "_payload",
-            F.sha2("_text", 256).alias("text_sha256"), F.when(F.col("_s"), F.col("_text")).alias("_text")),
-        "exact_dedup", "rows")
-    names, _ = materialize(block_names(rows.where("_text is not null"), "row", "_text"), "exact_dedup", "names")
+    with Workspace(docs.sparkSession, "exact_dedup") as work:
+        shared = work.store(texts.groupBy("_print").count().where("count > 1").select("_print", F.lit(True).alias("_s")), "shared")
+        rows, _ = materialize(
+            texts.join(shared, "_print", "left").select(
+                F.monotonically_increasing_id().alias("row"), "doc_id", "_chars", "_payload",
+                F.sha2("_text", 256).alias("text_sha256"), F.when(F.col("_s"), F.col("_text")).alias("_text")),
+            "exact_dedup", "rows")
+        names, _ = materialize(block_names(rows.where("_text is not null"), "row", "_text", work), "exact_dedup", "names")
     named = rows.drop("_text").join(names, "row")
     groups, _ = materialize(
         named.groupBy("level", "name").agg(

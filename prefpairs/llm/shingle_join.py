@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from prefpairs.llm.wordhash import mix, shingle_sets
 from prefpairs.operators.graph import edge_components
-from prefpairs.tables import materialize
+from prefpairs.tables import Workspace, materialize
 
 #: Reading an entry of an inverted list costs this much of writing a key.
 SCAN_COST = 0.02
@@ -232,7 +232,7 @@ def _needed(n: Column, other: Column, rule: Similarity) -> Column:
     return F.ceil((n + other) * rule.num / (rule.num + rule.den))
 
 
-def _rare_meetings(sets: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+def _rare_meetings(sets: DataFrame, texts: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
     """Pairs ``(a, b)`` of different groups that may link, by inverted lists of rare shingles.
 
     ``sets`` has ``set``, ``n`` and ``group``.  With the shingles of all sets in one
@@ -243,16 +243,16 @@ def _rare_meetings(sets: DataFrame, texts: DataFrame, rule: Similarity) -> DataF
     common = _shingles_of(texts.join(sets, "set"), rule).groupBy("shingle").agg(
         F.min("set").alias("set"), F.max("set").alias("other")).where("set = other").groupBy("set").agg(
         F.count(F.lit(1)).alias("single"))
-    able, _ = materialize(
+    able = work.store(
         sets.join(common, "set", "left").where(
             F.col("n") - F.coalesce("single", F.lit(0)) >= _needed(F.col("n"), F.ceil(F.col("n") * rule.num / rule.den), rule))
-        .select("set", "n", "group"), "shingles", "able")
-    shingles, _ = materialize(_shingles_of(texts.join(able, "set"), rule), "shingles", "shingles")
-    counts, _ = materialize(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")), "shingles", "counts")
+        .select("set", "n", "group"), "able")
+    shingles = work.store(_shingles_of(texts.join(able, "set"), rule), "shingles")
+    counts = work.store(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")), "counts")
     place = F.row_number().over(Window.partitionBy("set").orderBy("sets", "shingle"))
-    listed, _ = materialize(
+    listed = work.store(
         shingles.join(counts, "shingle").withColumn("place", place).where("sets > 1").join(able, "set").where(
-            F.col("place") <= F.col("n") - F.ceil(F.col("n") * rule.num / rule.den) + 1), "shingles", "listed")
+            F.col("place") <= F.col("n") - F.ceil(F.col("n") * rule.num / rule.den) + 1), "listed")
     a, b = listed.alias("a"), listed.alias("b")
     needed = _needed(F.col("a.n"), F.col("b.n"), rule)
     return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set") < F.col("b.set"))
@@ -270,39 +270,43 @@ def similar_groups(docs: DataFrame, rule: Similarity) -> DataFrame:
     has one shingle, its whole word sequence.  One without words (or with a null
     text) has none and links with nothing.  Repeated rows link with each other.
     """
-    profiles, _ = materialize(_profiles(docs, rule), "shingles", "profiles")
-    by_class = dict(profiles.where("set is not null").groupBy("size_class").agg(F.countDistinct("set")).collect())
-    meetings, _ = materialize(_meetings(docs, rule, heavy_boundary(by_class, rule)), "shingles", "meetings")
-    met, _ = materialize(meetings.groupBy("set").agg(F.count(F.lit(1)).alias("meetings")), "shingles", "met")
-    texts, _ = materialize(_texts_of(docs, profiles, met.select("set"), rule), "shingles", "texts")
-
-    hubs, _ = materialize(meetings.join(met, "set").groupBy("key").agg(
-        F.max(F.struct("meetings", "set")).alias("hub")), "shingles", "hubs")
-    # A common passage can bring any set to a key, so the hub that a set meets most often is the likely copy.
-    first = meetings.join(hubs, "key").where("hub.set <> set").groupBy(F.col("set").alias("a"), "hub").agg(
-        F.count(F.lit(1)).alias("shared")).groupBy("a").agg(F.max(F.struct("shared", "hub"))["hub"]["set"].alias("b"))
-    links, _ = materialize(_verified(first, texts, rule), "shingles", "links")
-    groups = edge_components(links)
-
-    grouped = meetings.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "group", F.coalesce("component", "set"))
-    open_keys, _ = materialize(grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where(
-        "g < h").select("key"), "shingles", "open_keys")
-    left, _ = materialize(grouped.join(open_keys, "key").groupBy("set").agg(
-        F.first("n").alias("n"), F.first("group").alias("group")), "shingles", "left")
-    more, _ = materialize(_verified(_rare_meetings(left, texts, rule), texts, rule), "shingles", "links")
-
-    if not more.isEmpty():
-        groups = edge_components(links.union(more))
-    placed, _ = materialize(profiles.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set").alias("group")), "shingles", "placed")
+    with Workspace(docs.sparkSession, "shingles") as work:
+        profiles = work.store(_profiles(docs, rule), "profiles")
+        groups = _connected_sets(docs, profiles, rule)
+        placed, _ = materialize(profiles.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component", "set").alias("group")), "shingles", "placed")
     least, _ = materialize(placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id")),
                            "shingles", "least")
     return placed.join(least, "group", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _linkable(docs: DataFrame, rule: Similarity) -> DataFrame:
+def _connected_sets(docs: DataFrame, profiles: DataFrame, rule: Similarity) -> DataFrame:
+    """``(node, component)`` of every set that links with a different one."""
+    by_class = dict(profiles.where("set is not null").groupBy("size_class").agg(F.countDistinct("set")).collect())
+    with Workspace(docs.sparkSession, "shingles") as work:
+        meetings = work.store(_meetings(docs, rule, heavy_boundary(by_class, rule)), "meetings")
+        met = work.store(meetings.groupBy("set").agg(F.count(F.lit(1)).alias("meetings")), "met")
+        texts = work.store(_texts_of(docs, profiles, met.select("set"), rule), "texts")
+
+        hubs = work.store(meetings.join(met, "set").groupBy("key").agg(F.max(F.struct("meetings", "set")).alias("hub")), "hubs")
+        # A common passage can bring any set to a key, so the hub that a set meets most often is the likely copy.
+        first = meetings.join(hubs, "key").where("hub.set <> set").groupBy(F.col("set").alias("a"), "hub").agg(
+            F.count(F.lit(1)).alias("shared")).groupBy("a").agg(F.max(F.struct("shared", "hub"))["hub"]["set"].alias("b"))
+        links = work.store(_verified(first, texts, rule), "links")
+        groups = edge_components(links)
+
+        grouped = meetings.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
+            "group", F.coalesce("component", "set"))
+        open_keys = work.store(grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where(
+            "g < h").select("key"), "open_keys")
+        left = work.store(grouped.join(open_keys, "key").groupBy("set").agg(
+            F.first("n").alias("n"), F.first("group").alias("group")), "left")
+        more = work.store(_verified(_rare_meetings(left, texts, rule, work), texts, rule), "more")
+        return groups if more.isEmpty() else edge_components(links.union(more))
+
+
+def _linkable(docs: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
     """``(doc_id, text)`` without documents that have too many shingles of their own to link with any other.
 
     Only shingles with small hashes are counted, a few more than a linked set
@@ -323,15 +327,16 @@ def _linkable(docs: DataFrame, rule: Similarity) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     alone = rows.select("row", "text").mapInPandas(sample, "shingle long, row long, n int").groupBy("shingle").agg(
         F.min("row").alias("row"), F.max("row").alias("other"), F.max("n").alias("n")).where("row = other")
-    apart, _ = materialize(
+    apart = work.store(
         alone.groupBy("row").agg(F.count(F.lit(1)).alias("single"), F.max("n").alias("n")).where(
             F.col("n") - F.col("single") < _needed(F.col("n"), F.ceil(F.col("n") * rule.num / rule.den), rule)).select("row"),
-        "shingles", "apart")
-    return materialize(rows.join(apart, "row", "left_anti").select("doc_id", "text"), "shingles", "linkable")[0]
+        "apart")
+    return work.store(rows.join(apart, "row", "left_anti").select("doc_id", "text"), "linkable")
 
 
 def drop_similar(docs: DataFrame, rule: Similarity) -> DataFrame:
     """The rows of ``docs`` without those that link, directly or not, to a document with a smaller doc_id."""
-    groups = similar_groups(_linkable(docs, rule), rule)
-    gone, _ = materialize(groups.where("component_id <> doc_id").select("doc_id").distinct(), "shingles", "gone")
+    with Workspace(docs.sparkSession, "shingles") as work:
+        groups = similar_groups(_linkable(docs, rule, work), rule)
+        gone, _ = materialize(groups.where("component_id <> doc_id").select("doc_id").distinct(), "shingles", "gone")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
