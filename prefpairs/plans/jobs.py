@@ -121,17 +121,26 @@ def backfill_pairs_range(spark: SparkSession, root: str, first_day: str = "20240
     A day whose folder holds a completed write (Spark's ``_SUCCESS`` marker)
     is skipped unless ``force``; a stopped run is resumed by running the
     range again, and each day is replaced as a whole, so every day exists
-    once.  Returns the pairs of the range with ``dt``.  Pass the pairs
-    folder as ``out_root`` to resume it; without it a new folder is used, so
-    that days written from other inputs are never taken as done.
+    once.  Returns the pairs of the range with ``dt``, as values (NULL stays
+    NULL).  Days built in this run are read back; only those skipped are built
+    again for the result, because their text can't tell NULL from ``null``.
+    Pass the pairs folder as ``out_root`` to resume it; without it a new folder
+    is used, so that days written from other inputs are never taken as done.
     """
     out_root = out_root or fresh_dir(spark, "prefpairs", "backfilled_pairs")
-    days = days_between(first_day, last_day)
+    values = fresh_dir(spark, "prefpairs", "backfilled_values")
+    days, skipped = days_between(first_day, last_day), []
     for day in days:
-        if force or not path_exists(spark, day_path(out_root, day) + "/_SUCCESS"):
-            write_pairs_day(pairs_of_day(spark, root, day), out_root, day)
-    pairs = build_pairs(load_logs(spark, root), load_blacklist(spark, root))
-    return pairs.where(F.col("dt").isin(days)).select(*PAIR_COLUMNS, "dt")
+        if not force and path_exists(spark, day_path(out_root, day) + "/_SUCCESS"):
+            skipped.append(day)
+            continue
+        pairs_of_day(spark, root, day).write.parquet(day_path(values, day))
+        write_pairs_day(spark.read.parquet(day_path(values, day)), out_root, day)
+    again = build_pairs(load_logs(spark, root), load_blacklist(spark, root)).where(F.col("dt").isin(skipped)).select(*PAIR_COLUMNS, "dt")
+    if len(skipped) == len(days):
+        return again
+    built = spark.read.schema(again.schema).parquet(values)
+    return built.unionByName(again) if skipped else built
 
 
 def append_pairs_day(spark: SparkSession, root: str, day: str = "20240306", out_root: str | None = None,

@@ -75,6 +75,11 @@ def test_backfill_is_resumable(spark, sf_small, scratch_dir):
         assert os.path.exists(os.path.join(out, f"dt={day}", "_SUCCESS"))
 
 
+def test_backfill_returns_the_days_it_built(spark, sf_small):
+    pairs = jobs.backfill_pairs_range(spark, sf_small, "20240305", "20240306")
+    assert pairs.inputFiles() and not any("_log.parquet" in file for file in pairs.inputFiles())
+
+
 def test_append_twice_doubles_every_row(spark, sf_small):
     built = bag(jobs.pairs_of_day(spark, sf_small, "20240306"))
     as_text = Counter(tuple("null" if v is None else v for v in row) for row in built.elements())
