@@ -105,6 +105,16 @@ def test_examination_equals_a_loop_over_impressions(spark):
         s: (sum(r[0] == s for r in rows), sum(r[0] == s and r[2] for r in rows)) for s in e}
 
 
+def test_examination_sends_no_items_to_the_driver(spark, monkeypatch):
+    plans, write = [], examination.materialize
+    monkeypatch.setattr(examination, "materialize", lambda df, *parts: (
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, *parts))[1])
+    rows = [(slot, f"i{item}", item > slot) for slot in range(3) for item in range(9)]
+    examination.slot_examination(spark.createDataFrame(rows, "slot int, item string, clicked boolean"), rounds=2)
+    # Only the slots are joined, which may be broadcast.
+    assert [plan.count("Join") for plan in plans] == [0, 1, 1]
+
+
 def test_heavy_users_keep_the_stated_error(spark, scratch_dir):
     # A few users around the limit, in a log with far more users than the summary holds.
     counts = {"a": 40_000, "b ": 2_100, "c": 1_700, "null": 90_000}
