@@ -2,17 +2,21 @@
 
 A pair (u, i, j) says user u preferred item i to item j.  The model scores
 ``x_uij = <w_u, h_i - h_j>`` and maximises ``sum log sigmoid(x_uij)`` minus an
-L2 penalty.  Training is full-batch gradient ascent: each epoch joins the
-pairs with the current factors once, gives each pair's gradient to its user and
-its two items, and averages them with one sum for each vector component, so a
-heavy user or a popular item is reduced map-side.  All factors are written to
-the shared folder every epoch, which cuts the plan (and the optimizer's size estimate) between epochs.
-
-Recommendations score every item for every user, but in blocks: users and
-items are hashed into chunks, each (user chunk, item block) group is scored
-with one matrix product in a Pandas UDF, and only each user's best items per
-block leave the task.  The result is exact and never materialises all
-user-item pairs.
+L2 penalty.  Training is full-batch gradient ascent on the mean gradient of
+each user and item.
+
+Pairs are dealt once to blocks of neighbouring users.  In an epoch each block
+gets one vector for every user and item it mentions and returns one share of
+that vector's next value, however many of its pairs use it.  So vectors travel
+once per block instead of once per pair, and pairs travel as three numbers.
+Pairs are dealt by range, so those of a very active user fill several blocks.
+All factors are written to the shared folder every epoch, which cuts the plan
+(and the optimizer's size estimate) between epochs.
+
+Recommendations score every item for every user, but in blocks: each (user
+chunk, item block) group is scored with one matrix product in a Pandas UDF, and
+only each user's best items per block leave the task.  The result is
+exact and never materialises all user-item pairs.
 """
 
 from __future__ import annotations
@@ -25,15 +29,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prefpairs.operators.topk import top_k_per_group
-from prefpairs.tables import discard, materialize
+from prefpairs.tables import Workspace, discard, materialize
 
+#: Pairs of a block.  A task holds them and the vectors of their users and items.
+BLOCK_PAIRS = 1_000_000
+LEAST_BLOCKS = 8
 
-def _init_vectors(ids: DataFrame, id_col: str, dim: int, seed: int, scale: float) -> DataFrame:
+#: Pairs whose gradients a task holds at a time.
+STEP_PAIRS = 50_000
+
+
+def _init_vectors(ids: DataFrame, id_col: str, dim: int, seed: int, scale: float, name: str) -> DataFrame:
     """Deterministic small random vectors from a hash of (id, position, seed)."""
     positions = F.sequence(F.lit(0), F.lit(dim - 1))
     vec = F.transform(positions, lambda k: (F.pmod(F.xxhash64(F.col(id_col), k, F.lit(seed)), F.lit(20001))
                                             .cast("double") / 10000.0 - 1.0) * scale)
-    return ids.select(id_col, vec.alias("vec"))
+    return ids.select(name, vec.alias("vec"))
 
 
 def _dot(a, b):
@@ -44,50 +55,77 @@ def _minus(a, b):
     return F.zip_with(a, b, lambda x, y: x - y)
 
 
-def _scaled(a, s):
-    return F.transform(a, lambda x: x * s)
-
+def _numbered_pairs(pairs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(u, i, j, weight)``: distinct pairs by the numbers of their ids, and how often each occurs.
 
-def _mean_gradients(pairs: DataFrame, factors: DataFrame, dim: int) -> DataFrame:
-    """``(kind, id, g)``: the average gradient of every user and item over its pairs."""
-    def vectors(kind: str, id_col: str, vec: str) -> DataFrame:
-        return factors.where(F.col("kind") == kind).select(F.col("id").alias(id_col), F.col("vec").alias(vec))
-
-    joined = pairs.join(vectors("user", "uid", "wu"), "uid").join(vectors("item", "pos_item", "hi"), "pos_item").join(
-        vectors("item", "neg_item", "hj"), "neg_item").withColumn("d", _minus(F.col("hi"), F.col("hj")))
-    # d/dx log sigmoid(x) = sigmoid(-x)
-    scored = joined.withColumn("c", F.lit(1.0) / (F.lit(1.0) + F.exp(_dot(F.col("wu"), F.col("d")))))
-    grads = scored.select(F.inline(F.array(
-        F.struct(F.lit("user").alias("kind"), F.col("uid").alias("id"), _scaled(F.col("d"), F.col("c")).alias("g")),
-        F.struct(F.lit("item").alias("kind"), F.col("pos_item").alias("id"), _scaled(F.col("wu"), F.col("c")).alias("g")),
-        F.struct(F.lit("item").alias("kind"), F.col("neg_item").alias("id"), _scaled(F.col("wu"), -F.col("c")).alias("g")))))
-    return grads.groupBy("kind", "id").agg(
-        F.array(*[F.sum(F.col("g")[k]) / F.count(F.lit(1)) for k in range(dim)]).alias("g"))
+    A pair without a user or an item weighs nothing.
+    """
+    def numbers(kind: str, id_col: str, number: str) -> DataFrame:
+        return ids.where(F.col("kind") == kind).select(F.col("id").alias(f"_{id_col}"), F.col("number").alias(number))
+
+    complete = F.col("uid").isNotNull() & F.col("pos_item").isNotNull() & F.col("neg_item").isNotNull()
+    pairs = pairs.groupBy("uid", "pos_item", "neg_item").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "weight", F.when(complete, F.col("n")).otherwise(0).cast("double"))
+    for kind, id_col, number in (("user", "uid", "u"), ("item", "pos_item", "i"), ("item", "neg_item", "j")):
+        pairs = pairs.join(numbers(kind, id_col, number), F.col(id_col).eqNullSafe(F.col(f"_{id_col}"))).drop(id_col, f"_{id_col}")
+    return pairs.select("u", "i", "j", "weight")
+
+
+def _block_step(dim: int, lr: float, reg: float):
+    """Adds up a block's gradients; the shares of all blocks sum to the next value of each vector."""
+    values = [f"v{k}" for k in range(dim)]
+
+    def step(pairs: pd.DataFrame, factors: pd.DataFrame) -> pd.DataFrame:
+        factors = factors.sort_values("number", ignore_index=True)
+        vec, grad = factors[values].to_numpy(), np.zeros((dim, len(factors)))
+        places = [np.searchsorted(factors["number"].to_numpy(), pairs[c].to_numpy()) for c in ("u", "i", "j")]
+        for start in range(0, len(pairs), STEP_PAIRS):
+            u, i, j = (place[start: start + STEP_PAIRS] for place in places)
+            wu, d = vec[u], vec[i] - vec[j]
+            # d/dx log sigmoid(x) = sigmoid(-x)
+            c = pairs["weight"].to_numpy()[start: start + STEP_PAIRS] * np.exp(-np.logaddexp(0, (wu * d).sum(axis=1)))
+            for k in range(dim):
+                to_item = c * wu[:, k]
+                grad[k] += (np.bincount(u, c * d[:, k], len(factors)) + np.bincount(i, to_item, len(factors))
+                            - np.bincount(j, to_item, len(factors)))
+        uses, blocks = factors["uses"].to_numpy()[:, None], factors["blocks"].to_numpy()[:, None]
+        share = lr * grad.T / np.maximum(uses, 1) + (1 - lr * reg) * vec / blocks
+        return pd.concat([factors[["block", "number", "uses"]], pd.DataFrame(share, columns=values)], axis=1)
+    return step
 
 
 def train_bpr(pairs: DataFrame, dim: int = 16, epochs: int = 15, lr: float = 0.5, reg: float = 0.01,
-              seed: int = 11) -> tuple[DataFrame, DataFrame]:
+              seed: int = 11, block_pairs: int = BLOCK_PAIRS) -> tuple[DataFrame, DataFrame]:
     """User factors ``(uid, vec)`` and item factors ``(item, vec)`` from ``(uid, pos_item, neg_item)``."""
-    spark = pairs.sparkSession
-    pairs, pairs_path = materialize(pairs.select("uid", "pos_item", "neg_item"), "bpr", "pairs")
-    users = pairs.select(F.col("uid").alias("id")).distinct()
-    items = pairs.select(F.col("pos_item").alias("id")).union(pairs.select(F.col("neg_item").alias("id"))).distinct()
-    factors, path = materialize(
-        _init_vectors(users, "id", dim, seed, 0.1).select(F.lit("user").alias("kind"), "id", "vec").union(
-            _init_vectors(items, "id", dim, seed + 1, 0.1).select(F.lit("item").alias("kind"), "id", "vec")),
-        "bpr", "factors")
-    step = F.zip_with("vec", F.coalesce("g", F.array_repeat(F.lit(0.0), dim)),
-                      lambda w, g: w + F.lit(lr) * (g - F.lit(reg) * w))
-    for _ in range(epochs):
-        grads = _mean_gradients(pairs, factors, dim)
-        moved, moved_path = materialize(
-            factors.join(grads, ["kind", "id"], "left").select("kind", "id", step.alias("vec")), "bpr", "factors")
+    spark, values = pairs.sparkSession, [f"v{k}" for k in range(dim)]
+    with Workspace(spark, "bpr") as work:
+        pairs = work.store(pairs.select("uid", "pos_item", "neg_item"), "pairs")
+        users = pairs.select(F.col("uid").alias("id")).distinct()
+        items = pairs.select(F.col("pos_item").alias("id")).union(pairs.select(F.col("neg_item").alias("id"))).distinct()
+        ids = work.store(users.select(F.lit("user").alias("kind"), "id").union(items.select(F.lit("item").alias("kind"), "id"))
+                         .withColumn("number", F.monotonically_increasing_id()), "ids")
+        blocks = max(LEAST_BLOCKS, math.ceil(pairs.count() / block_pairs))
+        dealt = work.store(_numbered_pairs(pairs, ids).repartitionByRange(blocks, "u", "i", "j").withColumn(
+            "block", F.spark_partition_id()), "dealt")
+        used = dealt.select("block", "weight", F.explode(F.array("u", "i", "j")).alias("number")).groupBy("number").agg(
+            F.sum("weight").alias("uses"), F.collect_set("block").alias("blocks"))
+        start = _init_vectors(ids.where("kind = 'user'"), "id", dim, seed, 0.1, "number").union(
+            _init_vectors(ids.where("kind = 'item'"), "id", dim, seed + 1, 0.1, "number"))
+        factors, path = materialize(used.join(start, "number").select(
+            "number", "uses", "blocks", *[F.col("vec")[k].alias(v) for k, v in enumerate(values)]), "bpr", "factors")
+        schema = "block int, number long, uses double, " + ", ".join(f"{v} double" for v in values)
+        for _ in range(epochs):
+            sent = factors.select(F.explode("blocks").alias("block"), "number", "uses", F.size("blocks").alias("blocks"), *values)
+            shares = dealt.groupBy("block").cogroup(sent.groupBy("block")).applyInPandas(_block_step(dim, lr, reg), schema)
+            moved, moved_path = materialize(shares.groupBy("number").agg(
+                F.max("uses").alias("uses"), F.collect_set("block").alias("blocks"), *[F.sum(v).alias(v) for v in values]), "bpr", "factors")
+            discard(spark, path)
+            factors, path = moved, moved_path
+        _, named = materialize(factors.join(ids, "number").select("kind", "id", F.array(*values).alias("vec")), "bpr", "named")
         discard(spark, path)
-        factors, path = moved, moved_path
-    discard(spark, pairs_path)
     # Read apart, so that callers can join users with items.
-    return (spark.read.parquet(path).where("kind = 'user'").select(F.col("id").alias("uid"), "vec"),
-            spark.read.parquet(path).where("kind = 'item'").select(F.col("id").alias("item"), "vec"))
+    return (spark.read.parquet(named).where("kind = 'user'").select(F.col("id").alias("uid"), "vec"),
+            spark.read.parquet(named).where("kind = 'item'").select(F.col("id").alias("item"), "vec"))
 
 
 def pair_scores(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
