@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from prefpairs.operators import bpr
@@ -46,3 +48,34 @@ def test_recommendations_are_exact_top_unseen_items(spark):
     for r in rec:
         per_user[r["uid"]] = per_user.get(r["uid"], 0) + 1
     assert set(per_user.values()) == {5} and len(per_user) == 60
+
+
+def test_training_in_blocks_equals_a_loop_over_pairs(spark, monkeypatch):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["busy", "busy", "u1", "u2"]), f"i{rnd.randrange(6)}", f"i{rnd.randrange(6, 12)}") for _ in range(120)]
+    rows += [(None, "i1", "i20"), ("u3", "i1", None)]
+    pairs, epochs, dim = spark.createDataFrame(rows, "uid string, pos_item string, neg_item string"), 3, 4
+    begin = [{r[0]: r[1] for f in bpr.train_bpr(pairs, dim=dim, epochs=0)[side:side + 1] for r in f.collect()} for side in (0, 1)]
+    w, h = begin
+    for _ in range(epochs):
+        to_user, to_item = {u: [] for u in w}, {i: [] for i in h}
+        for u, i, j in rows:
+            if None not in (u, i, j):
+                d = [a - b for a, b in zip(h[i], h[j])]
+                c = 1 / (1 + math.exp(sum(a * b for a, b in zip(w[u], d))))
+                to_user[u].append([c * x for x in d])
+                to_item[i].append([c * x for x in w[u]])
+                to_item[j].append([-c * x for x in w[u]])
+        w, h = ({key: [v + 0.5 * (sum(g[k] for g in grads[key]) / max(len(grads[key]), 1) - 0.01 * v) for k, v in enumerate(vec)]
+                 for key, vec in vectors.items()} for vectors, grads in ((w, to_user), (h, to_item)))
+
+    plans, write = [], bpr.materialize
+    monkeypatch.setattr(bpr, "materialize", lambda df, *parts: (
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, *parts))[1])
+    users, items = bpr.train_bpr(pairs, dim=dim, epochs=epochs, block_pairs=9)
+    for got, want in ((users, w), (items, h)):
+        found = {r[0]: r[1] for r in got.collect()}
+        assert found.keys() == want.keys()
+        assert all(found[key] == pytest.approx(want[key]) for key in want)
+    # Pairs are joined with no vectors in an epoch.
+    assert not any("Join" in plan for plan in plans[1:-1])
