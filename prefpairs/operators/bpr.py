@@ -14,8 +14,8 @@ All factors are written to the shared folder every epoch, which cuts the plan
 (and the optimizer's size estimate) between epochs.
 
 Recommendations score every item for every user, but in blocks: each (user
-chunk, item block) group is scored with one matrix product in a Pandas UDF, and
-only each user's best items per block leave the task.  The result is
+chunk, item block) group is scored with matrix products in a Pandas UDF, and
+only each user's best unseen items per block leave the task.  The result is
 exact and never materialises all user-item pairs.
 """
 
@@ -38,6 +38,9 @@ LEAST_BLOCKS = 8
 #: Pairs whose gradients a task holds at a time.
 STEP_PAIRS = 50_000
 
+#: Scores that a task holds at a time.
+STEP_SCORES = 4_000_000
+
 
 def _init_vectors(ids: DataFrame, id_col: str, dim: int, seed: int, scale: float, name: str) -> DataFrame:
     """Deterministic small random vectors from a hash of (id, position, seed)."""
@@ -148,46 +151,47 @@ def pairwise_accuracy(scored: DataFrame, score: str = "x") -> DataFrame:
 def _top_items_udf(k: int, dim: int):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
-            return pd.DataFrame({"uid": pd.Series([], dtype=object), "item": pd.Series([], dtype=object),
-                                 "score": pd.Series([], dtype=float)})
-        wu = np.vstack(users["vec"].to_numpy()).reshape(len(users), dim)
-        hi = np.vstack(items["vec"].to_numpy()).reshape(len(items), dim)
-        scores = wu @ hi.T
-        out_u, out_i, out_s = [], [], []
-        item_ids = items["item"].to_numpy()
-        for row, (uid, want) in enumerate(zip(users["uid"].to_numpy(), users["want"].to_numpy())):
-            take = min(int(want), len(item_ids))
-            best = np.argpartition(-scores[row], take - 1)[:take] if take < len(item_ids) else np.arange(len(item_ids))
-            out_u.extend([uid] * len(best))
-            out_i.extend(item_ids[best])
-            out_s.extend(scores[row, best])
-        return pd.DataFrame({"uid": out_u, "item": out_i, "score": np.asarray(out_s, dtype=float)})
+            return pd.DataFrame({"uid": pd.Series([], dtype=object), "best": pd.Series([], dtype=object)})
+        # In order of item, so that equal scores are cut in that order.
+        items = items.sort_values("item", ignore_index=True)
+        ids, hi = items["item"].to_numpy(), np.vstack(items["vec"].to_numpy()).reshape(len(items), dim)
+        place, best = pd.Index(ids), []
+        step = max(1, STEP_SCORES // len(ids))
+        for start in range(0, len(users), step):
+            part = users.iloc[start: start + step]
+            scores = np.vstack(part["vec"].to_numpy()) @ hi.T
+            for row, seen in zip(scores, part["seen"]):
+                if seen is not None and len(seen):
+                    known = place.get_indexer(seen)
+                    row[known[known >= 0]] = -np.inf
+                least = np.partition(row, len(row) - k)[len(row) - k] if k < len(row) else -np.inf
+                top = np.flatnonzero((row >= least) & (row > -np.inf))
+                top = top[np.argsort(-row[top], kind="stable")[:k]]
+                best.append([{"score": s, "item": i} for s, i in zip(row[top].tolist(), ids[top])])
+        return pd.DataFrame({"uid": users["uid"].to_numpy(), "best": best})
     return score
 
 
 def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, k: int = 10, dim: int = 16,
-              block_items: int = 20000, block_users: int = 5000) -> DataFrame:
+              block_items: int = 500_000, block_users: int = 100_000) -> DataFrame:
     """Each user's ``k`` best-scoring items that are not in ``seen`` (uid, item).
 
-    Every user asks each item block for ``k`` plus its number of seen items,
-    which is enough to find its ``k`` best unseen items exactly.
+    Each item block gets the user's seen items of that block and returns the
+    user's ``k`` best others, so the best of all blocks are exact.
     """
     n_items, n_users = items.count(), users.count()
     item_blocks = max(1, math.ceil(n_items / block_items))
-    user_chunks = max(1, math.ceil(n_users / block_users))
-    seen = seen.select("uid", "item").distinct()
-    seen_counts = seen.groupBy("uid").agg(F.count(F.lit(1)).alias("n_seen"))
-    u = (users.join(seen_counts, "uid", "left")
-         .withColumn("want", F.lit(k) + F.coalesce(F.col("n_seen"), F.lit(0)))
-         .withColumn("chunk", F.pmod(F.xxhash64("uid"), F.lit(user_chunks)))
-         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
-         .select("chunk", "block", "uid", "vec", "want"))
-    i = (items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(item_blocks)))
+    user_chunks = max(LEAST_BLOCKS, math.ceil(n_users / block_users))
+    block_of_item = F.pmod(F.xxhash64("item"), F.lit(item_blocks)).cast("int")
+    known = seen.groupBy("uid", block_of_item.alias("block")).agg(F.collect_set("item").alias("seen"))
+    u = (users.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
+         .join(known, ["uid", "block"], "left")
+         .select(F.pmod(F.xxhash64("uid"), F.lit(user_chunks)).cast("int").alias("chunk"), "block", "uid", "vec", "seen"))
+    i = (items.withColumn("block", block_of_item)
          .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(user_chunks - 1))))
          .select("chunk", "block", "item", "vec"))
     candidates = u.groupBy("chunk", "block").cogroup(i.groupBy("chunk", "block")).applyInPandas(
-        _top_items_udf(k, dim), schema="uid string, item string, score double")
-    unseen = candidates.join(seen, ["uid", "item"], "left_anti")
-    top = top_k_per_group(unseen, ["uid"], [F.col("score").desc(), F.col("item").asc()], k, spread=["item"],
-                          rank_col="rank")
+        _top_items_udf(k, dim), schema="uid string, best array<struct<score: double, item: string>>")
+    top = top_k_per_group(candidates.select("uid", F.inline("best")), ["uid"], [F.col("score").desc(), F.col("item").asc()], k,
+                          spread=["item"], rank_col="rank")
     return top.select("uid", "rank", "item", "score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prefpairs.operators import bpr
 from prefpairs.plans.stored_pairs import CLEAN_BY_DAY_SQL, clean_days
-from prefpairs.tables import ensure_checkpoint_dir
+from prefpairs.tables import ensure_checkpoint_dir, materialize
 
 
 def training_pairs(spark: SparkSession, root: str, day: str) -> DataFrame:
@@ -58,7 +58,7 @@ def bpr_holdout_auc(spark: SparkSession, root: str, day: str = "20240307", dim:
 def recommend_top_items(spark: SparkSession, root: str, k: int = 10, dim: int = 16, epochs: int = 15) -> DataFrame:
     """Per user, the ``k`` best-scoring articles the user has not interacted with in the pairs."""
     ensure_checkpoint_dir(spark)
-    pairs = clean_days(spark, root)
+    pairs, _ = materialize(clean_days(spark, root).select("uid", "pos_item", "neg_item"), "bpr", "clean")
     users, items = bpr.train_bpr(pairs, dim=dim, epochs=epochs)
     seen = (pairs.select("uid", F.col("pos_item").alias("item"))
             .unionByName(pairs.select("uid", F.col("neg_item").alias("item"))))

@@ -79,3 +79,14 @@ def test_training_in_blocks_equals_a_loop_over_pairs(spark, monkeypatch):
         assert all(found[key] == pytest.approx(want[key]) for key in want)
     # Pairs are joined with no vectors in an epoch.
     assert not any("Join" in plan for plan in plans[1:-1])
+
+
+def test_blocks_return_only_unseen_items(spark, monkeypatch):
+    scored, rank = [], bpr.top_k_per_group
+    monkeypatch.setattr(bpr, "top_k_per_group", lambda df, *args, **named: (scored.append(df.count()), rank(df, *args, **named))[1])
+    users = spark.createDataFrame([("u", [1.0]), ("v", [1.0])], "uid string, vec array<double>")
+    items = spark.createDataFrame([(f"i{n:02}", [float(n // 2)]) for n in range(40)], "item string, vec array<double>")
+    seen = items.where("item >= 'i10'").selectExpr("'u' AS uid", "item")
+    best = bpr.recommend(users, items, seen.union(seen), k=3, dim=1).orderBy("uid", "rank").collect()
+    assert [(r.uid, r.item) for r in best] == [("u", "i08"), ("u", "i09"), ("u", "i06"), ("v", "i38"), ("v", "i39"), ("v", "i36")]
+    assert scored == [6]
