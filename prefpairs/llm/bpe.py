@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prefpairs.llm.vocabularies import MEMORY_WORDS, byte_encoder, token_ranks
+from prefpairs.tables import send_small_batches
 
 #: Characters of text in a block, and in one compressed row of it.
 BLOCK_CHARS = 12_000_000
@@ -142,6 +143,7 @@ def encode_texts(docs: DataFrame, ranks: str, folder: str | None = None) -> Data
     little-endian unsigned 32-bit integers.  A null text counts as empty and has
     no tokens.  Repeated rows and null ids are encoded like any other row.
     """
+    send_small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0

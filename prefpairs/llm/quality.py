@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from prefpairs.llm.wordhash import batches as text_batches
 from prefpairs.llm.wordhash import mix
-from prefpairs.tables import materialize
+from prefpairs.tables import materialize, send_small_batches
 
 BUCKETS = 1 << 14
 #: Labelled documents that the target model is fitted to, at most.
@@ -54,6 +54,7 @@ def fit_importance(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, floa
     counts every document.  The target model counts good documents among
     LABELLED_DOCS labelled ones, chosen by a hash.
     """
+    send_small_batches(docs.sparkSession)
     known = labels.where("doc_id is not null and quality is not null").select(
         F.col("doc_id").alias("_id"), (F.col("quality") == 1).alias("good"))
     labelled = known.groupBy("_id").agg(F.min("good").alias("good"))

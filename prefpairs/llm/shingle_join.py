@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from prefpairs.llm.wordhash import mix, shingle_sets
 from prefpairs.operators.graph import edge_components
-from prefpairs.tables import Workspace, materialize
+from prefpairs.tables import Workspace, materialize, send_small_batches
 
 #: Reading an entry of an inverted list costs this much of writing a key.
 SCAN_COST = 0.02
@@ -270,6 +270,7 @@ def similar_groups(docs: DataFrame, rule: Similarity) -> DataFrame:
     has one shingle, its whole word sequence.  One without words (or with a null
     text) has none and links with nothing.  Repeated rows link with each other.
     """
+    send_small_batches(docs.sparkSession)
     with Workspace(docs.sparkSession, "shingles") as work:
         profiles = work.store(_profiles(docs, rule), "profiles")
         groups = _connected_sets(docs, profiles, rule)
@@ -336,6 +337,7 @@ def _linkable(docs: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
 
 def drop_similar(docs: DataFrame, rule: Similarity) -> DataFrame:
     """The rows of ``docs`` without those that link, directly or not, to a document with a smaller doc_id."""
+    send_small_batches(docs.sparkSession)
     with Workspace(docs.sparkSession, "shingles") as work:
         groups = similar_groups(_linkable(docs, rule, work), rule)
         gone, _ = materialize(groups.where("component_id <> doc_id").select("doc_id").distinct(), "shingles", "gone")

@@ -36,6 +36,18 @@ def copies_of_everything():
     return [(i, t, "en", i) for i, t in enumerate(texts)]
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(30, numPartitions=1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 150000) AS text")
+    assert shingle_join.drop_similar(docs, shingle_join.Similarity(words=5, num=4, den=5)).count() == 30
+
+    def sizes(batches):
+        return (batch[["doc_id"]][:1].assign(chars=batch["text"].str.len().sum()) for batch in batches)
+
+    found = [r.chars for r in docs.mapInPandas(sizes, "doc_id long, chars long").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 6_000_000
+
+
 def test_exact_copies_equal_grouping_by_text(spark):
     docs = copies_of_everything()
     groups = defaultdict(list)
