@@ -18,10 +18,12 @@ def training_pairs(spark: SparkSession, root: str, day: str) -> DataFrame:
 def popularity_baseline_auc(spark: SparkSession, root: str, day: str = "20240307") -> DataFrame:
     """Pairwise accuracy on ``day``'s clean pairs of ranking items by their
     number of clicked display batches on the earlier days."""
-    train = training_pairs(spark, root, day)
+    return _popularity_accuracy(training_pairs(spark, root, day), clean_days(spark, root, [day]))
+
+
+def _popularity_accuracy(train: DataFrame, test: DataFrame) -> DataFrame:
     popularity = (train.select("uid", "show_ts", F.col("pos_item").alias("item")).distinct()
                   .groupBy("item").agg(F.count(F.lit(1)).alias("pop")))
-    test = clean_days(spark, root, [day])
     pos = popularity.select(F.col("item").alias("pos_item"), F.col("pop").alias("pop_pos"))
     neg = popularity.select(F.col("item").alias("neg_item"), F.col("pop").alias("pop_neg"))
     scored = test.join(pos, "pos_item", "left").join(neg, "neg_item", "left").withColumn(
@@ -47,11 +49,13 @@ def bpr_holdout_auc(spark: SparkSession, root: str, day: str = "20240307", dim:
     """Trains BPR on the clean pairs before ``day`` and reports its pairwise
     accuracy on ``day``'s clean pairs, next to the popularity baseline's."""
     ensure_checkpoint_dir(spark)
-    users, items = bpr.train_bpr(training_pairs(spark, root, day), dim=dim, epochs=epochs)
-    test = clean_days(spark, root, [day])
+    # Both models learn from these pairs and are tested on them, so they are cleaned once.
+    clean, _ = materialize(clean_days(spark, root).where(F.col("dt") <= day), "bpr", "clean")
+    train, test = clean.where(F.col("dt") < day), clean.where(F.col("dt") == day)
+    users, items = bpr.train_bpr(train, dim=dim, epochs=epochs)
     model = bpr.pairwise_accuracy(bpr.pair_scores(test, users, items)).select(
         F.lit("bpr").alias("model"), "n_test", "auc")
-    baseline = popularity_baseline_auc(spark, root, day).select(F.lit("popularity").alias("model"), "n_test", "auc")
+    baseline = _popularity_accuracy(train, test).select(F.lit("popularity").alias("model"), "n_test", "auc")
     return model.unionByName(baseline)
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prefpairs.operators import bpr
+from prefpairs.plans import ranking
 
 
 def made_up_pairs(spark, seed=3):
@@ -90,3 +91,33 @@ def test_blocks_return_only_unseen_items(spark, monkeypatch):
     best = bpr.recommend(users, items, seen.union(seen), k=3, dim=1).orderBy("uid", "rank").collect()
     assert [(r.uid, r.item) for r in best] == [("u", "i08"), ("u", "i09"), ("u", "i06"), ("v", "i38"), ("v", "i39"), ("v", "i36")]
     assert scored == [6]
+
+
+def test_vectors_travel_in_five_bytes_a_component(spark, monkeypatch):
+    sent, write = [], bpr.materialize
+
+    def watch(df, *parts):
+        frame, path = write(df, *parts)
+        if "parcels" in parts:
+            # A vector's own bytes and those of its counts, for each block that uses it.
+            sent.append(frame.selectExpr("sum(length(vec) + length(exponent) + length(place) + length(uses) + length(copies)) / sum(length(place) / 4)").first()[0])
+        return frame, path
+
+    monkeypatch.setattr(bpr, "materialize", watch)
+    bpr.train_bpr(made_up_pairs(spark), dim=16, epochs=1)
+    assert sent == [5 * 16 + 18]
+
+
+def test_holdout_cleans_pairs_once_for_both_models(spark, tmp_path, monkeypatch):
+    rnd = random.Random(7)
+    # Made-up stored pairs: two days to learn from, the test day and a later day that counts for neither.
+    lines = [(dt, "\x01".join((f"u{rnd.randrange(9)}", f"item{rnd.randrange(12)}", f"item{rnd.randrange(12)}", str(rnd.randrange(10**6)))))
+             for dt in ("20240305", "20240306", "20240307", "20240308") for _ in range(80)]
+    spark.createDataFrame(lines, "dt string, line string").write.parquet(str(tmp_path / "pair_lines.parquet"))
+    want = ranking.popularity_baseline_auc(spark, str(tmp_path)).first()
+    cleaned, clean = [], ranking.clean_days
+    monkeypatch.setattr(ranking, "clean_days", lambda *args: (cleaned.append(args), clean(*args))[1])
+    got = {r["model"]: r for r in ranking.bpr_holdout_auc(spark, str(tmp_path), dim=4, epochs=1).collect()}
+    assert len(cleaned) == 1
+    assert (got["popularity"]["n_test"], got["popularity"]["auc"]) == (want["n_test"], want["auc"])
+    assert got["bpr"]["n_test"] == want["n_test"] > 0
