@@ -12,6 +12,8 @@ occurs once cannot equal another, so it needs no name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,39 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, "")
 
 
+def _texts(docs: DataFrame, payload: list[str]) -> DataFrame:
+    """Each document's normalised text with its fingerprint."""
+    return docs.select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("_chars"), normalised(F.col("text")).alias("_text"),
+        F.struct(F.lit(0).alias("_"), *payload).alias("_payload")).withColumn("_print", F.xxhash64("_text"))
+
+
+def _shared_prints(texts: DataFrame) -> DataFrame:
+    """The fingerprints that occur more than once."""
+    return texts.groupBy("_print").count().where("count > 1").select("_print", F.lit(True).alias("_s"))
+
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    """The rows with a number and a digest; ``texts`` has ``_s``, and only rows where it is set keep their text."""
+    return texts.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "_chars", "_payload",
+        F.sha2("_text", 256).alias("text_sha256"), F.when(F.col("_s"), F.col("_text")).alias("_text"))
+
+
+def _grouped(rows: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Groups the numbered rows that have a text; ``store`` writes the tables that the result reads."""
+    with Workspace(rows.sparkSession, "exact_dedup") as work:
+        names = store(block_names(rows.where("_text is not null"), "row", "_text", work), "names")
+    named = rows.drop("_text").join(names, "row")
+    groups = store(
+        named.groupBy("level", "name").agg(
+            F.min(F.struct((-F.col("_chars")).alias("c"), F.col("doc_id").isNull().alias("n"), "doc_id", "row")).alias("best"),
+            F.count(F.lit(1)).alias("group_size")), "groups")
+    return named.join(groups, ["level", "name"]).select(
+        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("best.row") == F.col("row")).alias("kept"),
+        "text_sha256", "_payload")
+
+
 def exact_duplicates(docs: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """Finds the documents whose texts are equal but for white space.
 
@@ -80,25 +115,11 @@ def exact_duplicates(docs: DataFrame, payload: list[str] | None = None) -> DataF
     are equal to each other.  An empty table gives an empty result.
     """
     payload = payload or []
-    texts = docs.select(
-        "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("_chars"), normalised(F.col("text")).alias("_text"),
-        F.struct(F.lit(0).alias("_"), *payload).alias("_payload")).withColumn("_print", F.xxhash64("_text"))
+    texts = _texts(docs, payload)
     with Workspace(docs.sparkSession, "exact_dedup") as work:
-        shared = work.store(texts.groupBy("_print").count().where("count > 1").select("_print", F.lit(True).alias("_s")), "shared")
-        rows, _ = materialize(
-            texts.join(shared, "_print", "left").select(
-                F.monotonically_increasing_id().alias("row"), "doc_id", "_chars", "_payload",
-                F.sha2("_text", 256).alias("text_sha256"), F.when(F.col("_s"), F.col("_text")).alias("_text")),
-            "exact_dedup", "rows")
-        names, _ = materialize(block_names(rows.where("_text is not null"), "row", "_text", work), "exact_dedup", "names")
-    named = rows.drop("_text").join(names, "row")
-    groups, _ = materialize(
-        named.groupBy("level", "name").agg(
-            F.min(F.struct((-F.col("_chars")).alias("c"), F.col("doc_id").isNull().alias("n"), "doc_id", "row")).alias("best"),
-            F.count(F.lit(1)).alias("group_size")), "exact_dedup", "groups")
-    several = named.join(groups, ["level", "name"]).select(
-        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("best.row") == F.col("row")).alias("kept"),
-        "text_sha256", "_payload")
+        shared = work.store(_shared_prints(texts), "shared")
+        rows, _ = materialize(_numbered(texts.join(shared, "_print", "left")), "exact_dedup", "rows")
+    several = _grouped(rows, lambda df, what: materialize(df, "exact_dedup", what)[0])
     single = rows.where("_text is null").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
         "text_sha256", "_payload")
@@ -107,7 +128,16 @@ def exact_duplicates(docs: DataFrame, payload: list[str] | None = None) -> DataF
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Only texts with a shared fingerprint are written for the comparison.  The
+    result reads all others from ``docs`` again, so no copy of the corpus is left.
+    """
     # The columns travel as one, so that none clashes with those of the result.
-    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("all_columns"))
-    return exact_duplicates(rows, ["all_columns"]).where("kept").select("all_columns.*")
+    texts = _texts(docs.select("doc_id", "text", F.struct(*docs.columns).alias("all_columns")), ["all_columns"])
+    shared, _ = materialize(_shared_prints(texts), "exact_dedup", "shared")
+    with Workspace(docs.sparkSession, "exact_dedup") as work:
+        rows = work.store(_numbered(texts.join(shared, "_print")), "rows")
+        several, _ = materialize(_grouped(rows, work.store).where("kept").select("_payload"), "exact_dedup", "several")
+    single = texts.join(shared, "_print", "left_anti").select("_payload")
+    return single.union(several).select("_payload.all_columns.*")

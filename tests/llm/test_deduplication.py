@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from prefpairs.llm import exact_dedup, shingle_join, vectors
+from prefpairs.tables import materialize, shared_dir
 
 DOCS = "doc_id long, text string, lang string, row long"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -62,6 +66,37 @@ def test_exact_copies_equal_grouping_by_text(spark):
     assert {r.doc_id for r in kept.collect()} == {keep for _, keep, _, _, _ in want}
 
 
+def stored_bytes(spark, name):
+    folder = Path(shared_dir(spark, "prefpairs", name))
+    return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+
+def test_no_copy_of_single_texts_stays_on_disk(spark):
+    rng = np.random.default_rng(5)
+    texts = [rng.bytes(20_000).hex() for _ in range(40)]
+    frame = spark.createDataFrame([(i, t, "en", i) for i, t in enumerate([*texts, texts[0]])], DOCS)
+    before = stored_bytes(spark, "exact_dedup")
+    kept = exact_dedup.drop_exact_duplicates(frame)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == list(enumerate(texts))
+    assert stored_bytes(spark, "exact_dedup") - before < 100_000
+
+
+def shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in re.findall(r"shuffle_\d+_\d+_\d+\.data", files.mkString(" "))}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, value = shuffle_files(spark), spark.conf.get(setting)
+    stored, _ = materialize(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count(), "test", "counts")
+    deadline = time.time() + 10  # Spark deletes them in the background
+    while shuffle_files(spark) - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert stored.count() == 100 and spark.conf.get(setting) == value
+
+
 def test_of_repeated_rows_one_stays(spark):
     frame = spark.createDataFrame([(1, "x", None, None)] * 3 + [(None, "x y", None, None)] * 2, DOCS)
     assert exact_dedup.drop_exact_duplicates(frame).count() == 2
