op7_similar_vectors: look only at vectors that can have a link

Symptom: Comparing embeddings takes 3,892 CPU seconds per GB of input, nearly all of it in Python workers.
Evidence: In a pair of tiles with 7,300 vectors each, the product takes 0.2 of 2.1 CPU seconds. The rest goes into error bounds, link counts and labels for every pair of vectors, though few vectors have a link.
Fix: One comparison with the loosest error bound drops vectors that can't link with any vector of a stripe. Bounds, counts and labels are worked out for what remains, in stripes of 64 instead of 512 vectors. Results are the same.
Effect: at 0.6 GB of input CPU 262 -> 183 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11218 -> 1246 s, shuffle 18.50 -> 18.50 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 102 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 237 -> 148 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -22,35 +22,52 @@ from prefpairs.operators.graph import edge_components
 from prefpairs.tables import materialize
 
 TILE_ROWS = 8192
-_STRIPE_ROWS = 512
+_STRIPE_ROWS = 64
 #: Covers the rounding of the bounds themselves.
 _SLACK = 1e-5
 
 
 def _quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(integers, scale, error)``: each row of ``unit`` is integers times scale, up to a vector of length error."""
-    scale = np.abs(unit).max(axis=1) / 127
+    scale = (np.abs(unit).max(axis=1) / 127).astype(np.float32)
     integers = np.rint(unit / scale[:, None])
-    return integers.astype(np.int8), scale, np.linalg.norm(unit - integers * scale[:, None], axis=1)
+    return integers.astype(np.int8), scale, np.linalg.norm(unit - integers * scale[:, None].astype(np.float64), axis=1)
 
 
-def _links(a: np.ndarray, b: np.ndarray, threshold: float) -> list[np.ndarray]:
-    """For each stripe of rows of ``a``, packed bits that tell which rows of ``b`` have the cosine."""
+def _links(a: np.ndarray, b: np.ndarray, threshold: float, same: bool) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(x, y, linked)`` for each stripe of rows of ``a``: packed bits that tell which rows ``x`` of ``a`` and ``y`` of ``b`` have the cosine.
+
+    One comparison with the loosest bound leaves out the rows that link with
+    nothing, so only what remains is looked at pair by pair.  If ``a`` and ``b``
+    are the ``same``, no row links with itself.
+    """
     (qa, sa, ea), (qb, sb, eb) = _quantise(a), _quantise(b)
     right = qb.astype(np.float32).T
-    stripes = []
+    loosest = np.float32(threshold - (ea.max() + (1 + ea.max()) * eb.max() + _SLACK))
+    blocks = []
     for i in range(0, len(a), _STRIPE_ROWS):
-        rows = slice(i, i + _STRIPE_ROWS)
-        cosine = (qa[rows].astype(np.float32) @ right) * sa[rows, None] * sb[None, :]
+        product = qa[i:i + _STRIPE_ROWS].astype(np.float32) @ right
+        product *= sb
+        near = product >= (loosest / sa[i:i + _STRIPE_ROWS])[:, None]
+        if same:
+            near[np.arange(len(near)), np.arange(i, i + len(near))] = False
+        x, y = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        if not len(x):
+            continue
+        product = product[np.ix_(x, y)]
+        x += i
+        cosine = product * sa[x, None]
         # |x.y - x'.y'| <= |x - x'| |y| + |x'| |y - y'|, where |y| = 1 and |x'| <= 1 + |x - x'|.
-        error = ea[rows, None] + (1 + ea[rows, None]) * eb[None, :] + _SLACK
+        error = ea[x, None] + (1 + ea[x, None]) * eb[None, y] + _SLACK
         linked = cosine >= threshold + error
-        x, y = np.nonzero((cosine >= threshold - error) & ~linked)
-        for k in range(0, len(x), 1 << 16):
+        u, v = np.nonzero((cosine >= threshold - error) & ~linked)
+        for k in range(0, len(u), 1 << 16):
             part = slice(k, k + (1 << 16))
-            linked[x[part], y[part]] = np.einsum("ij,ij->i", a[i + x[part]], b[y[part]]) >= threshold
-        stripes.append(np.packbits(linked, axis=1))
-    return stripes
+            linked[u[part], v[part]] = np.einsum("ij,ij->i", a[x[u[part]]], b[y[v[part]]]) >= threshold
+        if same:
+            linked &= x[:, None] != y
+        blocks.append((x, y, np.packbits(linked, axis=1)))
+    return blocks
 
 
 def _compare(left: pd.Series, right: pd.Series, threshold: float) -> pd.DataFrame:
@@ -62,26 +79,21 @@ def _compare(left: pd.Series, right: pd.Series, threshold: float) -> pd.DataFram
                       vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
     (ids_a, copies_a, a), (ids_b, copies_b, b) = tiles
     same = left["tile"] == right["tile"]
-    stripes = _links(a, b, threshold)
+    blocks = _links(a, b, threshold, same)
     count_a, count_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
     low_a, low_b = ids_a.copy(), ids_b.copy()
     top, first, changed = np.iinfo(np.int64).max, True, True
     while changed:
         changed = False
-        for k, packed in enumerate(stripes):
-            rows = slice(k * _STRIPE_ROWS, k * _STRIPE_ROWS + len(packed))
-            linked = np.unpackbits(packed, axis=1, count=len(b)).astype(bool)
-            if same and first:
-                linked[np.arange(len(packed)), np.arange(rows.start, rows.stop)] = False
-                stripes[k] = np.packbits(linked, axis=1)
+        for x, y, packed in blocks:
+            linked = np.unpackbits(packed, axis=1, count=len(y)).astype(bool)
             if first:
-                count_a[rows], count_b = linked @ copies_b, count_b + copies_a[rows] @ linked
-            if not linked.any():
-                continue
-            new_a = np.minimum(low_a[rows], np.where(linked, low_b, top).min(axis=1))
-            new_b = np.minimum(low_b, np.where(linked, new_a[:, None], top).min(axis=0))
-            changed |= bool((new_a < low_a[rows]).any() or (new_b < low_b).any())
-            low_a[rows], low_b = new_a, new_b
+                count_a[x] += linked @ copies_b[y]
+                count_b[y] += copies_a[x] @ linked
+            new_a = np.minimum(low_a[x], np.where(linked, low_b[y], top).min(axis=1))
+            new_b = np.minimum(low_b[y], np.where(linked, new_a[:, None], top).min(axis=0))
+            changed |= bool((new_a < low_a[x]).any() or (new_b < low_b[y]).any())
+            low_a[x], low_b[y] = new_a, new_b
         if same:
             low_a = low_b = np.minimum(low_a, low_b)
         first = False

@@ -159,6 +159,23 @@ def test_similar_vectors_equal_brute_force(spark):
         assert {tuple(r) for r in vectors.link_vectors(frame, 0.9, tile_rows).collect()} == want
 
 
+def test_rows_that_come_twice_count_as_links(spark):
+    v = [[1.0, 0.0], [0.99, 0.1], [0.0, 1.0]]
+    frame = spark.createDataFrame([(i, v[i]) for i in (0, 1, 2)] * 2 + [(3, None)] * 2, "vec_id long, embedding array<float>")
+    got = sorted(tuple(r) for r in vectors.link_vectors(frame, 0.9).collect())
+    assert got == [(0, 3, 0, True)] * 2 + [(1, 3, 0, False)] * 2 + [(2, 1, 2, True)] * 2 + [(3, 0, 3, True)] * 2
+
+
+def test_only_vectors_with_similar_ones_are_looked_at_in_pairs():
+    rng = np.random.default_rng(5)
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rng.normal(size=(500, 64)), rng.normal(size=(400, 64))))
+    b[[7, 9]], a[301] = a[130], b[20]
+    blocks = vectors._links(a, b, 0.9, same=False)
+    assert [(x.tolist(), y.tolist()) for x, y, _ in blocks] == [([130], [7, 9]), ([301], [20])]
+    blocks = vectors._links(b, b, 0.9, same=True)
+    assert [(x.tolist(), y.tolist(), bits.tolist()) for x, y, bits in blocks] == [([7, 9], [7, 9], [[64], [128]])]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     assert exact_dedup.exact_duplicates(docs).count() == 0
