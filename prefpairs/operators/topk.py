@@ -1,10 +1,12 @@
 """Top-k and bounded random samples per group that stay parallel under skew.
 
-A window over a whole group puts the group in one task.  Here every group is
-first split into ``buckets`` sub-groups by a hash; each sub-group keeps its
-own best ``k`` rows, and a second window ranks the at most ``k * buckets``
-survivors of each group.  The global best ``k`` of a group are always among
-its sub-groups' best ``k``, so the result is exact.
+Spark keeps only the first ``k`` rows of each group in every task before it
+shuffles them for the final ranking, so a heavy group is cut down by many tasks.
+It does so up to a limit.  For a larger ``k``, every group is first split into
+``buckets`` sub-groups by a hash; each sub-group keeps its own best ``k`` rows,
+and a second window ranks the at most ``k * buckets`` survivors of each group.
+The global best ``k`` of a group are always among its sub-groups' best ``k``, so
+the result is exact either way.
 """
 
 from __future__ import annotations
@@ -22,18 +24,18 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     """The first ``k`` rows of each group by ``order`` (which must be a total order),
     numbered from 1 in ``rank_col``.
 
-    ``spread`` names columns whose hash splits a group into sub-groups; they
-    should vary within a group (for example the ranked entity's id).
+    ``spread`` names columns whose hash splits a group into sub-groups if ``k`` is
+    large; they should vary within a group (for example the ranked entity's id).
     """
     groups = list(groups)
-    bucket = F.pmod(F.xxhash64(*spread), F.lit(buckets))
-    local = Window.partitionBy(*groups, "_bucket").orderBy(*order)
-    survivors = (df.withColumn("_bucket", bucket)
-                 .withColumn("_local_rank", F.row_number().over(local))
-                 .where(F.col("_local_rank") <= k)
-                 .drop("_bucket", "_local_rank"))
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        local = Window.partitionBy(*groups, "_bucket").orderBy(*order)
+        df = (df.withColumn("_bucket", F.pmod(F.xxhash64(*spread), F.lit(buckets)))
+              .withColumn("_local_rank", F.row_number().over(local))
+              .where(F.col("_local_rank") <= k)
+              .drop("_bucket", "_local_rank"))
     final = Window.partitionBy(*groups).orderBy(*order)
-    return survivors.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+    return df.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
 
 
 def sample_per_group(df: DataFrame, groups: Sequence[str], k: int, seed: int = 0,
@@ -43,8 +45,7 @@ def sample_per_group(df: DataFrame, groups: Sequence[str], k: int, seed: int = 0
     Equal rows are counted and numbered, and a row's place in the draw is a hash
     of its values, its number and ``seed``.  So repeated rows are separate
     candidates, and tasks that run again draw the same rows.  The ``k`` first per
-    group come from :func:`top_k_per_group`'s two-step ranking, so a heavy group is
-    sampled by many tasks.
+    group come from :func:`top_k_per_group`, so a heavy group is sampled by many tasks.
     """
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n"))).drop("_n")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prefpairs.functions import ids, text, timekeys
 from prefpairs.functions.ids import item_from_url
-from prefpairs.operators.topk import sample_per_group
+from prefpairs.operators.topk import sample_per_group, top_k_per_group
 
 
 def one(spark, expr, value, schema="s string"):
@@ -131,3 +131,15 @@ def test_samples_do_not_depend_on_partitions(spark):
     rows = spark.range(4000).select((F.col("id") % 3).alias("g"), F.floor(F.col("id") / 9).alias("v"))
     one, two = (sorted(map(tuple, sample_per_group(rows.repartition(n), ["g"], 50, 7).collect())) for n in (3, 11))
     assert one == two and len(one) == 150
+
+
+@pytest.mark.parametrize("k, shuffles", [(5, 1), (1200, 2)])
+def test_heavy_groups_are_cut_before_they_are_ranked(spark, k, shuffles):
+    rows = spark.range(4000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"), "id")
+    top = top_k_per_group(rows.union(rows.where("id < 10")), ["g"], [F.desc("id")], k, spread=["id"])
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == shuffles
+    assert "Partial" in plan or k > 1000
+    want = {(g, i, place) for g in (None, 1, 2)
+            for place, i in enumerate([i for i in range(3999, -1, -1) if (i % 3 or None) == g][:k], 1)}
+    assert set(map(tuple, top.collect())) == want and top.count() == len(want)
